@@ -19,7 +19,9 @@ from pyspark.sql.types import ArrayType, StringType
 # The six white-space characters: space, tab, LF, VT, FF, CR.
 WHITESPACE = " \t\n\x0b\x0c\r"
 
-_EMPTY_WORDS = F.array().cast(ArrayType(StringType()))
+
+def _no_words() -> Column:
+    return F.array().cast(ArrayType(StringType()))
 
 
 def clean_text(text: Column) -> Column:
@@ -41,12 +43,12 @@ def clean_text(text: Column) -> Column:
 def split_words(text: Column) -> Column:
     """Maximal runs of non-white-space, as an array; ``[]`` for blank text."""
     trimmed = F.btrim(text, F.lit(WHITESPACE))
-    return F.when(trimmed == "", _EMPTY_WORDS).otherwise(F.split(trimmed, r"\s+"))
+    return F.when(trimmed == "", _no_words()).otherwise(F.split(trimmed, r"\s+"))
 
 
 def split_chars(text: Column) -> Column:
     """Unicode code points of ``text`` as one-character strings (spaces included)."""
-    return F.when(text == "", _EMPTY_WORDS).otherwise(F.regexp_extract_all(text, F.lit("(?s)."), 0))
+    return F.when(text == "", _no_words()).otherwise(F.regexp_extract_all(text, F.lit("(?s)."), 0))
 
 
 def drop_words(words: Column, stop: Iterable[str]) -> Column:

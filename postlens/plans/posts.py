@@ -16,6 +16,7 @@ from postlens.operators.posts import distinct_posts
 from postlens.operators.textops import with_stop_words_removed
 from postlens.sources.tables import read_statuses, read_table
 from postlens.sources.wordlists import read_lexicon, read_stop_list
+from postlens.plans import _duckdb as D
 
 
 def clean_text(spark: SparkSession, root: str) -> DataFrame:
@@ -62,3 +63,40 @@ def unmatchable_stop_words(spark: SparkSession, root: str) -> DataFrame:
     return (entries.groupBy("word").agg(F.count(F.lit(1)).alias("n_entries"))
             .select("word", F.col("word").rlike("^[a-z]+$").alias("can_match"), "n_entries"))
 
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+CLEAN_TEXT_SQL = f"SELECT post_id, {D.clean('text')} AS clean FROM statuses"
+
+REMOVE_STOP_WORDS_SQL = f"""
+WITH {D.STOP_LIST}
+SELECT post_id,
+       CASE WHEN text IS NULL THEN NULL
+            ELSE array_to_string({D.without_stop(D.tokens(D.clean('text')))}, ' ') END AS stop_word_removed_text
+FROM statuses, stop
+"""
+
+GEO_INFO_SQL = """
+SELECT post_id,
+       'Place: ' || coalesce(place_name, 'PLACE NAME NOT FOUND')
+       || '; Country: ' || coalesce(country, 'COUNTRY NAME NOT FOUND')
+       || '; latlon: ' || CASE WHEN latitude IS NULL OR longitude IS NULL THEN 'COORDINATES NOT FOUND'
+                               ELSE CAST(latitude AS VARCHAR) || ',' || CAST(longitude AS VARCHAR) END AS geo_info
+FROM statuses
+"""
+
+SCORE_SENTIMENT_SQL = f"""
+WITH {D.LEXICON_MAP},
+scored AS (SELECT post_id, {D.score('text')} AS score FROM statuses, lex)
+SELECT post_id, score, {D.polarity('score')} AS polarity, {D.polarity_name(D.polarity('score'))} AS sentiment
+FROM scored
+"""
+
+NORMALIZED_STOP_WORDS_SQL = f"""
+SELECT DISTINCT unnest({D.tokens(D.clean('word'))}) AS word FROM stop_words
+"""
+
+UNMATCHABLE_STOP_WORDS_SQL = """
+SELECT word, regexp_full_match(word, '[a-z]+') AS can_match, count(*) AS n_entries
+FROM stop_words WHERE word IS NOT NULL GROUP BY word
+"""

@@ -18,6 +18,7 @@ from postlens.operators.enrich import scored
 from postlens.operators.posts import distinct_posts
 from postlens.operators.textops import with_stop_words_removed
 from postlens.operators.words import ranked
+from postlens.plans import _duckdb as D
 from postlens.sources.tables import read_statuses
 from postlens.sources.wordlists import read_lexicon, read_stop_list
 
@@ -191,3 +192,114 @@ def sentiment_words(spark: SparkSession, root: str) -> DataFrame:
                       F.coalesce(out.n_posts, F.lit(0)).cast("long").alias("n_posts"),
                       (out.weight * n_occ).cast("long").alias("contribution"))
 
+
+
+# Reference SQL (DuckDB) over views named after the tables.
+LANGUAGE_COUNTS_SQL = "SELECT lang, count(*) AS n_rows, count(DISTINCT post_id) AS n_posts FROM statuses GROUP BY lang"
+
+GEO_COVERAGE_SQL = f"""
+SELECT kind, count(*) AS n_posts, count(*) FILTER (WHERE place_name IS NULL) AS n_place_name_missing,
+       count(*) FILTER (WHERE country IS NULL) AS n_country_missing
+FROM (SELECT *, CASE WHEN (place_name IS NOT NULL OR country IS NOT NULL)
+                          AND latitude IS NOT NULL AND longitude IS NOT NULL THEN 'both'
+                     WHEN place_name IS NOT NULL OR country IS NOT NULL THEN 'place_only'
+                     WHEN latitude IS NOT NULL AND longitude IS NOT NULL THEN 'point_only'
+                     ELSE 'neither' END AS kind
+      FROM {D.first_arrival('place_name, country, latitude, longitude')})
+GROUP BY kind
+"""
+
+USER_ACTIVITY_SQL = """
+SELECT user_id, count(DISTINCT post_id) AS n_posts, count(*) AS n_rows, count(DISTINCT lang) AS n_langs,
+       min(created_at) AS first_created, max(created_at) AS last_created,
+       count(DISTINCT post_id) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS n_with_point
+FROM statuses GROUP BY user_id
+"""
+
+TOP_POSTERS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n_posts DESC, user_id) AS INTEGER) AS rank, user_id, n_posts, n_en_posts, n_rows
+FROM (SELECT user_id, count(DISTINCT post_id) AS n_posts,
+             count(DISTINCT post_id) FILTER (WHERE lang = 'en') AS n_en_posts, count(*) AS n_rows
+      FROM statuses GROUP BY user_id)
+QUALIFY rank <= 20
+"""
+
+ARRIVAL_LATENESS_SQL = """
+SELECT CAST(s.created_at AS DATE) AS day, count(*) AS n_rows,
+       count(*) FILTER (WHERE epoch_us(s.received_at) - epoch_us(s.created_at) > 3600000000) AS n_late,
+       count(*) FILTER (WHERE epoch_us(s.received_at) - epoch_us(s.created_at) < 0) AS n_early,
+       CAST(trunc(max(epoch_us(s.received_at) - epoch_us(s.created_at)) / 1000000) AS BIGINT) AS max_delay_seconds,
+       count(*) FILTER (WHERE s.received_at > f.first_received) AS n_redelivered
+FROM statuses s JOIN (SELECT post_id, min(received_at) AS first_received FROM statuses GROUP BY post_id) f
+  ON s.post_id = f.post_id
+GROUP BY ALL
+"""
+
+POST_LENGTH_BY_LANGUAGE_SQL = f"""
+SELECT lang, count(*) AS n_posts, avg(len({D.tokens(D.clean('text'))})) AS avg_tokens,
+       CAST(max(len({D.tokens(D.clean('text'))})) AS INTEGER) AS max_tokens,
+       CAST(max(length(text)) AS INTEGER) AS n_chars_max
+FROM {D.first_arrival('lang, text', 'text IS NOT NULL')}
+GROUP BY lang
+"""
+
+EMPTY_AFTER_CLEANING_SQL = f"""
+WITH {D.STOP_LIST}
+SELECT lang, count(*) AS n_posts, count(*) FILTER (WHERE text IS NULL) AS n_null_text,
+       count(*) FILTER (WHERE {D.clean('text')} = '') AS n_empty_clean,
+       count(*) FILTER (WHERE text IS NOT NULL AND len({D.without_stop(D.tokens(D.clean('text')))}) = 0)
+         AS n_empty_after_stop
+FROM {D.first_arrival('lang, text')}, stop
+GROUP BY lang
+"""
+
+LINK_CUT_LOSS_SQL = r"""
+SELECT lang, count(*) AS n_posts, count(*) FILTER (WHERE strpos(text, 'https') > 0) AS n_cut,
+       count(*) FILTER (WHERE strpos(text, 'https') > 0
+                        AND regexp_matches(substr(text, strpos(text, 'https') + 5),
+                                           '^[^ \t\n\x0B\f\r]*[ \t\n\x0B\f\r](?s:.)*[A-Za-z]')) AS n_lost,
+       count(*) FILTER (WHERE strpos(text, 'HTTPS') > 0 AND strpos(text, 'https') = 0) AS n_upper_only
+FROM """ + D.first_arrival("lang, text", "text IS NOT NULL") + " GROUP BY lang"
+
+REPEATED_TEXTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n_posts DESC, clean) AS INTEGER) AS rank, clean, n_posts, n_users
+FROM (SELECT {D.clean('text')} AS clean, count(*) AS n_posts, count(DISTINCT user_id) AS n_users
+      FROM {D.first_arrival('user_id, text')} WHERE {D.clean('text')} <> '' GROUP BY 1)
+QUALIFY rank <= 20
+"""
+
+_ENGLISH_SCORED = f"""
+WITH {D.LEXICON_MAP},
+p AS (SELECT f.*, {D.score('f.text')} AS score FROM {{posts}} f, lex),
+q AS (SELECT *, {D.polarity_name(D.polarity('score'))} AS sentiment FROM p)
+"""
+
+_SENTIMENT_COUNTS = """count(*) FILTER (WHERE sentiment = 'positive') AS n_positive,
+       count(*) FILTER (WHERE sentiment = 'neutral') AS n_neutral,
+       count(*) FILTER (WHERE sentiment = 'negative') AS n_negative"""
+
+SENTIMENT_BY_COUNTRY_SQL = _ENGLISH_SCORED.format(posts=D.first_arrival("country, text", "lang = 'en'")) + f"""
+SELECT country, count(*) AS n_posts, {_SENTIMENT_COUNTS}, count(*) FILTER (WHERE text IS NULL) AS n_null_text
+FROM q GROUP BY country
+"""
+
+DAILY_SENTIMENT_SQL = _ENGLISH_SCORED.format(posts=D.first_arrival("created_at, text", "lang = 'en'")) + f"""
+SELECT CAST(created_at AS DATE) AS day, count(*) AS n_posts, {_SENTIMENT_COUNTS},
+       count(*) FILTER (WHERE text IS NULL) AS n_null_text, avg(score) AS mean_score
+FROM q GROUP BY 1
+"""
+
+USER_SENTIMENT_SQL = _ENGLISH_SCORED.format(
+    posts=D.first_arrival("user_id, text", "lang = 'en' AND text IS NOT NULL")) + f"""
+SELECT user_id, count(*) AS n_posts, {_SENTIMENT_COUNTS}, CAST(sum(score) AS BIGINT) AS total_score
+FROM q GROUP BY user_id
+"""
+
+SENTIMENT_WORDS_SQL = f"""
+WITH toks AS (SELECT post_id, unnest({D.tokens(D.clean('text'))}) AS word
+              FROM {D.first_arrival('text', "lang = 'en' AND text IS NOT NULL")}),
+hits AS (SELECT word, count(*) AS n_occurrences, count(DISTINCT post_id) AS n_posts FROM toks GROUP BY word)
+SELECT l.word, l.weight, coalesce(h.n_occurrences, 0) AS n_occurrences, coalesce(h.n_posts, 0) AS n_posts,
+       CAST(l.weight * coalesce(h.n_occurrences, 0) AS BIGINT) AS contribution
+FROM lexicon l LEFT JOIN hits h ON l.word = h.word
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postlens.functions.text import clean_text, split_words
 from postlens.functions.time import utc_date
 from postlens.operators import words as W
+from postlens.plans import _duckdb as D
 from postlens.operators.posts import distinct_posts
 from postlens.operators.sketches import heavy_hitters
 from postlens.session import work_path
@@ -79,3 +80,36 @@ def approx_post_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
     q = F.percentile_approx("tokens", [0.5, 0.9], QUANTILE_ACCURACY)
     return (tokens.groupBy("lang").agg(q.alias("q"))
             .select("lang", F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90")))
+
+
+# Reference SQL (DuckDB) over views named after the tables.
+_WORDS = f"""
+WITH {D.STOP_LIST},
+words AS (SELECT s.*, unnest({D.without_stop(D.tokens(D.clean('s.text')))}) AS word FROM statuses s, stop)
+"""
+
+WORD_COUNTS_SQL = _WORDS + "SELECT word, count(*) AS n FROM words GROUP BY word"
+
+KEEP_EMPTY_WORD_COUNTS_SQL = f"""
+WITH {D.STOP_LIST},
+words AS (SELECT unnest({D.without_stop(D.tokens(D.clean('s.text')))}) AS word FROM statuses s, stop),
+empty AS (SELECT count(*) AS n FROM statuses s, stop
+          WHERE s.text IS NOT NULL AND len({D.without_stop(D.tokens(D.clean('s.text')))}) = 0)
+SELECT word, count(*) AS n FROM words GROUP BY word
+UNION ALL
+SELECT '' AS word, n FROM empty WHERE n > 0
+"""
+
+DAILY_WORD_COUNTS_SQL = _WORDS + "SELECT CAST(created_at AS DATE) AS day, word, count(*) AS n FROM words GROUP BY ALL"
+
+TOP_WORDS_SQL = _WORDS + """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word, n
+FROM (SELECT word, count(*) AS n FROM words GROUP BY word)
+QUALIFY rank <= 50
+"""
+
+TOP_WORDS_BY_LANGUAGE_SQL = _WORDS + """
+SELECT lang, CAST(row_number() OVER (PARTITION BY lang ORDER BY n DESC, word) AS INTEGER) AS rank, word, n
+FROM (SELECT lang, word, count(*) AS n FROM words GROUP BY lang, word)
+QUALIFY rank <= 20
+"""
