@@ -51,3 +51,72 @@ def first_arrival(columns: str, where: str = "TRUE") -> str:
     order = ", ".join(f"{c.strip()} NULLS FIRST" for c in columns.split(","))
     return (f"(SELECT post_id, {columns} FROM (SELECT *, row_number() OVER (PARTITION BY post_id "
             f"ORDER BY received_at, {order}) AS rn FROM statuses WHERE {where}) WHERE rn = 1)")
+
+
+def split_of(key: str, seed: int = 42) -> str:
+    """'train' when the first 8 hex digits of MD5('<seed>:<key>') over 2^32 are below 0.6."""
+    return (f"CASE WHEN ('0x' || substr(md5('{seed}:' || CAST({key} AS VARCHAR)), 1, 8))::UBIGINT "
+            f"/ 4294967296.0 < 0.6 THEN 'train' ELSE 'test' END")
+
+
+# Parsed labelled lines: line_id, label_name, text, label.
+PARSED_LINES = f"""parsed AS (
+  SELECT line_id, w[1] AS label_name, array_to_string(w[2:], ' ') AS text,
+         CASE w[1] WHEN 'buying' THEN 1 WHEN 'suggestion' THEN 2 WHEN 'advice' THEN 3 WHEN 'help' THEN 4
+                   ELSE 0 END AS label
+  FROM (SELECT line_id, {tokens('lower(value)')} AS w FROM labelled_lines) WHERE len(w) > 0)"""
+
+
+def naive_bayes(examples: str) -> str:
+    """CTEs ending in ``pred(id, label, prediction)`` for the test rows of ``examples``.
+
+    ``examples`` must define ``ex(id, label, split, terms)``; smoothing 1,
+    vocabulary of training terms, ties to the lowest label.
+    """
+    return f"""{examples},
+train AS (SELECT * FROM ex WHERE split = 'train'),
+test AS (SELECT * FROM ex WHERE split = 'test'),
+nc AS (SELECT count(*) AS n, count(DISTINCT label) AS c FROM train),
+priors AS (SELECT label, count(*) AS n_rows, ln((count(*) + 1.0) / (any_value(nc.n) + any_value(nc.c))) AS lp
+           FROM train, nc GROUP BY label),
+tt AS (SELECT label, unnest(terms) AS term FROM train),
+vocab AS (SELECT DISTINCT term FROM tt),
+vv AS (SELECT count(*) AS v FROM vocab),
+counts AS (SELECT label, term, count(*) AS n FROM tt GROUP BY label, term),
+totals AS (SELECT p.label, coalesce(sum(c.n), 0) AS total FROM priors p LEFT JOIN counts c USING (label) GROUP BY p.label),
+theta AS (SELECT p.label, vocab.term, coalesce(c.n, 0) AS n, ln((coalesce(c.n, 0) + 1.0) / (t.total + vv.v)) AS lt
+          FROM priors p CROSS JOIN vocab CROSS JOIN vv JOIN totals t ON t.label = p.label
+          LEFT JOIN counts c ON c.label = p.label AND c.term = vocab.term),
+test_tf AS (SELECT id, term, count(*) AS tf FROM (SELECT id, unnest(terms) AS term FROM test) GROUP BY id, term),
+scores AS (SELECT t.id, p.label, p.lp + coalesce(sum(tf.tf * th.lt), 0) AS s
+           FROM test t CROSS JOIN priors p LEFT JOIN test_tf tf ON tf.id = t.id
+           LEFT JOIN theta th ON th.term = tf.term AND th.label = p.label
+           GROUP BY t.id, p.label, p.lp),
+pred AS (SELECT t.id, t.label, s.prediction FROM test t
+         JOIN (SELECT id, first(label ORDER BY s DESC, label) AS prediction FROM scores GROUP BY id) s USING (id))"""
+
+
+ACCURACY = """SELECT (SELECT count(*) FROM train) AS n_train, count(*) AS n_test,
+       count(*) FILTER (WHERE label = prediction) AS n_correct,
+       CASE WHEN count(*) = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE label = prediction))::DOUBLE / count(*) END AS accuracy
+FROM pred"""
+
+
+def intent_name(code: str) -> str:
+    return (f"CASE {code} WHEN 0 THEN 'UnKnown' WHEN 1 THEN 'buying' WHEN 2 THEN 'suggestion' "
+            f"WHEN 3 THEN 'advice' WHEN 4 THEN 'help' END")
+
+
+def intents_of(posts: str) -> str:
+    """CTEs ending in ``tagged(id, intent)``: the intent model (training lines,
+    seed 42) applied to ``posts(id, text)``; NULL text gives NULL."""
+    examples = f"""WITH {PARSED_LINES},
+p AS {posts},
+ex AS (SELECT line_id AS id, label, 'train' AS split, {tokens('text')} AS terms FROM parsed
+       WHERE {split_of('line_id')} = 'train'
+       UNION ALL
+       SELECT id, NULL AS label, 'test' AS split, coalesce({tokens('lower(text)')}, []) AS terms FROM p)"""
+    return naive_bayes(examples) + f""",
+tagged AS (SELECT p.id, CASE WHEN p.text IS NULL THEN NULL ELSE {intent_name('pred.prediction')} END AS intent
+           FROM p JOIN pred ON pred.id = p.id)"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from postlens.models import labelled as L
 from postlens.models import naive_bayes as NB
+from postlens.plans import _duckdb as D
 from postlens.session import work_path
 from postlens.sources.tables import read_table
 
@@ -41,3 +42,15 @@ def quality_classifier(spark: SparkSession, root: str, model_path: str | None =
 def toxicity_classifier(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Hold-out accuracy of naive Bayes on document toxicity labels."""
     return _classify(spark, root, "toxic", model_path)
+
+
+def _document_sql(label: str) -> str:
+    return D.naive_bayes(f"""WITH ex AS (
+  SELECT d.doc_id AS id, l.{label} AS label, {D.split_of('d.doc_id')} AS split, {D.tokens('lower(d.text)')} AS terms
+  FROM documents d JOIN labels l ON l.doc_id = d.doc_id
+  WHERE d.text IS NOT NULL AND l.{label} IS NOT NULL)""") + "\n" + D.ACCURACY
+
+
+# Reference SQL (DuckDB) over views named after the tables.
+QUALITY_CLASSIFIER_SQL = _document_sql("quality")
+TOXICITY_CLASSIFIER_SQL = _document_sql("toxic")

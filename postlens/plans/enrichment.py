@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators.enrich import enrich_posts, record_line
+from postlens.plans import _duckdb as D
 from postlens.session import work_path
 from postlens.sinks.writers import replace_table, upsert_by_key, write_text_lines
 from postlens.sources.tables import read_statuses
@@ -46,3 +47,43 @@ def enriched_upsert(spark: SparkSession, root: str, target_path: str | None = No
     target_path = target_path or work_path(spark, "enriched_target", fresh=True)
     return upsert_by_key(spark, enriched(spark, root), target_path, "post_id")
 
+
+
+# Reference SQL (DuckDB) over views named after the tables.
+_ENRICHED_ROWS = f"""
+WITH {D.STOP_LIST}, {D.LEXICON_MAP},
+e AS (
+  SELECT s.post_id,
+         strftime(timezone('UTC', s.created_at), '%Y-%m-%dT%H:%M:%SZ') AS created_at,
+         'Place: ' || coalesce(s.place_name, 'PLACE NAME NOT FOUND')
+         || '; Country: ' || coalesce(s.country, 'COUNTRY NAME NOT FOUND')
+         || '; latlon: ' || CASE WHEN s.latitude IS NULL OR s.longitude IS NULL THEN 'COORDINATES NOT FOUND'
+                                 ELSE CAST(s.latitude AS VARCHAR) || ',' || CAST(s.longitude AS VARCHAR) END AS geo_info,
+         {D.clean('s.text')} AS text,
+         CASE WHEN s.text IS NULL THEN NULL
+              ELSE array_to_string({D.without_stop(D.tokens(D.clean('s.text')))}, ' ') END AS stop_word_removed_text,
+         'UnKnown' AS intents,
+         {D.polarity_name(D.polarity(D.score('s.text')))} AS sentiment
+  FROM statuses s, stop, lex
+  WHERE s.lang = 'en')"""
+
+ENRICH_BACKFILL_SQL = _ENRICHED_ROWS + "\nSELECT * FROM e"
+
+ENRICHED_TEXT_EXPORT_SQL = _ENRICHED_ROWS + """
+SELECT post_id, 'Extract(' || coalesce(created_at, 'null') || ',' || coalesce(geo_info, 'null') || ','
+       || coalesce(text, 'null') || ',' || coalesce(stop_word_removed_text, 'null') || ','
+       || coalesce(intents, 'null') || ',' || coalesce(sentiment, 'null') || ')' AS line
+FROM e"""
+
+ENRICHED_UPSERT_SQL = _ENRICHED_ROWS + """
+SELECT post_id, created_at, geo_info, text, stop_word_removed_text, intents, sentiment
+FROM (SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY created_at DESC NULLS LAST,
+                 geo_info DESC NULLS LAST, text DESC NULLS LAST, stop_word_removed_text DESC NULLS LAST,
+                 intents DESC NULLS LAST, sentiment DESC NULLS LAST) AS rn FROM e)
+WHERE rn = 1"""
+
+STREAM_FAN_OUT_REPORT_SQL = _ENRICHED_ROWS + """
+SELECT post_id, 'Date: ' || coalesce(created_at, 'null') || ' | Text: ' || coalesce(text, 'null')
+       || ' | GeoInfo: ' || coalesce(geo_info, 'null') || ' | StopWordRemoved: ' || coalesce(stop_word_removed_text, 'null')
+       || ' | Intents: ' || coalesce(intents, 'null') || ' | sentiment: ' || coalesce(sentiment, 'null') AS report
+FROM e"""

@@ -65,3 +65,57 @@ def quarantine_statuses(spark: SparkSession, root: str, out_path: str | None = N
     replace_table(rows, out_path, partition_by=("outcome",))
     return (spark.read.parquet(out_path).where(F.col("outcome") == "quarantined")
             .select("post_id", "received_at", "reason"))
+
+
+# Reference SQL (DuckDB) over views named after the tables.
+_ALL_STATUS_COLUMNS = "created_at, received_at, user_id, lang, text, place_name, country, latitude, longitude"
+
+DEDUPE_STATUSES_SQL = f"""
+SELECT post_id, {_ALL_STATUS_COLUMNS}
+FROM (SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY received_at,
+        created_at NULLS FIRST, user_id NULLS FIRST, lang NULLS FIRST, text NULLS FIRST, place_name NULLS FIRST,
+        country NULLS FIRST, latitude NULLS FIRST, longitude NULLS FIRST) AS rn FROM statuses)
+WHERE rn = 1
+"""
+
+QUARANTINE_STATUSES_SQL = """
+SELECT post_id, received_at, reason FROM (
+  SELECT post_id, received_at, 'null_text' AS reason FROM statuses WHERE text IS NULL
+  UNION ALL
+  SELECT post_id, received_at, 'half_point' FROM statuses WHERE (latitude IS NULL) <> (longitude IS NULL)
+  UNION ALL
+  SELECT post_id, received_at, 'point_out_of_range' FROM statuses
+  WHERE latitude < -90 OR latitude > 90 OR longitude < -180 OR longitude > 180)
+"""
+
+_CLASSIFIED_LINES = r"""
+l AS (SELECT line_id, received_at, value, CASE WHEN json_valid(value) THEN value END AS v FROM status_json),
+k AS (SELECT *, CASE
+        WHEN value IS NULL OR regexp_full_match(value, '[ \t\n\x0B\f\r]*') THEN 'blank'
+        WHEN json_type(v) = 'OBJECT' AND (json_exists(v, '$.delete') OR json_exists(v, '$.limit')) THEN 'notice'
+        WHEN json_type(v) = 'OBJECT' AND json_type(v, '$.id') IN ('BIGINT', 'UBIGINT')
+             AND json_type(v, '$.user') = 'OBJECT' THEN 'status'
+        ELSE 'junk' END AS kind
+      FROM l),
+st AS (SELECT line_id, received_at, json_extract(v, '$.id')::BIGINT AS post_id,
+         CASE WHEN json_type(v, '$.user.id') IN ('BIGINT', 'UBIGINT') THEN json_extract(v, '$.user.id')::BIGINT END
+           AS user_id,
+         try_strptime(regexp_extract(json_extract_string(v, '$.created_at'), '^\S+\s+(.*)$', 1),
+                      '%b %d %H:%M:%S %z %Y') AS created_at,
+         json_extract_string(v, '$.lang') AS lang, json_extract_string(v, '$.text') AS text,
+         json_extract_string(v, '$.place.full_name') AS place_name,
+         json_extract_string(v, '$.place.country') AS country,
+         json_extract(v, '$.geo.coordinates[0]')::DOUBLE AS latitude,
+         json_extract(v, '$.geo.coordinates[1]')::DOUBLE AS longitude
+       FROM k WHERE kind = 'status')"""
+
+INGEST_STATUS_JSON_SQL = f"WITH {_CLASSIFIED_LINES}\nSELECT * FROM st"
+
+APPLY_DELETE_NOTICES_SQL = f"""WITH {_CLASSIFIED_LINES},
+deleted AS (SELECT DISTINCT json_extract(v, '$.delete.status.id')::BIGINT AS post_id FROM l
+            WHERE json_type(v, '$.delete.status.id') IN ('BIGINT', 'UBIGINT'))
+SELECT post_id, user_id, created_at, lang, text
+FROM (SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY line_id) AS rn FROM st
+      WHERE post_id NOT IN (SELECT post_id FROM deleted))
+WHERE rn = 1
+"""

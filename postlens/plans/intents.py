@@ -16,6 +16,7 @@ from postlens.functions.time import utc_date
 from postlens.models import labelled as L
 from postlens.models import naive_bayes as NB
 from postlens.operators.posts import distinct_posts
+from postlens.plans import _duckdb as D
 from postlens.session import work_path
 from postlens.sources.tables import read_labelled_lines, read_statuses
 
@@ -157,3 +158,58 @@ def daily_intents(spark: SparkSession, root: str) -> DataFrame:
     tagged = tag_intents(model, posts)
     return tagged.groupBy(utc_date(F.col("created_at")).alias("day"), "intent").agg(
         F.count(F.lit(1)).alias("n_posts"))
+
+
+# Reference SQL (DuckDB) over views named after the tables.
+PARSE_LABELLED_LINES_SQL = f"WITH {D.PARSED_LINES} SELECT line_id, label_name, text, label FROM parsed"
+
+TRAIN_TEST_SPLIT_SQL = f"WITH {D.PARSED_LINES} SELECT line_id, label, {D.split_of('line_id')} AS split FROM parsed"
+
+TERM_FREQUENCIES_SQL = f"""WITH {D.PARSED_LINES}
+SELECT line_id, term, count(*) AS tf
+FROM (SELECT line_id, unnest({D.tokens('text')}) AS term FROM parsed) GROUP BY line_id, term"""
+
+CHAR_FREQUENCIES_SQL = f"""WITH {D.PARSED_LINES}
+SELECT line_id, ch, count(*) AS tf
+FROM (SELECT line_id, unnest({D.chars('text')}) AS ch FROM parsed) GROUP BY line_id, ch"""
+
+LABEL_DISTRIBUTION_SQL = f"""WITH {D.PARSED_LINES}
+SELECT label_name, max(label) AS label, count(*) AS n_lines, count(DISTINCT text) AS n_texts,
+       count(*) FILTER (WHERE text = '') AS n_empty_text
+FROM parsed GROUP BY label_name"""
+
+_INTENT_EXAMPLES = f"""WITH {D.PARSED_LINES},
+ex AS (SELECT line_id AS id, label, {D.split_of('line_id')} AS split, {D.tokens('text')} AS terms FROM parsed)"""
+
+_INTENT_CHAR_EXAMPLES = f"""WITH {D.PARSED_LINES},
+ex AS (SELECT line_id AS id, label, {D.split_of('line_id')} AS split, {D.chars('text')} AS terms FROM parsed)"""
+
+NB_PRIORS_SQL = D.naive_bayes(_INTENT_EXAMPLES) + "\nSELECT label, n_rows, lp AS log_prior FROM priors"
+
+NB_LIKELIHOODS_SQL = D.naive_bayes(_INTENT_EXAMPLES) + "\nSELECT label, term, n, lt AS log_theta FROM theta"
+
+PREDICT_INTENTS_SQL = D.naive_bayes(_INTENT_EXAMPLES) + "\nSELECT id AS line_id, label, prediction FROM pred"
+
+INTENT_CONFUSION_SQL = D.naive_bayes(_INTENT_EXAMPLES) + "\nSELECT label, prediction, count(*) AS n FROM pred GROUP BY ALL"
+
+PER_CLASS_METRICS_SQL = D.naive_bayes(_INTENT_EXAMPLES) + """,
+codes AS (SELECT label AS code FROM pred UNION SELECT prediction FROM pred),
+per AS (SELECT code,
+               (SELECT count(*) FROM pred WHERE pred.label = code) AS n_actual,
+               (SELECT count(*) FROM pred WHERE pred.prediction = code) AS n_predicted,
+               (SELECT count(*) FROM pred WHERE pred.label = code AND pred.prediction = code) AS n_correct
+        FROM codes)
+SELECT code AS label, n_actual, n_predicted, n_correct,
+       CASE WHEN n_predicted = 0 THEN NULL ELSE n_correct::DOUBLE / n_predicted END AS precision,
+       CASE WHEN n_actual = 0 THEN NULL ELSE n_correct::DOUBLE / n_actual END AS recall
+FROM per"""
+
+TRAIN_INTENT_MODEL_SQL = D.naive_bayes(_INTENT_EXAMPLES) + "\n" + D.ACCURACY
+
+TRAIN_INTENT_MODEL_CHARS_SQL = D.naive_bayes(_INTENT_CHAR_EXAMPLES) + "\n" + D.ACCURACY
+
+DAILY_INTENTS_SQL = D.intents_of(
+    f"(SELECT post_id AS id, created_at, text FROM {D.first_arrival('created_at, text', "lang = 'en' AND text IS NOT NULL")})"
+) + """
+SELECT CAST(p.created_at AS DATE) AS day, tagged.intent, count(*) AS n_posts
+FROM p JOIN tagged USING (id) GROUP BY ALL"""

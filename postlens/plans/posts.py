@@ -100,3 +100,8 @@ UNMATCHABLE_STOP_WORDS_SQL = """
 SELECT word, regexp_full_match(word, '[a-z]+') AS can_match, count(*) AS n_entries
 FROM stop_words WHERE word IS NOT NULL GROUP BY word
 """
+
+SCORER_REQUESTS_SQL = f"""
+SELECT post_id, replace(url_encode({D.clean('text')}), '%20', '+') AS encoded_text
+FROM {D.first_arrival('text', "lang = 'en' AND text IS NOT NULL")}
+"""

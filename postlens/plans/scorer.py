@@ -11,6 +11,7 @@ from postlens.functions.text import clean_text
 from postlens.models import labelled as L
 from postlens.models import naive_bayes as NB
 from postlens.operators.enrich import scored
+from postlens.plans import _duckdb as D
 from postlens.operators.posts import distinct_posts
 from postlens.operators.scoring import ServiceFactory, response_polarity, score_with_service
 from postlens.session import work_path
@@ -66,3 +67,34 @@ def train_sentiment_model(spark: SparkSession, root: str, model_path: str | None
     model = NB.TextClassifier(unit="word", lowercase=False).fit(train)
     NB.save_model(model, model_path or work_path(spark, "sentiment_model", fresh=True))
     return NB.accuracy_report(NB.predict(model, test), train)
+
+
+# Reference SQL (DuckDB) over views named after the tables.
+_VALID_ANSWERS = """
+r AS (SELECT post_id, requested_at, CASE WHEN json_valid(response) THEN response END AS v FROM scorer_responses),
+a AS (SELECT post_id, requested_at,
+             CASE WHEN json_type(v) = 'OBJECT' AND json_type(v, '$.results.polarity') IN ('BIGINT', 'UBIGINT')
+                       AND json_extract(v, '$.results.polarity')::BIGINT IN (0, 2, 4)
+                  THEN json_extract(v, '$.results.polarity')::INTEGER END AS p
+      FROM r),
+recorded AS (
+  SELECT post_id, CAST(first(p ORDER BY requested_at DESC, p) FILTER (WHERE p IS NOT NULL) AS INTEGER) AS polarity,
+         count(*) AS n_responses, count(*) FILTER (WHERE p IS NULL) AS n_invalid
+  FROM a GROUP BY post_id)"""
+
+SCORER_SENTIMENT_SQL = f"""WITH {_VALID_ANSWERS}
+SELECT post_id, polarity, {D.polarity_name('polarity')} AS sentiment, n_responses, n_invalid FROM recorded"""
+
+SCORER_AGREEMENT_SQL = f"""WITH {_VALID_ANSWERS}, {D.LEXICON_MAP},
+lexical AS (SELECT post_id, {D.polarity_name(D.polarity(D.score('text')))} AS s
+            FROM {D.first_arrival('text', "lang = 'en'")}, lex)
+SELECT lexical.s AS lexicon_sentiment, {D.polarity_name('recorded.polarity')} AS scorer_sentiment, count(*) AS n_posts
+FROM lexical JOIN recorded USING (post_id)
+WHERE lexical.s IS NOT NULL AND recorded.polarity IS NOT NULL
+GROUP BY ALL"""
+
+TRAIN_SENTIMENT_MODEL_SQL = D.naive_bayes(f"""WITH {_VALID_ANSWERS},
+ex AS (SELECT p.post_id AS id, recorded.polarity AS label, {D.split_of('p.post_id')} AS split,
+              {D.tokens(D.clean('p.text'))} AS terms
+       FROM {D.first_arrival('text', 'text IS NOT NULL')} p JOIN recorded ON recorded.post_id = p.post_id
+       WHERE recorded.polarity IS NOT NULL)""") + "\n" + D.ACCURACY

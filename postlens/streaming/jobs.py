@@ -29,6 +29,7 @@ from pyspark.sql.types import StructType
 from postlens import schemas
 from postlens.operators.enrich import enrich_posts, report_line, scored
 from postlens.operators.words import count_words, word_occurrences
+from postlens.plans import _duckdb as D
 from postlens.sources import feed
 from postlens.sources.wordlists import Lexicon, StopList
 from postlens.streaming.dedupe import first_arrivals_stream
@@ -265,3 +266,24 @@ def run_until_idle(query: StreamingQuery) -> StreamingQuery:
     finally:
         query.stop()
     return query
+
+
+# Reference SQL (DuckDB) for the final results of the running jobs, which
+# equal batch queries over the whole table.
+LANGUAGE_TOTALS_SQL = "SELECT lang, count(*) AS n FROM statuses GROUP BY lang"
+
+SENTIMENT_TOTALS_SQL = f"""
+WITH {D.LEXICON_MAP}
+SELECT {D.polarity_name(D.polarity(D.score('text')))} AS sentiment, count(*) AS n
+FROM statuses, lex WHERE lang = 'en' GROUP BY 1
+"""
+
+WORD_COUNT_LINES_SQL = f"""
+WITH {D.STOP_LIST},
+words AS (SELECT unnest({D.without_stop(D.tokens(D.clean('s.text')))}) AS word FROM statuses s, stop)
+SELECT word, count(*) AS n, word || ' : ' || CAST(count(*) AS VARCHAR) AS line FROM words GROUP BY word
+"""
+
+INTENT_TAGS_SQL = D.intents_of(
+    "(SELECT row_number() OVER () AS id, post_id, text FROM statuses WHERE lang = 'en')"
+) + "\nSELECT p.post_id, tagged.intent FROM p JOIN tagged USING (id)"

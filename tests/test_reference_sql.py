@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from postlens.plans import posts, profiles, words
+from postlens.plans import documents, enrichment, feed, intents, posts, profiles, scorer, words
 from tests.oracle import assert_same
 
 PAIRS = {
@@ -33,6 +33,31 @@ PAIRS = {
     "daily_sentiment": (profiles.daily_sentiment, profiles.DAILY_SENTIMENT_SQL),
     "user_sentiment": (profiles.user_sentiment, profiles.USER_SENTIMENT_SQL),
     "sentiment_words": (profiles.sentiment_words, profiles.SENTIMENT_WORDS_SQL),
+    "scorer_requests": (posts.scorer_requests, posts.SCORER_REQUESTS_SQL),
+    "enrich_backfill": (enrichment.enrich_backfill, enrichment.ENRICH_BACKFILL_SQL),
+    "enriched_text_export": (enrichment.enriched_text_export, enrichment.ENRICHED_TEXT_EXPORT_SQL),
+    "enriched_upsert": (enrichment.enriched_upsert, enrichment.ENRICHED_UPSERT_SQL),
+    "dedupe_statuses": (feed.dedupe_statuses, feed.DEDUPE_STATUSES_SQL),
+    "quarantine_statuses": (feed.quarantine_statuses, feed.QUARANTINE_STATUSES_SQL),
+    "ingest_status_json": (feed.ingest_status_json, feed.INGEST_STATUS_JSON_SQL),
+    "apply_delete_notices": (feed.apply_delete_notices, feed.APPLY_DELETE_NOTICES_SQL),
+    "parse_labelled_lines": (intents.parse_labelled_lines, intents.PARSE_LABELLED_LINES_SQL),
+    "train_test_split": (intents.train_test_split, intents.TRAIN_TEST_SPLIT_SQL),
+    "term_frequencies": (intents.term_frequencies, intents.TERM_FREQUENCIES_SQL),
+    "char_frequencies": (intents.char_frequencies, intents.CHAR_FREQUENCIES_SQL),
+    "label_distribution": (intents.label_distribution, intents.LABEL_DISTRIBUTION_SQL),
+    "nb_priors": (intents.nb_priors, intents.NB_PRIORS_SQL),
+    "nb_likelihoods": (intents.nb_likelihoods, intents.NB_LIKELIHOODS_SQL),
+    "predict_intents": (intents.predict_intents, intents.PREDICT_INTENTS_SQL),
+    "intent_confusion": (intents.intent_confusion, intents.INTENT_CONFUSION_SQL),
+    "per_class_metrics": (intents.per_class_metrics, intents.PER_CLASS_METRICS_SQL),
+    "train_intent_model": (intents.train_intent_model, intents.TRAIN_INTENT_MODEL_SQL),
+    "train_intent_model_chars": (intents.train_intent_model_chars, intents.TRAIN_INTENT_MODEL_CHARS_SQL),
+    "scorer_sentiment": (scorer.scorer_sentiment, scorer.SCORER_SENTIMENT_SQL),
+    "scorer_agreement": (scorer.scorer_agreement, scorer.SCORER_AGREEMENT_SQL),
+    "train_sentiment_model": (scorer.train_sentiment_model, scorer.TRAIN_SENTIMENT_MODEL_SQL),
+    "quality_classifier": (documents.quality_classifier, documents.QUALITY_CLASSIFIER_SQL),
+    "toxicity_classifier": (documents.toxicity_classifier, documents.TOXICITY_CLASSIFIER_SQL),
 }
 
 
