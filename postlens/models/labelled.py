@@ -48,7 +48,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return parsed.select(
         "line_id",
         F.col("_w")[0].alias("label_name"),
-        F.array_join(F.slice("_w", 2, F.size("_w") - 1), " ").alias("text"),
+        F.array_join(F.slice("_w", 2, F.greatest(F.size("_w") - 1, F.lit(0))), " ").alias("text"),
         intent_code(F.col("_w")[0]).alias("label"),
     )
 
