@@ -1,46 +1,31 @@
-"""First-arrival de-duplication of a post stream with state that never expires.
+"""First-arrival de-duplication of a post stream, with seen ids kept for ever.
 
-Each post id keeps one boolean of state.  In the batch where an id is first
-seen, its earliest delivery in that batch (by ``received_at``, ties by the
-remaining columns) is emitted; later deliveries of a seen id emit nothing.
-With files landing in arrival order this is the first arrival overall.
+Two chained stateful operators, both in the JVM:
+
+1. Each micro-batch's rows are grouped by (post id, batch time) -- the batch
+   time is ``current_timestamp()``, fixed for a micro-batch -- keeping the
+   earliest delivery (``received_at``, ties by the other columns).  A
+   zero-delay watermark on the batch time closes these groups as soon as the
+   batch is over, so this state only ever holds one batch.
+2. ``dropDuplicates`` on the post id passes on a post the first time it comes
+   out of step 1 and keeps only the id, with no watermark, so it never forgets.
+
+With files landing in arrival order this emits every post once, as its
+earliest delivery, whatever the batch boundaries.
 """
 
 from __future__ import annotations
 
-import sys
-from typing import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-# The state function runs in Python workers; ship this module with the task.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _first_arrival(order: list[str]):
-    def earliest(rows: pd.DataFrame) -> pd.DataFrame:
-        return rows.sort_values(order, kind="mergesort", na_position="last").head(1)
-
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # Keep one candidate row while reading, so a key delivered very many
-        # times in one batch is never held whole in memory.
-        best = None
-        for rows in batches:
-            candidate = earliest(rows)
-            best = candidate if best is None else earliest(pd.concat([best, candidate], ignore_index=True))
-        if state.exists or best is None:
-            return
-        state.update((True,))
-        yield best
-    return step
+from pyspark.sql import functions as F
 
 
 def first_arrivals_stream(stream: DataFrame, key: str = "post_id", arrival: str = "received_at") -> DataFrame:
     """The stream's rows passed on only the first time their ``key`` is seen."""
-    order = [arrival] + [c for c in stream.columns if c not in (key, arrival)]
-    return stream.groupBy(key).applyInPandasWithState(
-        _first_arrival(order), outputStructType=stream.schema, stateStructType="seen boolean",
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+    others = [c for c in stream.columns if c not in (key, arrival)]
+    per_batch = (stream.withColumn("_batch_time", F.current_timestamp())
+                 .withWatermark("_batch_time", "0 seconds")
+                 .groupBy(key, "_batch_time")
+                 .agg(F.min(F.struct(arrival, *others)).alias("_first")))
+    earliest = per_batch.select(key, *[F.col(f"_first.{c}").alias(c) for c in [arrival] + others])
+    return earliest.dropDuplicates([key]).select(*stream.columns)
