@@ -13,9 +13,24 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``root`` with its declared schema."""
+    """Read table ``name`` from ``root`` with its declared schema.
+
+    A table stored as fewer splits than the cluster has task slots (one large
+    row group, say) is spread round-robin over all slots, so the per-row text
+    work that follows runs in parallel.  Filters and column pruning still
+    reach the scan, since both pass through a round-robin repartition; a
+    table with enough splits is read as it is.
+    """
     schema = schemas.TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(root, name))
+    return spread(spark.read.schema(schema).parquet(table_path(root, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` repartitioned round-robin to the default parallelism when it has fewer partitions."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
 
 
 def read_statuses(spark: SparkSession, root: str) -> DataFrame:

@@ -16,10 +16,12 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_enrichment_is_one_stage_without_python(spark, small):
+def test_enrichment_needs_no_keyed_shuffle_and_no_python(spark, small):
     df = enrich_posts(read_statuses(spark, small), read_stop_list(spark, small), read_lexicon(spark, small))
     plan = _plan(df)
-    assert "Exchange" not in plan
+    # At most the round-robin spread of a table stored as too few splits.
+    assert "hashpartitioning" not in plan
+    assert plan.count("Exchange") <= 1
     assert not any(node in plan for node in PYTHON_NODES)
     assert "PushedFilters: [IsNotNull(lang), EqualTo(lang,en)]" in plan
     assert "user_id" not in plan.split("ReadSchema:")[1].split("\n")[0]
@@ -30,5 +32,6 @@ def test_word_counts_shuffle_once_after_partial_aggregation(spark, small):
     plan = _plan(df)
     assert plan.count("Exchange hashpartitioning(word") == 1
     assert "partial_count" in plan
+    assert plan.index("partial_count") > plan.index("Exchange hashpartitioning(word")
     assert "ReadSchema: struct<text:string>" in plan
     assert not any(node in plan for node in PYTHON_NODES)
