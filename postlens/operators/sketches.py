@@ -63,7 +63,10 @@ def heavy_hitters(words: DataFrame, support: float, k: int, summary_path: str |
         summaries = words.sparkSession.read.schema(SUMMARY_SCHEMA).parquet(summary_path)
     total = summaries.agg(F.sum("total")).scalar()
     merged = summaries.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("c").alias("c"))
-    kth = F.coalesce(merged.orderBy(F.desc("c")).select("c").offset(k).limit(1).scalar(), F.lit(0))
+    # The (k+1)-th largest merged counter (0 when there are at most k): a
+    # bounded top-(k+1), not a global sort.
+    top = merged.orderBy(F.desc("c")).limit(k + 1)
+    kth = top.agg(F.when(F.count(F.lit(1)) > k, F.min("c")).otherwise(F.lit(0))).scalar()
     kept = merged.select("word", (F.col("c") - kth).alias("c")).where(F.col("c") > 0)
     kept_total = F.coalesce(kept.agg(F.sum("c")).scalar(), F.lit(0))
     slack = F.floor((total - kept_total) / F.lit(k + 1))
