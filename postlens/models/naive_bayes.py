@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame, Window
@@ -37,6 +37,8 @@ UNBOUNDED_VOCABULARY = (1 << 31) - 1
 _LABEL_WIDTH = 10
 # Most distinct labels a classifier accepts; class lists are small by design.
 MAX_CLASSES = 1000
+# Memory allowed for the naive Bayes fit's per-partition partial sums, in bytes.
+PARTIAL_SUM_BUDGET = 256 << 20
 
 UNITS = ("word", "char", "hashed")
 
@@ -88,9 +90,33 @@ class TextClassifier:
         nb = NaiveBayes(featuresCol="_features", labelCol="_label_index", predictionCol="_prediction_index",
                         rawPredictionCol="_raw", probabilityCol="_probability",
                         smoothing=SMOOTHING, modelType="multinomial")
-        fitted = Pipeline(stages=[self._tokenizer(), self._vectorizer(), nb]).fit(indexer.transform(examples))
+        tokenizer = self._tokenizer()
+        tokens = tokenizer.transform(indexer.transform(examples))
+        vectorizer = self._vectorizer()
+        if isinstance(vectorizer, CountVectorizer):
+            vectorizer = vectorizer.fit(tokens)
+            width = len(vectorizer.vocabulary)
+        else:
+            width = self.slots
+        features = vectorizer.transform(tokens).select("_features", "_label_index")
+        weights = nb.fit(_bounded_partitions(features, len(indexer.labels), width))
         to_label = IndexToString(inputCol="_prediction_index", outputCol="_predicted_key", labels=indexer.labels)
-        return PipelineModel(stages=list(fitted.stages) + [to_label])
+        return PipelineModel(stages=[tokenizer, vectorizer, weights, to_label])
+
+
+def _bounded_partitions(features: DataFrame, classes: int, width: int) -> DataFrame:
+    """``features`` merged into few enough partitions for the fit's partial sums.
+
+    Spark's naive Bayes keeps, per input partition, dense per-class sums of
+    ``width`` features (about 16 bytes per class and feature).  Merging the
+    input partitions (without a shuffle) keeps those partials within
+    ``PARTIAL_SUM_BUDGET`` however many partitions the training data has.
+    """
+    per_partition = 16 * classes * max(width, 1)
+    cap = max(1, PARTIAL_SUM_BUDGET // per_partition)
+    if features.rdd.getNumPartitions() > cap:
+        return features.coalesce(cap)
+    return features
 
 
 def predict(model: PipelineModel, rows: DataFrame, prediction_col: str = "prediction") -> DataFrame:
