@@ -39,38 +39,40 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, target_path: str, key
     A new key is inserted, an existing one replaced.  Within ``updates`` one
     row per key wins: the greatest ``order_col`` if given, otherwise the
     greatest row as a whole (a deterministic choice for equal-content copies).
-    The merged table is written to a new version folder and the version is
-    then published by writing a small pointer table; readers use
+    The merged table is written to a new version folder; only then is the
+    version recorded, by appending one row to the ``_versions`` log, so a
+    failure at any point leaves the previous version readable.  Readers use
     ``read_upserted``.  Merging the same input again gives the same table.
     """
     cols = updates.columns
     rank = F.struct(*([order_col] if order_col else []), *cols)
     latest = (updates.groupBy(key).agg(F.max(rank).alias("_r"))
               .select(*[F.col(f"_r.{c}").alias(c) for c in cols]))
-    current = read_upserted(spark, target_path, updates.schema)
-    if current is not None:
-        kept = current.join(latest.select(key), key, "left_anti")
-        merged = kept.unionByName(latest)
+    version = current_version(spark, target_path)
+    if version is not None:
+        current = spark.read.schema(updates.schema).parquet(f"{target_path}/v={version}")
+        merged = current.join(latest.select(key), key, "left_anti").unionByName(latest)
+        version += 1
     else:
-        merged = latest
-    version = _next_version(spark, target_path)
+        merged, version = latest, 0
     data_path = f"{target_path}/v={version}"
     merged.repartition(key).write.mode("overwrite").parquet(data_path)
-    spark.createDataFrame([(version,)], "version long").coalesce(1).write.mode("overwrite").parquet(
-        f"{target_path}/_current")
+    spark.createDataFrame([(version,)], "version long").coalesce(1).write.mode("append").parquet(
+        f"{target_path}/_versions")
     return spark.read.schema(updates.schema).parquet(data_path)
 
 
-def _next_version(spark: SparkSession, target_path: str) -> int:
-    if not _path_exists(spark, f"{target_path}/_current"):
-        return 0
-    return spark.read.parquet(f"{target_path}/_current").first()["version"] + 1
+def current_version(spark: SparkSession, target_path: str) -> int | None:
+    """The last recorded version of an upserted table, or None before the first merge."""
+    if not _path_exists(spark, f"{target_path}/_versions"):
+        return None
+    return spark.read.parquet(f"{target_path}/_versions").agg(F.max("version")).first()[0]
 
 
 def read_upserted(spark: SparkSession, target_path: str, schema=None) -> DataFrame | None:
     """The current version of an upserted table, or None if nothing was merged yet."""
-    if not _path_exists(spark, f"{target_path}/_current"):
+    version = current_version(spark, target_path)
+    if version is None:
         return None
-    version = spark.read.parquet(f"{target_path}/_current").first()["version"]
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(f"{target_path}/v={version}")
