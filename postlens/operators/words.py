@@ -37,7 +37,8 @@ def word_counts(posts: DataFrame, stop: StopList) -> DataFrame:
 
 def empty_post_counts(posts: DataFrame, stop: StopList, text_col: str = "text") -> DataFrame:
     """Rows with non-NULL text and no word left after stop-word removal, counted
-    under the empty word (the original running count's behaviour)."""
+    under the empty word, as a running count that splits an empty text into one
+    empty token reports them."""
     cleaned = posts.where(F.col(text_col).isNotNull()).select(clean_text(F.col(text_col)).alias("_clean"))
     rest = with_stop_words_removed(cleaned, "_clean", stop, "_rest")
     return (rest.where(F.col("_rest") == "").agg(F.count(F.lit(1)).alias("n"))
