@@ -16,10 +16,10 @@ from postlens.sources.tables import read_status_json, read_statuses
 def ingest_status_json(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Parse raw feed lines into flat statuses and quarantine unparsable lines.
 
-    One pass over the lines writes one table partitioned by outcome:
-    ``kind=status`` holds the parsed statuses and ``kind=junk`` the
-    quarantined lines (see ``read_ingested``).  Blank lines and notices are
-    skipped.  Returns the statuses.
+    One pass over the lines writes one table partitioned by ``kind``:
+    ``status`` holds the parsed statuses, ``junk`` the quarantined lines,
+    ``notice`` the delete and limit notices and ``blank`` the keep-alive lines
+    (see ``read_ingested``).  Returns the statuses.
     """
     out_path = out_path or work_path(spark, "ingested_lines")
     classified = feed.classify_lines(read_status_json(spark, root))

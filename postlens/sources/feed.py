@@ -75,11 +75,15 @@ def flat_statuses(classified: DataFrame) -> DataFrame:
 
 
 def ingest_rows(classified: DataFrame) -> DataFrame:
-    """Status and junk lines in one layout: flat status fields, the raw ``value``
-    (kept for junk only) and ``kind``."""
-    kept = classified.where(F.col("kind").isin("status", "junk"))
-    raw = F.when(F.col("kind") == "junk", F.col("value"))
-    return kept.select("line_id", "received_at", *_flat_fields(), raw.alias("value"), "kind")
+    """Every line in one layout: flat status fields, the raw ``value`` (kept for
+    junk and notices) and ``kind``.
+
+    Nothing is filtered here: writers partition by ``kind`` and readers prune,
+    which keeps the JSON parse to a single pass (a filter on ``kind`` would be
+    pushed below the parse and repeat it).
+    """
+    raw = F.when(F.col("kind").isin("junk", "notice"), F.col("value"))
+    return classified.select("line_id", "received_at", *_flat_fields(), raw.alias("value"), "kind")
 
 
 def junk_lines(classified: DataFrame) -> DataFrame:

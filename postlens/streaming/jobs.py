@@ -221,8 +221,8 @@ def start_status_ingest(spark: SparkSession, source_dir: str, out_dir: str, chec
                         trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Parse landed raw feed lines per batch into statuses and quarantined lines.
 
-    Each batch writes one folder partitioned by ``kind`` (``status`` or
-    ``junk``), replaced if the batch is replayed.
+    Each batch writes one folder partitioned by ``kind`` (``status``, ``junk``,
+    ``notice`` or ``blank``), replaced if the batch is replayed.
     """
     stream = read_landed(spark, source_dir, schemas.STATUS_JSON, max_files_per_trigger=max_files_per_trigger)
     rows = feed.ingest_rows(feed.classify_lines(stream))
