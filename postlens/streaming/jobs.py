@@ -159,11 +159,21 @@ def start_word_count_updates(spark: SparkSession, source_dir: str, stop: StopLis
     return start_updates(running_word_counts(stream, stop), updates_dir, checkpoint_dir, trigger)
 
 
+def batch_ids(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids of the ``batch_id=N`` folders under ``root`` (a listing, no scan)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
+
+
 def last_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The snapshot of the highest batch id (``batch_id`` dropped)."""
-    snaps = spark.read.parquet(snapshot_dir)
-    last = snaps.agg(F.max("batch_id")).scalar()
-    return snaps.where(F.col("batch_id") == last).drop("batch_id")
+    """The snapshot of the highest batch id; only that batch's files are read."""
+    last = batch_ids(spark, snapshot_dir)[-1]
+    return spark.read.parquet(batch_folder(snapshot_dir, last))
 
 
 def latest_updates(spark: SparkSession, updates_dir: str, key: str = "word") -> DataFrame:
