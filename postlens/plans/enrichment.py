@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlens.operators.enrich import enrich_posts, record_line
 from postlens.plans import _duckdb as D
@@ -17,6 +18,20 @@ def enriched(spark: SparkSession, root: str) -> DataFrame:
     return enrich_posts(read_statuses(spark, root), read_stop_list(spark, root), read_lexicon(spark, root))
 
 
+def enrich_with_intents(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """The enriched record of every English status row with ``intents`` from the
+    intent model (a saved model at ``model_path``, or one fitted on the
+    labelled lines) instead of the placeholder; NULL text gives NULL intents."""
+    from postlens.models.naive_bayes import load_model
+    from postlens.plans.intents import fit_intent_model, tag_intents
+
+    model = load_model(model_path) if model_path else fit_intent_model(spark, root)[0]
+    english = read_statuses(spark, root).where(F.col("lang") == "en")
+    tagged = tag_intents(model, english)
+    return enrich_posts(tagged, read_stop_list(spark, root), read_lexicon(spark, root), lang=None,
+                        intents=F.col("intent"))
+
+
 def enrich_backfill(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Enrich every English status row and write the records as a Parquet table.
 
@@ -87,3 +102,21 @@ SELECT post_id, 'Date: ' || coalesce(created_at, 'null') || ' | Text: ' || coale
        || ' | GeoInfo: ' || coalesce(geo_info, 'null') || ' | StopWordRemoved: ' || coalesce(stop_word_removed_text, 'null')
        || ' | Intents: ' || coalesce(intents, 'null') || ' | sentiment: ' || coalesce(sentiment, 'null') AS report
 FROM e"""
+
+ENRICH_WITH_INTENTS_SQL = D.intents_of(
+    "(SELECT row_number() OVER () AS id, * FROM statuses WHERE lang = 'en')"
+) + f""",
+{D.STOP_LIST}, {D.LEXICON_MAP}
+SELECT p.post_id,
+       strftime(timezone('UTC', p.created_at), '%Y-%m-%dT%H:%M:%SZ') AS created_at,
+       'Place: ' || coalesce(p.place_name, 'PLACE NAME NOT FOUND')
+       || '; Country: ' || coalesce(p.country, 'COUNTRY NAME NOT FOUND')
+       || '; latlon: ' || CASE WHEN p.latitude IS NULL OR p.longitude IS NULL THEN 'COORDINATES NOT FOUND'
+                               ELSE CAST(p.latitude AS VARCHAR) || ',' || CAST(p.longitude AS VARCHAR) END AS geo_info,
+       {D.clean('p.text')} AS text,
+       CASE WHEN p.text IS NULL THEN NULL
+            ELSE array_to_string({D.without_stop(D.tokens(D.clean('p.text')))}, ' ') END AS stop_word_removed_text,
+       tagged.intent AS intents,
+       {D.polarity_name(D.polarity(D.score('p.text')))} AS sentiment
+FROM p JOIN tagged USING (id), stop, lex
+"""
