@@ -36,12 +36,8 @@ def read_ingested(spark: SparkSession, path: str, kind: str = "status") -> DataF
 
 def apply_delete_notices(spark: SparkSession, root: str) -> DataFrame:
     """Parsed posts that no delete notice names, one row per post (its first line)."""
-    lines = read_status_json(spark, root)
-    statuses = feed.flat_statuses(feed.classify_lines(lines))
-    kept = statuses.join(feed.deleted_ids(lines), "post_id", "left_anti")
-    cols = ("user_id", "created_at", "lang", "text")
-    first = kept.groupBy("post_id").agg(F.min(F.struct("line_id", *cols)).alias("_f"))
-    return first.select("post_id", *[F.col(f"_f.{c}").alias(c) for c in cols])
+    classified = feed.classify_lines(read_status_json(spark, root))
+    return feed.undeleted_first_lines(classified, ("user_id", "created_at", "lang", "text"))
 
 
 def dedupe_statuses(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:

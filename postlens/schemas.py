@@ -85,7 +85,7 @@ ENRICHED = StructType([
     StructField("sentiment", StringType()),
 ])
 
-# The part of a v1.1 status document that ingest reads.
+# The parts of a v1.1 feed document that ingest reads: a status, or a delete notice.
 STATUS_DOCUMENT = StructType([
     StructField("created_at", StringType()),
     StructField("id", LongType()),
@@ -99,6 +99,10 @@ STATUS_DOCUMENT = StructType([
     StructField("geo", StructType([
         StructField("coordinates", ArrayType(DoubleType())),
     ])),
+    # Present on delete notices only.
+    StructField("delete", StructType([
+        StructField("status", StructType([StructField("id", LongType())])),
+    ])),
 ])
 
 WORD_COUNTS = StructType([

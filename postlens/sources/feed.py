@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from postlens.schemas import STATUS_DOCUMENT
 
@@ -22,10 +21,6 @@ from postlens.schemas import STATUS_DOCUMENT
 # is dropped before parsing because it adds nothing and Spark cannot parse it.
 CREATED_AT_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
-_DELETE_NOTICE = StructType([StructField("delete", StructType([
-    StructField("status", StructType([StructField("id", LongType())]))]))])
-
-
 def line_kind(value: Column, doc: Column) -> Column:
     """``blank``, ``notice``, ``status`` or ``junk`` for a raw line and its parsed document."""
     keys = F.json_object_keys(value)
@@ -91,8 +86,21 @@ def junk_lines(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("kind") == "junk").select("line_id", "received_at", "value")
 
 
-def deleted_ids(lines: DataFrame) -> DataFrame:
-    """Distinct post ids named by delete notices: ``post_id``."""
-    notice = F.from_json(F.col("value"), _DELETE_NOTICE)
-    return (lines.select(notice["delete"]["status"]["id"].alias("post_id"))
-            .where(F.col("post_id").isNotNull()).distinct())
+def undeleted_first_lines(classified: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """One row per post id that a status line carries and no delete notice names:
+    ``post_id`` and ``columns`` from its status line with the smallest ``line_id``.
+
+    Status lines and delete notices are grouped together by post id in one
+    aggregate -- one scan, one parse, one shuffle, no join -- wherever a
+    notice falls in arrival order.
+    """
+    d = F.col("doc")
+    kind = F.col("kind")
+    key = F.when(kind == "status", d["id"]).when(kind == "notice", d["delete"]["status"]["id"])
+    fields = {"user_id": d["user"]["id"], "created_at": parse_created_at(d["created_at"]), "lang": d["lang"],
+              "text": d["text"]}
+    status = F.when(kind == "status", F.struct(F.col("line_id"), *[fields[c].alias(c) for c in columns]))
+    per_post = classified.groupBy(key.alias("post_id")).agg(
+        F.max(kind == "notice").alias("_deleted"), F.min(status).alias("_first"))
+    kept = per_post.where(~F.col("_deleted") & F.col("_first").isNotNull())
+    return kept.select("post_id", *[F.col(f"_first.{c}").alias(c) for c in columns])

@@ -54,8 +54,13 @@ def test_status_fields(spark):
     assert rows[11].post_id == 11  # re-delivered lines stay repeated
 
 
-def test_deleted_ids(spark):
-    assert [r.post_id for r in feed.deleted_ids(_lines(spark)).collect()] == [11]
+def test_delete_notices_remove_posts_wherever_they_fall(spark):
+    classified = feed.classify_lines(_lines(spark))
+    kept = {r.post_id: r for r in feed.undeleted_first_lines(classified, ("user_id", "text")).collect()}
+    assert set(kept) == {12, 16}
+    assert kept[12].text == "no time"
+    without_notices = feed.classify_lines(_lines(spark).where(~F.col("value").contains("delete")))
+    assert {r.post_id for r in feed.undeleted_first_lines(without_notices, ("text",)).collect()} == {11, 12, 16}
 
 
 def _rows(spark, data):
