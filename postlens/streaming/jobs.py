@@ -98,17 +98,20 @@ def start_fan_out(spark: SparkSession, source_dir: str, stop: StopList, lexicon:
     """
     stream = read_landed(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
     enriched = enrich_stream(stream, stop, lexicon)
+    return per_batch(enriched, lambda batch, batch_id: write_fan_out_batch(batch, batch_id, records_dir, reports_dir),
+                     checkpoint_dir, trigger)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            batch.write.mode("overwrite").parquet(batch_folder(records_dir, batch_id))
-            (batch.select("post_id", report_line().alias("report"))
-             .write.mode("overwrite").parquet(batch_folder(reports_dir, batch_id)))
-        finally:
-            batch.unpersist()
-
-    return per_batch(enriched, write, checkpoint_dir, trigger)
+
+def write_fan_out_batch(batch: DataFrame, batch_id: int, records_dir: str, reports_dir: str) -> None:
+    """Write one enriched batch as records and as report lines, both under its
+    batch id; writing the same batch again replaces both with the same rows."""
+    batch.persist()
+    try:
+        batch.write.mode("overwrite").parquet(batch_folder(records_dir, batch_id))
+        (batch.select("post_id", report_line().alias("report"))
+         .write.mode("overwrite").parquet(batch_folder(reports_dir, batch_id)))
+    finally:
+        batch.unpersist()
 
 
 def running_word_counts(stream: DataFrame, stop: StopList) -> DataFrame:

@@ -116,3 +116,20 @@ def test_running_counts_equal_batch_counts(spark, scratch_dir, stop, small):
         _run(jobs.start_word_counts(spark, landing, stop, snaps, ckpt, jobs.REPLAY_TRIGGER))
     streamed = {r.word: r.n for r in jobs.last_snapshot(spark, snaps).collect()}
     assert streamed == {r.word: r.n for r in W.word_counts(statuses, stop).collect()}
+
+
+def test_fan_out_batch_replay_is_idempotent(spark, scratch_dir, stop, small):
+    from postlens.operators.enrich import enrich_posts
+    from postlens.sources.tables import read_statuses
+    from postlens.sources.wordlists import read_lexicon
+
+    batch = enrich_posts(read_statuses(spark, small), stop, read_lexicon(spark, small))
+    records, reports = os.path.join(scratch_dir, "records"), os.path.join(scratch_dir, "reports")
+    jobs.write_fan_out_batch(batch, 0, records, reports)
+    first = (Counter(tuple(r) for r in spark.read.parquet(records).collect()),
+             Counter(tuple(r) for r in spark.read.parquet(reports).collect()))
+    jobs.write_fan_out_batch(batch, 0, records, reports)  # a replay of batch 0
+    again = (Counter(tuple(r) for r in spark.read.parquet(records).collect()),
+             Counter(tuple(r) for r in spark.read.parquet(reports).collect()))
+    assert first == again
+    assert sum(first[0].values()) == sum(first[1].values()) == batch.count()
