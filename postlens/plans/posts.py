@@ -61,7 +61,7 @@ def unmatchable_stop_words(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct stop entry, whether it can ever equal a cleaned token, and its repeats."""
     entries = read_table(spark, root, "stop_words").where(F.col("word").isNotNull())
     return (entries.groupBy("word").agg(F.count(F.lit(1)).alias("n_entries"))
-            .select("word", F.col("word").rlike("^[a-z]+$").alias("can_match"), "n_entries"))
+            .select("word", F.col("word").rlike(r"^[a-z]+\z").alias("can_match"), "n_entries"))
 
 
 

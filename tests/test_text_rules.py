@@ -111,3 +111,17 @@ def test_lexicon_score_reads_stop_words(spark):
         "s", polarity(F.col("s")).alias("p"), polarity_name(polarity(F.col("s"))).alias("n")).collect()
     assert [r.s for r in rows] == [1, -2, 2, 0, None, 1]
     assert [r.n for r in rows] == ["positive", "negative", "positive", "neutral", None, "positive"]
+
+
+def test_unmatchable_stop_words(spark, scratch_dir):
+    import os
+
+    from postlens.plans.posts import unmatchable_stop_words
+
+    # A made-up stop-word table with raw-file oddities.
+    entries = ["the", "the", "don't", "The", "you ", "in\tthe", "you\n", "x\r", "", "abc"]
+    root = os.path.join(scratch_dir, "tables")
+    spark.createDataFrame([(w,) for w in entries], "word string").write.parquet(os.path.join(root, "stop_words.parquet"))
+    got = {r.word: (r.can_match, r.n_entries) for r in unmatchable_stop_words(spark, root).collect()}
+    assert got == {"the": (True, 2), "don't": (False, 1), "The": (False, 1), "you ": (False, 1),
+                   "in\tthe": (False, 1), "you\n": (False, 1), "x\r": (False, 1), "": (False, 1), "abc": (True, 1)}
