@@ -1,0 +1,90 @@
+"""Naive Bayes kept as tables, for vocabularies too large to broadcast.
+
+The model is two DataFrames: ``priors`` (label, n_rows, log_prior) and
+``likelihoods`` (label, term, n, log_theta), computed by aggregates on the
+training rows.  Prediction joins each row's term counts to the likelihoods on
+the term, sums per (row, class), adds the prior and keeps the best class per
+row (ties to the lowest label).  Nothing passes through the driver except the
+class list, which is small by construction.
+
+Each distinct text is scored once and joined back to its rows, so the
+per-row aggregate needs no generated row ids (whose values could differ when
+a lost task is recomputed).
+"""
+
+from __future__ import annotations
+
+import json
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from postlens.functions.text import split_chars, split_words
+
+_META = "metadata.json"
+
+
+@dataclass
+class LongFormModel:
+    priors: DataFrame
+    likelihoods: DataFrame
+    classes: list
+    unit: str = "word"
+    lowercase: bool = True
+
+    def terms(self, text):
+        text = F.lower(text) if self.lowercase else text
+        return split_chars(text) if self.unit == "char" else split_words(text)
+
+    def save(self, path: str, overwrite: bool = False) -> str:
+        spark = self.priors.sparkSession
+        if not overwrite and _exists(spark, f"{path}/{_META}"):
+            raise FileExistsError(f"a model already exists at {path}; pass overwrite=True to replace it")
+        self.priors.write.mode("overwrite").parquet(f"{path}/priors")
+        self.likelihoods.write.mode("overwrite").parquet(f"{path}/likelihoods")
+        meta = {"kind": "long_form_naive_bayes", "classes": self.classes, "unit": self.unit,
+                "lowercase": self.lowercase}
+        spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode("overwrite").text(
+            f"{path}/{_META}")
+        return path
+
+
+def is_long_form(spark: SparkSession, path: str) -> bool:
+    return _exists(spark, f"{path}/{_META}")
+
+
+def load(spark: SparkSession, path: str) -> LongFormModel:
+    meta = json.loads(spark.read.text(f"{path}/{_META}").first()[0])
+    return LongFormModel(spark.read.parquet(f"{path}/priors"), spark.read.parquet(f"{path}/likelihoods"),
+                         meta["classes"], meta["unit"], meta["lowercase"])
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def predict(model: LongFormModel, rows: DataFrame, text_col: str = "text",
+            prediction_col: str = "prediction") -> DataFrame:
+    """``rows`` with an integer ``prediction_col`` from the table model.
+
+    A prediction depends on the text alone, so each distinct text is scored
+    once (repeated texts, such as a spam campaign, cost nothing extra) and the
+    result is joined back on the text; NULL text gets a NULL prediction.
+    """
+    texts = rows.select(F.col(text_col).alias("_text")).where(F.col("_text").isNotNull()).distinct()
+    counts = (texts.select("_text", F.explode(model.terms(F.col("_text"))).alias("term"))
+              .groupBy("_text", "term").agg(F.count(F.lit(1)).alias("_tf")))
+    evidence = (counts.join(model.likelihoods.select("label", "term", "log_theta"), "term")
+                .groupBy("_text", "label").agg(F.sum(F.col("_tf") * F.col("log_theta")).alias("_e")))
+    # Every text gets every class (the class list is small), so a text without
+    # known terms still scores by the priors.
+    per_class = texts.select("_text", F.explode(F.array(*[F.lit(c) for c in model.classes])).alias("label"))
+    scored = (per_class.join(evidence, ["_text", "label"], "left")
+              .join(F.broadcast(model.priors.select("label", "log_prior")), "label")
+              .select("_text", "label", (F.col("log_prior") + F.coalesce(F.col("_e"), F.lit(0.0))).alias("_s")))
+    best = scored.groupBy("_text").agg(F.max(F.struct(F.col("_s"), (-F.col("label")).alias("_neg"))).alias("_b"))
+    picked = best.select("_text", (-F.col("_b._neg")).cast("int").alias(prediction_col))
+    return rows.join(picked, rows[text_col] == picked["_text"], "left").drop("_text")

@@ -24,10 +24,13 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, RegexTokenizer, StringIndexer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from postlens.functions.text import split_chars, split_words
+from postlens.models import long_form
 from postlens.models.labelled import HASH_SLOTS
+from postlens.models.long_form import LongFormModel
 
 SMOOTHING = 1.0
 # Vocabulary limit handed to CountVectorizer: effectively none, every training
@@ -39,6 +42,9 @@ _LABEL_WIDTH = 10
 MAX_CLASSES = 1000
 # Memory allowed for the naive Bayes fit's per-partition partial sums, in bytes.
 PARTIAL_SUM_BUDGET = 256 << 20
+# Most weights (classes x features) a model may have and still be shipped to
+# every task with the plan; larger models stay tables (see ``long_form``).
+MAX_BROADCAST_WEIGHTS = 16 << 20
 
 UNITS = ("word", "char", "hashed")
 
@@ -62,6 +68,7 @@ class TextClassifier:
     text_col: str = "text"
     label_col: str = "label"
     prediction_col: str = "prediction"
+    max_weights: int = MAX_BROADCAST_WEIGHTS
 
     def _tokenizer(self) -> RegexTokenizer:
         if self.unit == "char":
@@ -76,8 +83,15 @@ class TextClassifier:
         return CountVectorizer(inputCol="_terms", outputCol="_features", vocabSize=UNBOUNDED_VOCABULARY,
                                minDF=1.0, minTF=1.0)
 
-    def fit(self, train: DataFrame) -> PipelineModel:
-        """Fit on ``text_col`` and integer ``label_col``; returns a raw-text model."""
+    def fit(self, train: DataFrame):
+        """Fit on ``text_col`` and integer ``label_col``; returns a raw-text model.
+
+        The model is a ``PipelineModel`` when its weights (classes x features)
+        are at most ``max_weights``; the number of features is the slot count
+        for hashed features and is counted on the cluster for words and
+        characters before anything is collected.  A larger model is returned
+        as a ``long_form.LongFormModel``, whose weights stay tables.
+        """
         if self.unit not in UNITS:
             raise ValueError(f"unit must be one of {UNITS}, not {self.unit!r}")
         examples = train.select(self.text_col, _label_key(F.col(self.label_col)).alias("_label_key"))
@@ -92,6 +106,10 @@ class TextClassifier:
                         smoothing=SMOOTHING, modelType="multinomial")
         tokenizer = self._tokenizer()
         tokens = tokenizer.transform(indexer.transform(examples))
+        if self.unit != "hashed":
+            vocabulary = tokens.select(F.explode("_terms")).distinct().count()
+            if len(indexer.labels) * vocabulary > self.max_weights:
+                return self._fit_tables(train, [int(k) for k in indexer.labels])
         vectorizer = self._vectorizer()
         if isinstance(vectorizer, CountVectorizer):
             vectorizer = vectorizer.fit(tokens)
@@ -104,6 +122,17 @@ class TextClassifier:
         return PipelineModel(stages=[tokenizer, vectorizer, weights, to_label])
 
 
+    def _fit_tables(self, train: DataFrame, classes: list) -> LongFormModel:
+        text = F.col(self.text_col)
+        text = F.lower(text) if self.lowercase else text
+        terms = split_chars(text) if self.unit == "char" else split_words(text)
+        labelled = train.select(F.col(self.label_col).alias("label"), terms.alias("_terms"))
+        counts = (labelled.select("label", F.explode("_terms").alias("term"))
+                  .groupBy("label", "term").agg(F.count(F.lit(1)).alias("tf")))
+        return LongFormModel(class_priors(labelled), term_log_likelihoods(counts, classes), classes,
+                             self.unit, self.lowercase)
+
+
 def _bounded_partitions(features: DataFrame, classes: int, width: int) -> DataFrame:
     """``features`` merged into few enough partitions for the fit's partial sums.
 
@@ -119,19 +148,24 @@ def _bounded_partitions(features: DataFrame, classes: int, width: int) -> DataFr
     return features
 
 
-def predict(model: PipelineModel, rows: DataFrame, prediction_col: str = "prediction") -> DataFrame:
+def predict(model, rows: DataFrame, prediction_col: str = "prediction", text_col: str = "text") -> DataFrame:
     """``rows`` with an integer ``prediction_col`` (a label, never a class position).
 
-    Works on batch and streaming DataFrames; the model must have been fitted
-    with the same text column name as ``rows`` carries.
+    A ``PipelineModel`` scores batch and streaming DataFrames (it must have been
+    fitted on a text column of the same name); a table model scores batch
+    DataFrames, or each micro-batch of a stream.
     """
+    if isinstance(model, LongFormModel):
+        return long_form.predict(model, rows, text_col, prediction_col)
     scored = model.transform(rows)
     internal = ["_terms", "_features", "_raw", "_probability", "_prediction_index", "_predicted_key"]
     return scored.withColumn(prediction_col, F.col("_predicted_key").cast("int")).drop(*internal)
 
 
-def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> str:
+def save_model(model, path: str, overwrite: bool = False) -> str:
     """Save to ``path``; an existing model there is an error unless ``overwrite``."""
+    if isinstance(model, LongFormModel):
+        return model.save(path, overwrite)
     writer = model.write()
     if overwrite:
         writer = writer.overwrite()
@@ -139,8 +173,11 @@ def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> str:
     return path
 
 
-def load_model(path: str, spark=None) -> PipelineModel:
-    """Load a saved model, optionally through a given session."""
+def load_model(path: str, spark=None):
+    """Load a saved model (either kind), optionally through a given session."""
+    session = spark or SparkSession.active()
+    if long_form.is_long_form(session, path):
+        return long_form.load(session, path)
     reader = PipelineModel.read()
     if spark is not None:
         reader = reader.session(spark)

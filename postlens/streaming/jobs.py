@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -252,18 +251,26 @@ def read_ingested_stream(spark: SparkSession, out_dir: str, kind: str = "status"
     return rows.select(*(feed.STATUS_COLUMNS if kind == "status" else feed.QUARANTINE_COLUMNS))
 
 
-def start_intents(spark: SparkSession, source_dir: str, model: PipelineModel, sink_dir: str,
+def start_intents(spark: SparkSession, source_dir: str, model, sink_dir: str,
                   checkpoint_dir: str, trigger: dict | None = None,
                   max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Tag each English post with the model's intent into a Parquet sink.
 
-    The model is loaded once by the caller and becomes part of the plan, so
-    each task receives it once, not per row.
+    The model is loaded once by the caller.  A ``PipelineModel`` becomes part
+    of the plan (each task receives it once, not per row) and the tagged rows
+    go to a file sink.  A table model too large for that is joined to each
+    micro-batch instead, written under the batch id.
     """
+    from postlens.models.long_form import LongFormModel
     from postlens.plans.intents import tag_intents
 
     stream = read_landed(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
     english = stream.where(F.col("lang") == "en").select("post_id", "text")
+    if isinstance(model, LongFormModel):
+        def write(batch: DataFrame, batch_id: int) -> None:
+            (tag_intents(model, batch).select("post_id", "intent")
+             .write.mode("overwrite").parquet(batch_folder(sink_dir, batch_id)))
+        return per_batch(english, write, checkpoint_dir, trigger)
     tagged = tag_intents(model, english).select("post_id", "intent")
     return append_to_files(tagged, sink_dir, checkpoint_dir, trigger)
 

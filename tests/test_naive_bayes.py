@@ -117,3 +117,33 @@ def test_hashed_frequencies_sum_to_term_count(spark):
         assert 0 <= r.slot < L.HASH_SLOTS
         per_line[r.line_id] = per_line.get(r.line_id, 0) + r.tf
     assert per_line == {1: 4, 3: 1}
+
+
+def test_table_model_predicts_like_the_pipeline(spark, medium, scratch_dir):
+    from postlens.models.long_form import LongFormModel
+    from postlens.plans.intents import _examples
+
+    examples = _examples(spark, medium)
+    train = examples.where(F.col("split") == "train")
+    test = examples.where(F.col("split") == "test")
+    for unit in ("word", "char"):
+        broadcastable = NB.TextClassifier(unit=unit).fit(train)
+        tables = NB.TextClassifier(unit=unit, max_weights=0).fit(train)
+        assert isinstance(tables, LongFormModel) and not isinstance(broadcastable, LongFormModel)
+        a = {r.line_id: r.prediction for r in NB.predict(broadcastable, test).collect()}
+        b = {r.line_id: r.prediction for r in NB.predict(tables, test).collect()}
+        assert a == b
+    path = os.path.join(scratch_dir, "tables")
+    NB.save_model(tables, path)
+    with pytest.raises(Exception, match="(?i)exist"):
+        NB.save_model(tables, path)
+    loaded = NB.load_model(path, spark)
+    c = {r.line_id: r.prediction for r in NB.predict(loaded, test).collect()}
+    assert c == b
+
+
+def test_table_model_worked_example(spark):
+    train = _worked_example(spark, (1, 4))
+    model = NB.TextClassifier(max_weights=0).fit(train)
+    rows = spark.createDataFrame([("x x y",), ("x",), ("y z z",), ("",), (None,)], "text string")
+    assert [r.prediction for r in NB.predict(model, rows.fillna("")).collect()] == [1, 1, 4, 1, 1]
