@@ -133,3 +133,20 @@ def test_fan_out_batch_replay_is_idempotent(spark, scratch_dir, stop, small):
              Counter(tuple(r) for r in spark.read.parquet(reports).collect()))
     assert first == again
     assert sum(first[0].values()) == sum(first[1].values()) == batch.count()
+
+
+def test_hourly_counts_close_old_hours_and_drop_late_rows(spark, scratch_dir, stop):
+    landing, ckpt, sink = (os.path.join(scratch_dir, d) for d in ("landing", "ckpt", "sink"))
+    ten_hours_on = T0 + dt.timedelta(hours=10)
+    batches = [
+        [(1, T0, T0, 1, "en", "red red", None, None, None, None)],
+        [(2, ten_hours_on, ten_hours_on, 1, "en", "blue", None, None, None, None)],
+        # Created in the first hour but arriving after it closed: dropped.
+        [(3, T0, ten_hours_on + dt.timedelta(minutes=5), 1, "en", "red", None, None, None, None)],
+    ]
+    for i, rows in enumerate(batches):
+        _land(spark, landing, i, rows)
+        _run(jobs.start_hourly_word_counts(spark, landing, stop, sink, ckpt, jobs.REPLAY_TRIGGER,
+                                           lateness="6 hours", max_files_per_trigger=1))
+    got = {(r.hour_start, r.word): r.n for r in spark.read.parquet(sink).collect()}
+    assert got == {(T0, "red"): 2}
