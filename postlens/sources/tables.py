@@ -12,17 +12,19 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, spread_out: bool = True) -> DataFrame:
     """Read table ``name`` from ``root`` with its declared schema.
 
     A table stored as fewer splits than the cluster has task slots (one large
     row group, say) is spread round-robin over all slots, so the per-row text
     work that follows runs in parallel.  Filters and column pruning still
     reach the scan, since both pass through a round-robin repartition; a
-    table with enough splits is read as it is.
+    table with enough splits is read as it is, and so is any table with
+    ``spread_out=False`` (small lookup tables).
     """
     schema = schemas.TABLES[name]
-    return spread(spark.read.schema(schema).parquet(table_path(root, name)))
+    df = spark.read.schema(schema).parquet(table_path(root, name))
+    return spread(df) if spread_out else df
 
 
 def spread(df: DataFrame) -> DataFrame:

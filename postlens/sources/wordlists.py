@@ -46,9 +46,17 @@ class Lexicon:
 
 
 def stop_list_from(df: DataFrame, inline_limit: int = INLINE_LIMIT) -> StopList:
-    """Stop list from a DataFrame with a ``word`` column."""
-    table = df.select("word").where(F.col("word").isNotNull()).distinct()
-    probe = table.limit(inline_limit + 1).collect()
+    """Stop list from a DataFrame with a ``word`` column.
+
+    The probe reads at most ``inline_limit + 1`` raw rows (one stage, no
+    shuffle); only a table with more rows than that is de-duplicated on the
+    cluster before deciding.
+    """
+    words = df.select("word").where(F.col("word").isNotNull())
+    table = words.distinct()
+    probe = words.limit(inline_limit + 1).collect()
+    if len(probe) > inline_limit:
+        probe = table.limit(inline_limit + 1).collect()
     if len(probe) <= inline_limit:
         return StopList(table, frozenset(r.word for r in probe))
     return StopList(table, None)
@@ -65,11 +73,11 @@ def lexicon_from(df: DataFrame, inline_limit: int = INLINE_LIMIT) -> Lexicon:
 
 
 def read_stop_list(spark: SparkSession, root: str, inline_limit: int = INLINE_LIMIT) -> StopList:
-    return stop_list_from(read_table(spark, root, "stop_words"), inline_limit)
+    return stop_list_from(read_table(spark, root, "stop_words", spread_out=False), inline_limit)
 
 
 def read_lexicon(spark: SparkSession, root: str, inline_limit: int = INLINE_LIMIT) -> Lexicon:
-    return lexicon_from(read_table(spark, root, "lexicon"), inline_limit)
+    return lexicon_from(read_table(spark, root, "lexicon", spread_out=False), inline_limit)
 
 
 def stop_list_of(spark: SparkSession, words, inline_limit: int = INLINE_LIMIT) -> StopList:
