@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.operators.posts import first_arrivals, quarantine_reasons
+from postlens.operators.posts import STATUS_COLUMNS, first_arrivals, quarantine_reasons
 from postlens.session import work_path
 from postlens.sinks.writers import replace_table
 from postlens.sources import feed
@@ -59,8 +59,16 @@ def quarantine_statuses(spark: SparkSession, root: str, out_path: str | None = N
                           F.explode_outer(F.when(F.size("reasons") > 0, F.col("reasons"))).alias("reason"))
     rows = rows.withColumn("outcome", F.when(F.col("reason").isNull(), "valid").otherwise("quarantined"))
     replace_table(rows, out_path, partition_by=("outcome",))
-    return (spark.read.parquet(out_path).where(F.col("outcome") == "quarantined")
-            .select("post_id", "received_at", "reason"))
+    return read_validated(spark, out_path, "quarantined")
+
+
+def read_validated(spark: SparkSession, path: str, outcome: str = "valid") -> DataFrame:
+    """The clean statuses (``outcome="valid"``, the statuses columns unchanged) or
+    the quarantine (``"quarantined"``: post_id, received_at, reason) of a validation."""
+    rows = spark.read.parquet(path).where(F.col("outcome") == outcome)
+    if outcome == "valid":
+        return rows.select(*STATUS_COLUMNS)
+    return rows.select("post_id", "received_at", "reason")
 
 
 # Reference SQL (DuckDB) over views named after the tables.

@@ -94,3 +94,19 @@ def test_first_arrivals(spark):
     assert first_arrivals(rows).columns == rows.columns
     assert out[2].lang is None
     assert first_arrivals(rows).where(F.col("post_id") == 1).count() == 1
+
+
+def test_validation_writes_clean_and_quarantine_sides(spark, scratch_dir, odd):
+    import os
+
+    from postlens.plans.feed import quarantine_statuses, read_validated
+    from postlens.sources.tables import read_statuses
+
+    out = os.path.join(scratch_dir, "validated")
+    failed = quarantine_statuses(spark, odd, out)
+    clean = read_validated(spark, out, "valid")
+    statuses = read_statuses(spark, odd)
+    assert clean.columns == statuses.columns
+    failed_rows = failed.select("post_id", "received_at").distinct().count()
+    assert clean.count() + quarantine_reasons(statuses).where(F.size("reasons") > 0).count() == statuses.count()
+    assert failed_rows <= failed.count()
