@@ -80,6 +80,11 @@ def read_lexicon(spark: SparkSession, root: str, inline_limit: int = INLINE_LIMI
     return lexicon_from(read_table(spark, root, "lexicon", spread_out=False), inline_limit)
 
 
+def read_stop_file(spark: SparkSession, path: str, inline_limit: int = INLINE_LIMIT) -> StopList:
+    """Stop list from a text file, one entry per line, kept exactly as written."""
+    return stop_list_from(spark.read.text(path).withColumnRenamed("value", "word"), inline_limit)
+
+
 def stop_list_of(spark: SparkSession, words, inline_limit: int = INLINE_LIMIT) -> StopList:
     """Stop list from Python strings (for callers with their own list)."""
     df = spark.createDataFrame([(w,) for w in words], "word string")

@@ -62,3 +62,14 @@ def test_default_stop_list_is_matchable(spark):
     assert not set(NOT_STOP_WORDS) & stop.values
     letters_only = {w for w in stop.values if w.isalpha() and w.isascii() and w.islower()}
     assert len(letters_only) == 122
+
+
+def test_stop_file_keeps_entries_exactly(spark, scratch_dir):
+    import os
+
+    from postlens.sources.wordlists import read_stop_file
+
+    path = os.path.join(scratch_dir, "stop.txt")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("the\nThe\ndon't\nyou \nin\tthe\nthe\n")
+    assert read_stop_file(spark, path).values == {"the", "The", "don't", "you ", "in\tthe"}
