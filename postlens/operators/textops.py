@@ -28,7 +28,7 @@ def with_stop_words_removed(df: DataFrame, clean_col: str, stop: StopList,
     rebuilt = (kept.groupBy("_t")
                .agg(F.sort_array(F.collect_list(F.struct("_pos", "word"))).alias("_ws"))
                .select("_t", F.array_join(F.col("_ws.word"), " ").alias("_out")))
-    joined = df.join(rebuilt, df[clean_col].eqNullSafe(rebuilt["_t"]), "left")
+    joined = df.join(rebuilt, df[clean_col] == rebuilt["_t"], "left")
     out = F.when(F.col(clean_col).isNull(), F.lit(None)).otherwise(F.coalesce("_out", F.lit("")))
     return joined.withColumn(out_col, out).drop("_t", "_out")
 
@@ -42,7 +42,7 @@ def with_lexicon_score(df: DataFrame, clean_col: str, lexicon: Lexicon,
     scored = (texts.select("_t", F.explode(split_words(F.col("_t"))).alias("word"))
               .join(lexicon.table, "word")
               .groupBy("_t").agg(F.sum("weight").cast("int").alias("_s")))
-    joined = df.join(scored, df[clean_col].eqNullSafe(scored["_t"]), "left")
+    joined = df.join(scored, df[clean_col] == scored["_t"], "left")
     out = F.when(F.col(clean_col).isNull(), F.lit(None)).otherwise(F.coalesce("_s", F.lit(0)))
     return joined.withColumn(out_col, out.cast("int")).drop("_t", "_s")
 
