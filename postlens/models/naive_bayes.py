@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, RegexTokenizer, StringIndexer
@@ -105,19 +106,26 @@ class TextClassifier:
                         rawPredictionCol="_raw", probabilityCol="_probability",
                         smoothing=SMOOTHING, modelType="multinomial")
         tokenizer = self._tokenizer()
-        tokens = tokenizer.transform(indexer.transform(examples))
-        if self.unit != "hashed":
-            vocabulary = tokens.select(F.explode("_terms")).distinct().count()
-            if len(indexer.labels) * vocabulary > self.max_weights:
-                return self._fit_tables(train, [int(k) for k in indexer.labels])
-        vectorizer = self._vectorizer()
-        if isinstance(vectorizer, CountVectorizer):
-            vectorizer = vectorizer.fit(tokens)
-            width = len(vectorizer.vocabulary)
-        else:
-            width = self.slots
-        features = vectorizer.transform(tokens).select("_features", "_label_index")
-        weights = nb.fit(_bounded_partitions(features, len(indexer.labels), width))
+        # The tokens feed the size check, the vocabulary and the fit: keep them.
+        tokens = tokenizer.transform(indexer.transform(examples)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if self.unit != "hashed":
+                # An estimate is enough to compare with the limit, and it needs
+                # no shuffle of the distinct terms.
+                terms = tokens.select(F.explode("_terms").alias("_term"))
+                vocabulary = terms.agg(F.approx_count_distinct("_term", 0.05)).first()[0]
+                if len(indexer.labels) * vocabulary > self.max_weights:
+                    return self._fit_tables(train, [int(k) for k in indexer.labels])
+            vectorizer = self._vectorizer()
+            if isinstance(vectorizer, CountVectorizer):
+                vectorizer = vectorizer.fit(tokens)
+                width = len(vectorizer.vocabulary)
+            else:
+                width = self.slots
+            features = vectorizer.transform(tokens).select("_features", "_label_index")
+            weights = nb.fit(_bounded_partitions(features, len(indexer.labels), width))
+        finally:
+            tokens.unpersist()
         to_label = IndexToString(inputCol="_prediction_index", outputCol="_predicted_key", labels=indexer.labels)
         return PipelineModel(stages=[tokenizer, vectorizer, weights, to_label])
 
