@@ -150,3 +150,27 @@ def test_hourly_counts_close_old_hours_and_drop_late_rows(spark, scratch_dir, st
                                            lateness="6 hours", max_files_per_trigger=1))
     got = {(r.hour_start, r.word): r.n for r in spark.read.parquet(sink).collect()}
     assert got == {(T0, "red"): 2}
+
+
+def test_status_ingest_stream_equals_batch(spark, scratch_dir, small):
+    from postlens.sources import feed
+    from postlens.sources.tables import read_status_json
+
+    lines = read_status_json(spark, small)
+    landing, ckpt, out = (os.path.join(scratch_dir, d) for d in ("landing", "ckpt", "out"))
+    parts = lines.randomSplit([0.4, 0.3, 0.3], seed=11)
+    for i, part in enumerate(parts):
+        df = part.coalesce(1)
+        staging = os.path.join(scratch_dir, f"staging-{i}")
+        df.write.parquet(staging)
+        os.makedirs(landing, exist_ok=True)
+        for name in os.listdir(staging):
+            if name.endswith(".parquet"):
+                target = os.path.join(landing, f"part-{i:04d}.parquet")
+                os.rename(os.path.join(staging, name), target)
+                os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
+        _run(jobs.start_status_ingest(spark, landing, out, ckpt, jobs.REPLAY_TRIGGER, max_files_per_trigger=1))
+    classified = feed.classify_lines(lines)
+    for kind, batch in (("status", feed.flat_statuses(classified)), ("junk", feed.junk_lines(classified))):
+        streamed = Counter(tuple(r) for r in jobs.read_ingested_stream(spark, out, kind).collect())
+        assert streamed == Counter(tuple(r) for r in batch.collect()), kind
