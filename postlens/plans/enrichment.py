@@ -56,11 +56,14 @@ def enriched_text_export(spark: SparkSession, root: str, out_path: str | None =
 def enriched_upsert(spark: SparkSession, root: str, target_path: str | None = None) -> DataFrame:
     """Merge the enriched English posts into a table keyed by ``post_id``.
 
-    The target starts empty for a fresh ``target_path``; merging the same
-    input again leaves it unchanged.  Returns the merged target.
+    The target is partitioned by creation day, so a merge rewrites only the
+    days its posts fall on (re-deliveries and new posts are mostly recent).
+    It starts empty for a fresh ``target_path``; merging the same input again
+    leaves it unchanged.  Returns the merged target.
     """
     target_path = target_path or work_path(spark, "enriched_target", fresh=True)
-    return upsert_by_key(spark, enriched(spark, root), target_path, "post_id")
+    updates = enriched(spark, root).withColumn("day", F.substring("created_at", 1, 10))
+    return upsert_by_key(spark, updates, target_path, "post_id", partition_col="day").drop("day")
 
 
 

@@ -33,21 +33,28 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def upsert_by_key(spark: SparkSession, updates: DataFrame, target_path: str, key: str,
-                  order_col: str | None = None) -> DataFrame:
+                  order_col: str | None = None, partition_col: str | None = None) -> DataFrame:
     """Merge ``updates`` into the Parquet table at ``target_path`` by ``key``.
 
     A new key is inserted, an existing one replaced.  Within ``updates`` one
     row per key wins: the greatest ``order_col`` if given, otherwise the
     greatest row as a whole (a deterministic choice for equal-content copies).
-    The merged table is written to a new version folder; only then is the
-    version recorded, by appending one row to the ``_versions`` log, so a
-    failure at any point leaves the previous version readable.  Readers use
-    ``read_upserted``.  Merging the same input again gives the same table.
+    Merging the same input again gives the same table.
+
+    With ``partition_col`` the target is partitioned by that column and a
+    merge rewrites only the partitions it touches -- those of the updates and
+    those already holding an updated key -- by dynamic partition overwrite;
+    read it with ``spark.read.schema(...).parquet``.  Without it, the merged table is
+    written to a new version folder and then recorded by appending to the
+    ``_versions`` log, so a failure leaves the previous version readable; read
+    it with ``read_upserted``.
     """
     cols = updates.columns
     rank = F.struct(*([order_col] if order_col else []), *cols)
     latest = (updates.groupBy(key).agg(F.max(rank).alias("_r"))
               .select(*[F.col(f"_r.{c}").alias(c) for c in cols]))
+    if partition_col is not None:
+        return _upsert_partitions(spark, latest, target_path, key, partition_col)
     version = current_version(spark, target_path)
     if version is not None:
         current = spark.read.schema(updates.schema).parquet(f"{target_path}/v={version}")
@@ -62,6 +69,30 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, target_path: str, key
     return spark.read.schema(updates.schema).parquet(data_path)
 
 
+def _upsert_partitions(spark: SparkSession, latest: DataFrame, target_path: str, key: str,
+                       partition_col: str) -> DataFrame:
+    def write(df: DataFrame) -> None:
+        (df.repartition(partition_col, key).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(target_path))
+
+    # Read with the updates' schema, so partition values keep their type.
+    if not _path_exists(spark, target_path):
+        write(latest)
+        return spark.read.schema(latest.schema).parquet(target_path)
+    target = spark.read.schema(latest.schema).parquet(target_path)
+    # Partitions to rewrite: where the updates go, and where an updated key now is.
+    holding = target.select(key, partition_col).join(latest.select(key), key, "left_semi").select(partition_col)
+    touched = [r[0] for r in latest.select(partition_col).union(holding).distinct().collect()]
+    part = F.col(partition_col)
+    in_touched = part.isin([v for v in touched if v is not None])
+    if None in touched:
+        in_touched = in_touched | part.isNull()
+    current = target.where(in_touched)
+    merged = current.join(latest.select(key), key, "left_anti").unionByName(latest)
+    write(merged.select(*target.columns))
+    return spark.read.schema(latest.schema).parquet(target_path)
+
+
 def current_version(spark: SparkSession, target_path: str) -> int | None:
     """The last recorded version of an upserted table, or None before the first merge."""
     if not _path_exists(spark, f"{target_path}/_versions"):
