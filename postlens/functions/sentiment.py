@@ -7,7 +7,7 @@ from typing import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Polarity codes of the sentiment contract and their names.
+# Polarity codes (as sentiment services answer them) and their names.
 POLARITY_NAMES = {0: "negative", 2: "neutral", 4: "positive"}
 
 

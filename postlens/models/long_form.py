@@ -4,7 +4,7 @@ The model is two DataFrames: ``priors`` (label, n_rows, log_prior) and
 ``likelihoods`` (label, term, n, log_theta), computed by aggregates on the
 training rows.  Prediction joins each row's term counts to the likelihoods on
 the term, sums per (row, class), adds the prior and keeps the best class per
-row (ties to the lowest label).  Nothing passes through the driver except the
+row (ties to the lowest label).  Nothing passes through Spark's driver except the
 class list, which is small by construction.
 
 Each distinct text is scored once and joined back to its rows, so the
