@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from postlens import schemas
-from postlens.operators.enrich import enrich_posts, report_line, scored
+from postlens.operators.enrich import enrich_posts, record_line, report_line, scored
 from postlens.operators.words import count_words, word_occurrences
 from postlens.plans import _duckdb as D
 from postlens.sources import feed
@@ -80,10 +80,17 @@ def enrich_stream(stream: DataFrame, stop: StopList, lexicon: Lexicon) -> DataFr
 
 def start_enrich(spark: SparkSession, source_dir: str, stop: StopList, lexicon: Lexicon, sink_dir: str,
                  checkpoint_dir: str, trigger: dict | None = None,
-                 max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Enrich landed statuses continuously into a Parquet sink."""
+                 max_files_per_trigger: int | None = None, fmt: str = "parquet") -> StreamingQuery:
+    """Enrich landed statuses continuously into a file sink.
+
+    ``fmt`` is ``parquet`` (default), ``json`` or ``orc`` for the records, or
+    ``text`` for one ``Extract(...)`` line per record.
+    """
     stream = read_landed(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
-    return append_to_files(enrich_stream(stream, stop, lexicon), sink_dir, checkpoint_dir, trigger)
+    records = enrich_stream(stream, stop, lexicon)
+    if fmt == "text":
+        records = records.select(record_line().alias("value"))
+    return append_to_files(records, sink_dir, checkpoint_dir, trigger, fmt=fmt)
 
 
 def start_fan_out(spark: SparkSession, source_dir: str, stop: StopList, lexicon: Lexicon, records_dir: str,

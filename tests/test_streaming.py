@@ -174,3 +174,18 @@ def test_status_ingest_stream_equals_batch(spark, scratch_dir, small):
     for kind, batch in (("status", feed.flat_statuses(classified)), ("junk", feed.junk_lines(classified))):
         streamed = Counter(tuple(r) for r in jobs.read_ingested_stream(spark, out, kind).collect())
         assert streamed == Counter(tuple(r) for r in batch.collect()), kind
+
+
+def test_enrichment_stream_as_text_lines(spark, scratch_dir, stop, small):
+    from postlens.operators.enrich import enrich_posts, record_line
+    from postlens.sources.tables import read_statuses
+    from postlens.sources.wordlists import read_lexicon
+
+    lexicon = read_lexicon(spark, small)
+    statuses = read_statuses(spark, small).where("text IS NULL OR NOT (text RLIKE '[\\r\\n]')")
+    landing, ckpt, sink = (os.path.join(scratch_dir, d) for d in ("landing", "ckpt", "sink"))
+    _land(spark, landing, 0, statuses.collect())
+    _run(jobs.start_enrich(spark, landing, stop, lexicon, sink, ckpt, jobs.REPLAY_TRIGGER, fmt="text"))
+    written = Counter(r.value for r in spark.read.text(sink).collect())
+    expected = Counter(r.line for r in enrich_posts(statuses, stop, lexicon).select(record_line().alias("line")).collect())
+    assert written == expected
