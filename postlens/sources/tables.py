@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlens import schemas
 
@@ -47,5 +48,15 @@ def read_labelled_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "labelled_lines")
 
 
+def read_labelled_text(spark: SparkSession, path: str) -> DataFrame:
+    """Labelled lines from plain text files, one example per line: ``line_id, value``.
+
+    Line ids grow with the position in the input (split by split); a text
+    scan splits the same files the same way every time, so a recomputed task
+    numbers its lines the same.
+    """
+    return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_id"), "value")
+
+
 def read_scorer_responses(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "scorer_responses")

@@ -147,3 +147,16 @@ def test_table_model_worked_example(spark):
     model = NB.TextClassifier(max_weights=0).fit(train)
     rows = spark.createDataFrame([("x x y",), ("x",), ("y z z",), ("",), (None,)], "text string")
     assert [r.prediction for r in NB.predict(model, rows.fillna("")).collect()] == [1, 1, 4, 1, 1]
+
+
+def test_labelled_text_file(spark, scratch_dir):
+    from postlens.sources.tables import read_labelled_text
+
+    path = os.path.join(scratch_dir, "intents.txt")
+    with open(path, "w", encoding="utf-8") as f:
+        # Made-up training lines.
+        f.write("Buying Where can I buy shoes?\nsuggestion A good restaurant\n\n  \nHelp\n")
+    parsed = L.parse_lines(read_labelled_text(spark, path)).orderBy("line_id").collect()
+    assert [(r.label_name, r.text, r.label) for r in parsed] == [
+        ("buying", "where can i buy shoes?", 1), ("suggestion", "a good restaurant", 2), ("help", "", 4)]
+    assert len({r.line_id for r in parsed}) == 3
