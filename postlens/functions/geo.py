@@ -35,7 +35,9 @@ def plain_decimal(x: Column) -> Column:
     ).otherwise(
         F.concat(sign, F.substr(digits, F.lit(1), exp + 1), F.lit("."), F.substr(digits, exp + 2)),
     )
-    return F.when(s.rlike(_SCIENTIFIC), F.when(exp < 0, small).otherwise(large)).otherwise(s)
+    # Only Spark's scientific form holds an "E" ("NaN" and "Infinity" do not),
+    # so the regular expressions run for those rare values alone.
+    return F.when(s.contains("E"), F.when(exp < 0, small).otherwise(large)).otherwise(s)
 
 
 def geo_info(place_name: Column, country: Column, latitude: Column, longitude: Column) -> Column:
