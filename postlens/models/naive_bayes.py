@@ -89,9 +89,9 @@ class TextClassifier:
 
         The model is a ``PipelineModel`` when its weights (classes x features)
         are at most ``max_weights``; the number of features is the slot count
-        for hashed features and is counted on the cluster for words and
-        characters before anything is collected.  A larger model is returned
-        as a ``long_form.LongFormModel``, whose weights stay tables.
+        for hashed features and is estimated on the cluster (HyperLogLog) for
+        words and characters before anything is collected.  A larger model is
+        returned as a ``long_form.LongFormModel``, whose weights stay tables.
         """
         if self.unit not in UNITS:
             raise ValueError(f"unit must be one of {UNITS}, not {self.unit!r}")
