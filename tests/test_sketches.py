@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from postlens.operators.sketches import heavy_hitters
 from postlens.plans import words
 
 
-def test_heavy_hitter_bounds(spark, medium):
-    exact = {r.word: r.n for r in words.word_counts(spark, medium).collect()}
+@pytest.mark.parametrize("tables", ["root", "odd"])
+def test_heavy_hitter_bounds(spark, request, tables):
+    root = request.getfixturevalue(tables)
+    exact = {r.word: r.n for r in words.word_counts(spark, root).collect()}
     total = sum(exact.values())
-    got = {r.word: r.n_est for r in words.approx_top_words(spark, medium).collect()}
+    got = {r.word: r.n_est for r in words.approx_top_words(spark, root).collect()}
     for word, n in exact.items():
         if n >= 0.005 * total:
             assert word in got
@@ -36,14 +39,16 @@ def test_heavy_hitters_with_few_counters_per_task(spark):
         assert exact[word] <= est <= exact[word] + total / (k + 1)
 
 
-def test_distinct_estimates_within_five_percent(spark, medium):
-    exact = words.word_counts(spark, medium).count()
-    est = words.approx_distinct_words(spark, medium).first().n_distinct
+@pytest.mark.parametrize("tables", ["root", "odd"])
+def test_distinct_estimates_within_five_percent(spark, request, tables):
+    root = request.getfixturevalue(tables)
+    exact = words.word_counts(spark, root).count()
+    est = words.approx_distinct_words(spark, root).first().n_distinct
     assert abs(est - exact) <= 0.05 * exact
-    users = {r.day: r.n_users for r in words.approx_distinct_users_per_day(spark, medium).collect()}
+    users = {r.day: r.n_users for r in words.approx_distinct_users_per_day(spark, root).collect()}
     from postlens.sources.tables import read_statuses
     from postlens.functions.time import utc_date
-    s = read_statuses(spark, medium)
+    s = read_statuses(spark, root)
     truth = {r.day: r.n for r in s.groupBy(utc_date(s.created_at).alias("day")).agg(
         F.count_distinct("user_id").alias("n")).collect()}
     assert set(users) == set(truth)
@@ -51,16 +56,18 @@ def test_distinct_estimates_within_five_percent(spark, medium):
         assert abs(users[day] - n) <= 0.05 * n
 
 
-def test_quantile_rank_bounds(spark, medium):
+@pytest.mark.parametrize("tables", ["root", "odd"])
+def test_quantile_rank_bounds(spark, request, tables):
+    root = request.getfixturevalue(tables)
     from postlens.functions.text import clean_text, split_words
     from postlens.operators.posts import distinct_posts
     from postlens.sources.tables import read_statuses
 
-    posts = distinct_posts(read_statuses(spark, medium).where(F.col("text").isNotNull()), ("lang", "text"))
+    posts = distinct_posts(read_statuses(spark, root).where(F.col("text").isNotNull()), ("lang", "text"))
     values = {}
     for r in posts.select("lang", F.size(split_words(clean_text(F.col("text")))).alias("t")).collect():
         values.setdefault(r.lang, []).append(r.t)
-    for r in words.approx_post_length_quantiles(spark, medium).collect():
+    for r in words.approx_post_length_quantiles(spark, root).collect():
         vals = sorted(values[r.lang])
         n = len(vals)
         for q, v in ((0.5, r.p50), (0.9, r.p90)):
