@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import exact_dedup, packing, personal_data, simhash, toxicity
+from postlens.llm import (
+    exact_dedup,
+    language_id,
+    packing,
+    personal_data,
+    pieces,
+    simhash,
+    toxicity,
+    vector_search,
+    warc,
+)
+from postlens.session import work_path
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -52,3 +63,29 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """A toxicity score for every document, learnt from the labelled ones that are not held out."""
     docs = read(spark, root, "documents")
     return toxicity.score_toxicity(docs, toxicity.train(docs, read(spark, root, "labels")))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to WARC archives and list the records read back from them."""
+    path = work_path(spark, "llm/warc", fresh=True)
+    warc.write_warc(read(spark, root, "pages"), path)
+    return warc.read_warc(spark, path, payloads=False).select(
+        warc.page_of(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        warc.page_of(F.col("refers_to")).alias("refers_to"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest neighbours, by inner product, of every twentieth embedding among all others."""
+    return vector_search.nearest(read(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learnt from the tagged ones that are not held out."""
+    docs = read(spark, root, "documents")
+    return language_id.identify_languages(docs, language_id.train(docs))
+
+
+def piece_encoded_documents(spark: SparkSession, root: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Every document encoded with a SentencePiece model and decoded again."""
+    model = tokenizer_path("piece_bpe_32k.model", tokenizer_folder)
+    return pieces.encode_documents(read(spark, root, "documents"), *pieces.read_pieces(model))
