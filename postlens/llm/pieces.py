@@ -14,6 +14,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -26,9 +27,9 @@ MEMO = 600_000  # distinct words, and pairs of pieces, remembered by a worker
 
 
 class PieceCodec:
-    """Encodes and decodes texts with ``pieces``, a list of ``(piece, score)`` by id."""
+    """Encodes and decodes texts with ``pieces``, the ``(piece, score)`` of every id."""
 
-    def __init__(self, pieces: list[tuple[str, float]], control: set[int]):
+    def __init__(self, pieces: tuple[tuple[str, float], ...], control: frozenset[int]):
         import ahocorasick
 
         self.scores, self.bytes_of = {}, []
@@ -110,17 +111,23 @@ class PieceCodec:
         return data.decode("utf-8", "replace").removeprefix(" ")
 
 
-def read_pieces(path: str) -> tuple[list[tuple[str, float]], set[int]]:
+@cache
+def codec_of(pieces: tuple[tuple[str, float], ...], control: frozenset[int]) -> PieceCodec:
+    """One codec per worker process, so that words remembered in one task serve the next."""
+    return PieceCodec(pieces, control)
+
+
+def read_pieces(path: str) -> tuple[tuple[tuple[str, float], ...], frozenset[int]]:
     """Pieces with their scores, and the ids of control and unknown pieces, of a SentencePiece model file."""
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     ids = range(model.get_piece_size())
-    return ([(model.id_to_piece(i), model.get_score(i)) for i in ids],
-            {i for i in ids if model.is_control(i) or model.is_unknown(i) or model.is_unused(i)})
+    return (tuple((model.id_to_piece(i), model.get_score(i)) for i in ids),
+            frozenset(i for i in ids if model.is_control(i) or model.is_unknown(i) or model.is_unused(i)))
 
 
-def encode_documents(docs: DataFrame, pieces: list[tuple[str, float]], control: set[int]) -> DataFrame:
+def encode_documents(docs: DataFrame, pieces: tuple[tuple[str, float], ...], control: frozenset[int]) -> DataFrame:
     """Encode every text and decode it again: ``doc_id, n_tokens, ids_crc32, restored``.
 
     ``ids_crc32`` is taken over the ids as little-endian 32-bit integers.
@@ -128,7 +135,7 @@ def encode_documents(docs: DataFrame, pieces: list[tuple[str, float]], control:
     holds U+2581, which the model cannot tell from a space.  NULL and empty texts have no tokens.
     """
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec = PieceCodec(pieces, control)
+        codec = codec_of(pieces, control)
         for batch in batches:
             rows = []
             for text in batch.pop("text").fillna(""):
