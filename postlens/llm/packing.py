@@ -13,6 +13,7 @@ import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,10 @@ SEPARATOR = 0
 PIECES_PER_TASK = 50_000
 # Distinct words remembered by a worker before it starts afresh.
 MEMO_WORDS = 600_000
+# Letters below this one are lower-cased and composed the same way everywhere.
+LATIN_END = "\u012c"
+# Byte-level tokenizers write the bytes 80-A0 and AD as the letters from U+0122 on.
+BYTE_LETTERS = {b: 0x122 + i for i, b in enumerate((*range(0x80, 0xA1), 0xAD))}
 
 
 class WordEncoder:
@@ -44,24 +49,50 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.memo: dict[str, bytes] = {"": b""}
 
+    def _encode_stems(self, stems: list[str]) -> None:
+        """Remember the ids of ``stems``; plain Latin letters go straight to the merge model."""
+        merge = self.tokenizer.model.tokenize
+        for stem in stems:
+            if stem.isalpha() and max(stem) < LATIN_END:
+                text = stem.lower()
+                if not text.isascii():
+                    text = text.encode().decode("latin-1").translate(BYTE_LETTERS)
+                ids = [t.id for t in merge(text)]
+                self.memo[stem] = struct.pack(f"<{len(ids)}I", *ids)
+        other = [stem for stem in stems if stem not in self.memo]
+        for stem, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            ids = found.ids
+            self.memo[stem] = struct.pack(f"<{len(ids)}I", *ids)
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         words = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.memo) > MEMO_WORDS:
             self.memo = {"": b""}
-        new = list(set().union(*words) - self.memo.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            ids = found.ids
-            self.memo[word] = struct.pack(f"<{len(ids)}I", *ids)
+        # A full stop or comma after a letter is a token of its own, so words share their stems.
+        parts = {}
+        for word in set().union(*words).difference(self.memo):
+            stem = word[:-1]
+            parts[word] = (stem, word[-1]) if word[-1] in ".," and stem and stem[-1].isalpha() else (word, "")
+        self._encode_stems(list({p for pair in parts.values() for p in pair}.difference(self.memo)))
+        for word, (stem, mark) in parts.items():
+            if mark:
+                self.memo[word] = self.memo[stem] + self.memo[mark]
         known = self.memo.__getitem__
         return (b"".join(map(known, w)) for w in words)
 
 
+@cache
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder per worker process, so that words remembered in one task serve the next."""
+    return WordEncoder(tokenizer_json)
+
+
 def token_pieces(docs: DataFrame, tokenizer_json: str, size: int = SEQUENCE) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32``: each document's ids and a separator, cut only where longer than ``size``."""
     end = struct.pack("<I", SEPARATOR)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(tokenizer_json)
+        encoder = word_encoder(tokenizer_json)
         for batch in batches:
             texts = batch["text"].fillna("").tolist()
             for first in range(0, len(texts), 200):
