@@ -10,7 +10,6 @@ documents that the dictionaries have not seen.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,7 +27,8 @@ WINDOW = 128  # bytes compressed at a time
 OVERLAP = 8
 GRAM = 5  # bytes per dictionary segment
 MAX_SEGMENTS = 64
-LEAST_SHARE = 0.02  # of the documents of its class that a segment must occur in
+# Share of the documents of its class that a segment must occur in.
+LEAST_SHARE = {0: 0.005, 1: 0.02}
 TOXIC_FROM = 0.3
 # Two bytes of no particular pattern stand for each byte of text, so that even a
 # short match outweighs what zstandard spends on describing it.
@@ -39,36 +39,51 @@ def normal_bytes(text: str | None) -> bytes:
     return b" " + re.sub(rb"\s+", b" ", (text or "").lower().encode("utf-8", "replace")) + b" "
 
 
-def _grams(data: bytes) -> set[bytes]:
-    return {data[i:i + GRAM] for i in range(len(data) - GRAM + 1)}
+def _grams(data: bytes) -> np.ndarray:
+    """The distinct segments of ``data``, each as an integer of ``GRAM`` bytes."""
+    at = np.frombuffer(data, np.uint8).astype(np.uint64)
+    n = max(0, len(at) - GRAM + 1)
+    return np.unique(sum((at[i:i + n] << np.uint64(8 * (GRAM - 1 - i)) for i in range(GRAM)), np.zeros(n, np.uint64)))
 
 
-def covering_segments(docs: list[set[bytes]], common: Counter | None = None, limit: int = 0) -> list[bytes]:
-    """Segments that together cover ``docs`` best, leaving out those in over ``limit`` documents of ``common``.
+def covering_segments(docs: list[np.ndarray], share: float, avoid: list[np.ndarray] = (), limit: int = 0) -> list[bytes]:
+    """Segments that together cover ``docs`` best, leaving out those in over ``limit`` documents of ``avoid``.
 
     Each pick halves the weight of the documents that hold it, so later picks
     go to documents not yet covered.
     """
-    holders = defaultdict(list)
-    for i, grams in enumerate(docs):
-        for g in grams:
-            if common is None or common[g] <= limit:
-                holders[g].append(i)
-    least = max(5, LEAST_SHARE * len(docs))
-    holders = {g: np.array(v) for g, v in holders.items() if len(v) >= least}
-    weight, picked = np.ones(len(docs)), []
-    while holders and len(picked) < MAX_SEGMENTS:
-        gain, best = max((weight[v].sum(), g) for g, v in holders.items())
-        if gain < least / 2:
+    grams, holder = np.concatenate(docs), np.repeat(np.arange(len(docs)), [len(d) for d in docs])
+    order = np.argsort(grams, kind="stable")
+    holder = holder[order]
+    keys, counts = np.unique(grams, return_counts=True)
+    least = max(5, share * len(docs))
+    fit = counts >= least
+    if len(avoid):
+        known, times = np.unique(np.concatenate(avoid), return_counts=True)
+        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        fit &= np.where(known[at] == keys, times[at], 0) <= limit
+    holder, keys, counts = holder[np.repeat(fit, counts)], keys[fit], counts[fit]
+    starts = np.cumsum(counts) - counts
+    weight, open_, picked = np.ones(len(docs)), np.ones(len(keys), bool), []
+    while open_.any() and len(picked) < MAX_SEGMENTS:
+        gain = np.add.reduceat(weight[holder], starts) * open_
+        # Of segments about as good take the last in byte order: word starts, which
+        # many ordinary words share, come first.
+        best = int(np.flatnonzero(gain >= 0.97 * gain.max())[-1])
+        if gain[best] < least / 2:
             break
-        picked.append(best)
-        weight[holders.pop(best)] /= 2
+        picked.append(int(keys[best]).to_bytes(GRAM, "big"))
+        weight[holder[starts[best]:starts[best] + counts[best]]] /= 2
+        open_[best] = False
     return picked
 
 
 def _compressor(segments: list[bytes]) -> zstandard.ZstdCompressor:
-    # zstandard needs a few bytes of content even where nothing was learnt.
-    content = WIDE[np.frombuffer(b"".join(segments) + bytes(range(4)) * 4, np.uint8)].tobytes()
+    # The fast strategy indexes every third byte of a dictionary.  A filler after each
+    # segment puts all their starts on such a byte; the tail keeps the content long
+    # enough for zstandard where nothing was learnt.
+    letters = b"".join(s + b"\0" for s in segments) + bytes(range(4)) * 4
+    content = WIDE[np.frombuffer(letters, np.uint8)].tobytes()
     # Fast strategy with a target length of 1 stores unmatched bytes as they are, so
     # output lengths differ by matches alone; a match needs four characters.
     params = zstandard.ZstdCompressionParameters(
@@ -140,13 +155,9 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     learn = {k: v[len(v) // 3:] for k, v in mixed.items()}
     check = {k: v[:len(v) // 3] or v for k, v in mixed.items()}
 
-    plain = [_grams(normal_bytes(t)) for t in learn[0]]
-    common = Counter()
-    for grams in plain:
-        common.update(grams)
-    toxic = [_grams(normal_bytes(t)) for t in learn[1]]
-    model = ToxicityModel(covering_segments(plain[:len(toxic)]),
-                          covering_segments(toxic, common, len(plain) // 1000), np.zeros(3))
+    plain, toxic = ([_grams(normal_bytes(t)) for t in learn[k]] for k in (0, 1))
+    model = ToxicityModel(covering_segments(plain[:len(toxic)], LEAST_SHARE[0]),
+                          covering_segments(toxic, LEAST_SHARE[1], plain, len(plain) // 1000), np.zeros(3))
     x = np.vstack([model.features(check[1]), model.features(check[0])])
     y = np.repeat([1.0, 0.0], [len(check[1]), len(check[0])])
     case = np.where(y == 1, counts[1] / len(check[1]), counts[0] / len(check[0])) * len(y) / total
