@@ -165,20 +165,23 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return model
 
 
+def _toxicity(model: ToxicityModel):
+    @pandas_udf("double")
+    def toxicity(texts: pd.Series) -> pd.Series:
+        return pd.Series(model.scores(texts))
+
+    return toxicity
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id, held_out, score, predicted`` for every row of ``docs``.
 
     NULL and empty texts are scored as a text without any toxic wording.
     """
-    @pandas_udf("double")
-    def toxicity(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.scores(texts))
-
-    return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity("text").alias("score"))
+    return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), _toxicity(model)("text").alias("score"))
             .withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int")))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` without the rows scored toxic; all columns stay as they are."""
-    rejected = score_toxicity(docs, model).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    return docs.where(_toxicity(model)(F.col("text")) < TOXIC_FROM)
