@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from typing import Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,21 +11,21 @@ from pyspark.sql import functions as F
 POLARITY_NAMES = {0: "negative", 2: "neutral", 4: "positive"}
 
 
-def lexicon_map(weights: Mapping[str, int]) -> Column:
-    """The lexicon as one map literal (constant-folded into the plan)."""
-    words = sorted(weights)
-    return F.map_from_arrays(
-        F.lit(words).cast("array<string>"),
-        F.lit([int(weights[w]) for w in words]).cast("array<int>"),
-    )
+def lexicon_score(words: Column, weights: Mapping[str, int]) -> Column:
+    """Sum of the lexicon weights of ``words``; other words add 0; NULL stays NULL.
 
+    Each distinct weight is a set of words, so a lookup costs the same in a long lexicon.
+    """
+    score = F.when(words.isNotNull(), F.lit(0))
+    for weight in sorted(set(weights.values())):
+        found = F.filter(words, _one_of(w for w, v in weights.items() if v == weight))
+        score = score + F.size(found) * int(weight)
+    return score
 
-def lexicon_score(words: Column, weights: Mapping[str, int]) -> Column:
-    """Sum of the lexicon weights of ``words``; other words add 0; NULL stays NULL."""
-    if not weights:
-        return F.when(words.isNotNull(), F.lit(0))
-    table = lexicon_map(weights)
-    return F.aggregate(words, F.lit(0), lambda acc, w: acc + F.coalesce(F.try_element_at(table, w), F.lit(0)))
+
+def _one_of(words: Iterable[str]) -> Callable[[Column], Column]:
+    known = sorted(words)
+    return lambda word: word.isin(known)
 
 
 def polarity(score: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postlens.operators.enrich import enrich_posts, record_line
 from postlens.plans import _duckdb as D
-from postlens.session import work_path
+from postlens.session import output_path, work_path
 from postlens.sinks.writers import replace_table, upsert_by_key, write_text_lines
 from postlens.sources.tables import read_statuses
 from postlens.sources.wordlists import read_lexicon, read_stop_list
@@ -37,7 +37,7 @@ def enrich_backfill(spark: SparkSession, root: str, out_path: str | None = None)
 
     A rerun replaces the table.  Returns the written table.
     """
-    out_path = out_path or work_path(spark, "enriched_posts")
+    out_path = out_path or output_path(spark, "enriched_posts", root)
     return replace_table(enriched(spark, root), out_path)
 
 
@@ -46,8 +46,8 @@ def enriched_text_export(spark: SparkSession, root: str, out_path: str | None =
 
     Returns ``post_id, line`` for the exported rows.
     """
-    out_path = out_path or work_path(spark, "enriched_text")
-    table = enrich_backfill(spark, root, work_path(spark, "enriched_posts_for_text"))
+    out_path = out_path or output_path(spark, "enriched_text", root)
+    table = enrich_backfill(spark, root, output_path(spark, "enriched_posts_for_text", root))
     lines = table.select("post_id", record_line().alias("line"))
     write_text_lines(lines, out_path)
     return lines

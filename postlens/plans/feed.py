@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.operators.posts import STATUS_COLUMNS, first_arrivals, quarantine_reasons
-from postlens.session import work_path
+from postlens.session import output_path
 from postlens.sinks.writers import replace_table
 from postlens.sources import feed
 from postlens.sources.tables import read_status_json, read_statuses
@@ -21,7 +21,7 @@ def ingest_status_json(spark: SparkSession, root: str, out_path: str | None = No
     ``notice`` the delete and limit notices and ``blank`` the keep-alive lines
     (see ``read_ingested``).  Returns the statuses.
     """
-    out_path = out_path or work_path(spark, "ingested_lines")
+    out_path = out_path or output_path(spark, "ingested_lines", root)
     classified = feed.classify_lines(read_status_json(spark, root))
     replace_table(feed.ingest_rows(classified), out_path, partition_by=("kind",))
     return read_ingested(spark, out_path)
@@ -29,7 +29,7 @@ def ingest_status_json(spark: SparkSession, root: str, out_path: str | None = No
 
 def read_ingested(spark: SparkSession, path: str, kind: str = "status") -> DataFrame:
     """The parsed statuses (``kind="status"``) or the quarantine (``"junk"``) of an ingest."""
-    rows = spark.read.parquet(path).where(F.col("kind") == kind)
+    rows = spark.read.schema(feed.ingest_schema(spark)).parquet(path).where(F.col("kind") == kind)
     cols = feed.STATUS_COLUMNS if kind == "status" else feed.QUARANTINE_COLUMNS
     return rows.select(*cols)
 
@@ -42,7 +42,7 @@ def apply_delete_notices(spark: SparkSession, root: str) -> DataFrame:
 
 def dedupe_statuses(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """One row per post, its first arrival, written as a table.  Returns the table."""
-    out_path = out_path or work_path(spark, "deduplicated_statuses")
+    out_path = out_path or output_path(spark, "deduplicated_statuses", root)
     return replace_table(first_arrivals(read_statuses(spark, root)), out_path)
 
 
@@ -53,7 +53,7 @@ def quarantine_statuses(spark: SparkSession, root: str, out_path: str | None = N
     unchanged, ``quarantined`` rows carry one row per failed rule with its
     ``reason``.  Returns the quarantine rows ``post_id, received_at, reason``.
     """
-    out_path = out_path or work_path(spark, "validated_statuses")
+    out_path = out_path or output_path(spark, "validated_statuses", root)
     checked = quarantine_reasons(read_statuses(spark, root))
     rows = checked.select(*[c for c in checked.columns if c != "reasons"],
                           F.explode_outer(F.when(F.size("reasons") > 0, F.col("reasons"))).alias("reason"))

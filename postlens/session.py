@@ -8,6 +8,7 @@ an executor and can be read back by any of them.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -63,6 +64,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def output_path(spark: SparkSession, name: str, root: str) -> str:
+    """Where a job over the tables in ``root`` writes ``name`` by default: the same place
+    on a rerun, another one for another input folder."""
+    return work_path(spark, f"{name}-{hashlib.md5(root.rstrip('/').encode()).hexdigest()[:12]}")
+
+
 def work_path(spark: SparkSession, name: str, fresh: bool = False) -> str:
     """A path under the checkpoint root for the output called ``name``.
 

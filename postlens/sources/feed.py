@@ -12,18 +12,21 @@ a stream of landed files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from postlens.schemas import STATUS_DOCUMENT
+from postlens.functions.json import whole_document
+from postlens.schemas import STATUS_DOCUMENT, STATUS_JSON
 
 # Creation time in the feed, e.g. "Wed Mar 04 10:12:33 +0000 2026"; the weekday
 # is dropped before parsing because it adds nothing and Spark cannot parse it.
 CREATED_AT_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
+
 def line_kind(value: Column, doc: Column) -> Column:
     """``blank``, ``notice``, ``status`` or ``junk`` for a raw line and its parsed document."""
-    keys = F.json_object_keys(value)
+    keys = F.when(doc.isNotNull(), F.json_object_keys(value))
     is_notice = F.array_contains(keys, "delete") | F.array_contains(keys, "limit")
     is_status = keys.isNotNull() & doc["id"].isNotNull() & doc["user"].isNotNull()
     return (F.when(value.isNull() | value.rlike(r"^\s*$"), "blank")
@@ -40,7 +43,7 @@ def parse_created_at(text: Column) -> Column:
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Adds ``doc`` (the parsed status document) and ``kind`` to raw lines."""
-    doc = F.from_json(F.col("value"), STATUS_DOCUMENT, {"mode": "PERMISSIVE"})
+    doc = whole_document(F.col("value"), STATUS_DOCUMENT)
     return lines.withColumn("doc", doc).withColumn("kind", line_kind(F.col("value"), F.col("doc")))
 
 
@@ -104,3 +107,8 @@ def undeleted_first_lines(classified: DataFrame, columns: tuple[str, ...]) -> Da
         F.max(kind == "notice").alias("_deleted"), F.min(status).alias("_first"))
     kept = per_post.where(~F.col("_deleted") & F.col("_first").isNotNull())
     return kept.select("post_id", *[F.col(f"_first.{c}").alias(c) for c in columns])
+
+
+def ingest_schema(spark: SparkSession) -> StructType:
+    """The columns of ``ingest_rows``, to read them back also where there are no rows."""
+    return ingest_rows(classify_lines(spark.createDataFrame([], STATUS_JSON))).schema

@@ -94,18 +94,3 @@ def stop_list_of(spark: SparkSession, words, inline_limit: int = INLINE_LIMIT) -
 def lexicon_of(spark: SparkSession, weights: dict, inline_limit: int = INLINE_LIMIT) -> Lexicon:
     df = spark.createDataFrame(list(weights.items()), "word string, weight int")
     return lexicon_from(df, inline_limit)
-
-
-# Words removed from Spark's built-in English stop list to give the default
-# list: can, don, just, now, ours, ourselves, s, t, will.
-NOT_STOP_WORDS = ("can", "don", "just", "now", "ours", "ourselves", "s", "t", "will")
-
-
-def default_stop_list(spark: SparkSession) -> StopList:
-    """A stop list for callers without a stop-word table: Spark's English list
-    without ``NOT_STOP_WORDS``.  Its 122 letters-only entries are the ones a
-    cleaned token can match; entries with an apostrophe never match."""
-    from pyspark.ml.feature import StopWordsRemover
-
-    words = [w for w in StopWordsRemover.loadDefaultStopWords("english") if w not in NOT_STOP_WORDS]
-    return stop_list_of(spark, words)

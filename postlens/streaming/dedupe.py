@@ -1,14 +1,9 @@
 """First-arrival de-duplication of a post stream, with seen ids kept for ever.
 
-Two chained stateful operators, both in the JVM:
-
-1. Each micro-batch's rows are grouped by (post id, batch time) -- the batch
-   time is ``current_timestamp()``, fixed for a micro-batch -- keeping the
-   earliest delivery (``received_at``, ties by the other columns).  A
-   zero-delay watermark on the batch time closes these groups as soon as the
-   batch is over, so this state only ever holds one batch.
-2. ``dropDuplicates`` on the post id passes on a post the first time it comes
-   out of step 1 and keeps only the id, with no watermark, so it never forgets.
+The running state holds, per post, the earliest delivery and the times of the
+first and the latest micro-batch it came in.  A post is passed on in the batch
+where both times are the same: its first.  There is no watermark, so nothing is ever
+dropped as late, whatever the clock did between two runs.
 
 With files landing in arrival order this emits every post once, as its
 earliest delivery, whatever the batch boundaries.
@@ -20,12 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def first_arrivals_stream(stream: DataFrame, key: str = "post_id", arrival: str = "received_at") -> DataFrame:
-    """The stream's rows passed on only the first time their ``key`` is seen."""
+def running_first_arrivals(stream: DataFrame, key: str = "post_id", arrival: str = "received_at") -> DataFrame:
+    """Per ``key`` the first delivery and the batches it was seen in (for update mode)."""
     others = [c for c in stream.columns if c not in (key, arrival)]
-    per_batch = (stream.withColumn("_batch_time", F.current_timestamp())
-                 .withWatermark("_batch_time", "0 seconds")
-                 .groupBy(key, "_batch_time")
-                 .agg(F.min(F.struct(arrival, *others)).alias("_first")))
-    earliest = per_batch.select(key, *[F.col(f"_first.{c}").alias(c) for c in [arrival] + others])
-    return earliest.dropDuplicates([key]).select(*stream.columns)
+    return (stream.withColumn("_batch_time", F.current_timestamp()).groupBy(key)
+            .agg(F.min("_batch_time").alias("_since"), F.max("_batch_time").alias("_latest"),
+                 F.min(F.struct(arrival, *others)).alias("_first")))
+
+
+def new_arrivals(updates: DataFrame, columns: list[str], key: str = "post_id") -> DataFrame:
+    """Of one batch's updates, the posts never seen before."""
+    return updates.where("_since = _latest").select(
+        *[F.col(key) if c == key else F.col(f"_first.{c}").alias(c) for c in columns])

@@ -31,7 +31,7 @@ from postlens.operators.words import count_words, word_occurrences
 from postlens.plans import _duckdb as D
 from postlens.sources import feed
 from postlens.sources.wordlists import Lexicon, StopList
-from postlens.streaming.dedupe import first_arrivals_stream
+from postlens.streaming.dedupe import new_arrivals, running_first_arrivals
 
 LIVE_TRIGGER = {"processingTime": "5 seconds"}
 REPLAY_TRIGGER = {"availableNow": True}
@@ -231,9 +231,18 @@ def start_hourly_word_counts(spark: SparkSession, source_dir: str, stop: StopLis
 
 def start_dedupe(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
                  trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Pass on each post's first arrival only, into a Parquet sink."""
+    """Pass on each post's first arrival only, into one Parquet folder per batch (see ``read_first_arrivals``)."""
     stream = read_landed(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
-    return append_to_files(first_arrivals_stream(stream), sink_dir, checkpoint_dir, trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new_arrivals(batch, stream.columns).write.mode("overwrite").parquet(batch_folder(sink_dir, batch_id))
+
+    return per_batch(running_first_arrivals(stream), write, checkpoint_dir, trigger, "update")
+
+
+def read_first_arrivals(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The posts a de-duplicating stream has passed on."""
+    return spark.read.parquet(sink_dir).drop("batch_id")
 
 
 def start_status_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
@@ -254,7 +263,7 @@ def start_status_ingest(spark: SparkSession, source_dir: str, out_dir: str, chec
 
 def read_ingested_stream(spark: SparkSession, out_dir: str, kind: str = "status") -> DataFrame:
     """Statuses (``kind="status"``) or quarantined lines (``"junk"``) of a streaming ingest."""
-    rows = spark.read.parquet(out_dir).where(F.col("kind") == kind)
+    rows = spark.read.schema(feed.ingest_schema(spark)).parquet(out_dir).where(F.col("kind") == kind)
     return rows.select(*(feed.STATUS_COLUMNS if kind == "status" else feed.QUARANTINE_COLUMNS))
 
 

@@ -54,16 +54,6 @@ def test_counts_and_enrichment_paths_agree(spark, odd):
     assert _bag(enrich_posts(posts, stop_a, lex_a)) == _bag(enrich_posts(posts, stop_b, lex_b))
 
 
-def test_default_stop_list_is_matchable(spark):
-    from postlens.sources.wordlists import NOT_STOP_WORDS, default_stop_list
-
-    stop = default_stop_list(spark)
-    assert stop.inline and "the" in stop.values and "not" in stop.values
-    assert not set(NOT_STOP_WORDS) & stop.values
-    letters_only = {w for w in stop.values if w.isalpha() and w.isascii() and w.islower()}
-    assert len(letters_only) == 122
-
-
 def test_stop_file_keeps_entries_exactly(spark, scratch_dir):
     import os
 

@@ -155,8 +155,8 @@ def test_labelled_text_file(spark, scratch_dir):
     path = os.path.join(scratch_dir, "intents.txt")
     with open(path, "w", encoding="utf-8") as f:
         # Made-up training lines.
-        f.write("Buying Where can I buy shoes?\nsuggestion A good restaurant\n\n  \nHelp\n")
+        f.write("ADVICE my kettle  leaks again\nchat snow on the roof!\n\n  \nHelp\n")
     parsed = L.parse_lines(read_labelled_text(spark, path)).orderBy("line_id").collect()
     assert [(r.label_name, r.text, r.label) for r in parsed] == [
-        ("buying", "where can i buy shoes?", 1), ("suggestion", "a good restaurant", 2), ("help", "", 4)]
+        ("advice", "my kettle leaks again", 3), ("chat", "snow on the roof!", 0), ("help", "", 4)]
     assert len({r.line_id for r in parsed}) == 3

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 
 from pyspark.sql import functions as F
 
@@ -12,10 +13,11 @@ from postlens.operators.scoring import response_polarity, score_with_service
 def test_answer_parsing(spark):
     answers = ['{"results":{"polarity":0}}', '{"results":{"polarity":2}}', ' {"results": {"polarity": 4}, "x": 1} ',
                '{"results":{"polarity":3}}', '{"results":{"polarity":"4"}}', "{}", "oops", "", None,
-               '{"results":{"polarity":4.0}}', "<html>timeout</html>"]
+               '{"results":{"polarity":4.0}}', "<html>timeout</html>",
+               '{"results":{"polarity":2}} x', '{"results":{"polarity":2}}{}', "{'results':{'polarity':2}}"]
     df = spark.createDataFrame([(a,) for a in answers], "r string")
     got = [r.p for r in df.select(response_polarity(F.col("r")).alias("p")).collect()]
-    assert got == [0, 2, 4, None, None, None, None, None, None, None, None]
+    assert got == [0, 2, 4, None, None, None, None, None, None, None, None, None, None, None]
 
 
 def make_service():
@@ -31,6 +33,22 @@ def make_service():
     return answer
 
 
+def test_one_failed_request_is_one_missing_answer(spark):
+    def make_failing():
+        def answer(requests):
+            if "slow" in requests[0]:
+                time.sleep(3)
+            if "bad" in requests[0]:
+                raise OSError("connection lost")  # made up
+            return ['{"results":{"polarity":2}}'] * len(requests)
+        return answer
+
+    posts = spark.createDataFrame([(1, "fine"), (2, "bad"), (3, "slow"), (4, "good")], "post_id long, text string")
+    rows = {r.post_id: r for r in score_with_service(posts.coalesce(1), make_failing, seconds=1).collect()}
+    assert {k: r.polarity for k, r in rows.items()} == {1: 2, 2: None, 3: None, 4: 2}
+    assert "connection lost" in rows[2].error and rows[3].error == "no answer in time" and rows[1].error is None
+
+
 def test_score_with_service(spark):
     posts = spark.createDataFrame([(1, "I LOVE it https://x"), (2, "boom\tgoes"), (3, "plain text")],
                                   "post_id long, text string")

@@ -84,8 +84,19 @@ def test_first_arrival_stream(spark, scratch_dir):
     _run(jobs.start_dedupe(spark, landing, sink, ckpt, jobs.REPLAY_TRIGGER))
     _land(spark, landing, 1, second)
     _run(jobs.start_dedupe(spark, landing, sink, ckpt, jobs.REPLAY_TRIGGER))
-    out = {r.post_id: r.received_at for r in spark.read.parquet(sink).collect()}
-    assert out == {1: early, 2: early, 3: late}
+    rows = jobs.read_first_arrivals(spark, sink).collect()
+    assert sorted((r.post_id, r.received_at) for r in rows) == [(1, early), (2, early), (3, late)]
+
+
+def test_first_arrivals_do_not_depend_on_the_clock(spark):
+    from postlens.streaming.dedupe import new_arrivals
+
+    # Made-up updates of a batch that runs ten minutes before an earlier one.
+    now, ahead = T0, T0 + dt.timedelta(minutes=10)
+    updates = spark.createDataFrame([(1, now, ahead, (ahead, "a")), (2, now, now, (now, "b"))],
+                                    "post_id long, _since timestamp, _latest timestamp, "
+                                    "_first struct<received_at: timestamp, text: string>")
+    assert [tuple(r) for r in new_arrivals(updates, ["post_id", "text"]).collect()] == [(2, "b")]
 
 
 def test_stream_enrichment_equals_batch(spark, scratch_dir, stop, medium):
