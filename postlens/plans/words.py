@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.text import clean_text, split_words
@@ -12,7 +12,7 @@ from postlens.operators.posts import distinct_posts
 from postlens.operators.sketches import heavy_hitters
 from postlens.plans import _duckdb as D
 from postlens.session import work_path
-from postlens.sources.tables import read_statuses
+from postlens.sources.tables import read_statuses, read_table
 from postlens.sources.wordlists import read_stop_list
 
 # Relative standard deviation asked of HyperLogLog++ (5% bound is five sigmas).
@@ -50,6 +50,31 @@ def top_words_by_language(spark: SparkSession, root: str, k: int = 20) -> DataFr
     return W.top_words_by(read_statuses(spark, root), read_stop_list(spark, root), "lang", k)
 
 
+def stop_list_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How many cleaned tokens each stop entry removes, entries that never fire included: ``word, n_removed``."""
+    text = F.col("text")
+    used = W.count_words(read_statuses(spark, root).select(F.explode(split_words(clean_text(text))).alias("word")))
+    entries = read_table(spark, root, "stop_words", spread_out=False).select("word").distinct()
+    return entries.join(used, "word", "left").select("word", F.coalesce("n", F.lit(0)).cast("long").alias("n_removed"))
+
+
+def trending_words(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` words per day whose use rose most since the day before: ``day, rank, word, n, rise``.
+
+    Days that follow a day without any words are left out.
+    """
+    counts = daily_word_counts(spark, root)
+    # Each count also arrives at the next day with a minus sign, so one aggregate gives the rise.
+    both = counts.select("day", "word", "n", F.col("n").alias("change")).unionByName(
+        counts.select(F.date_add("day", 1).alias("day"), "word", F.lit(0).cast("long").alias("n"),
+                      (-F.col("n")).alias("change")))
+    rises = both.groupBy("day", "word").agg(F.sum("n").alias("n"), F.sum("change").alias("rise")).where("rise > 0")
+    followed = counts.select(F.date_add("day", 1).alias("day")).distinct()
+    order = Window.partitionBy("day").orderBy(F.desc("rise"), "word")
+    return (rises.join(followed, "day", "left_semi").withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= k).select("day", "rank", "word", "n", "rise"))
+
+
 def approx_distinct_words(spark: SparkSession, root: str) -> DataFrame:
     """HyperLogLog estimate of the number of distinct non-stop words: ``n_distinct``."""
     occ = W.word_occurrences(read_statuses(spark, root), read_stop_list(spark, root))
