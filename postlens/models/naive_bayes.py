@@ -1,195 +1,177 @@
-"""Multinomial naive Bayes text classifiers.
+"""Multinomial naive Bayes text classifiers, trained from distributed counts.
 
-The fitted model is a ``pyspark.ml`` ``PipelineModel`` that takes raw text:
-tokeniser -> term counts -> naive Bayes -> label mapping.  Saving it saves the
-tokenisation and the label mapping with the weights, so a loaded model scores
-raw posts (batch or stream) the way it was trained.
-
-Class labels are integers.  Spark's naive Bayes numbers classes by position, so
-labels are indexed in ascending order before fitting and mapped back after
-prediction; equal scores then go to the lowest label, as argmax keeps the
-first maximum.  With smoothing 1, N training rows and C labels present:
+Training is one pass that counts ``(label, term)`` pairs on the cluster, so it
+spreads over as many tasks as the data has splits.  With smoothing 1, N training
+rows, C labels present, and V distinct training terms (or all slots for hashed
+words):
 
     log_prior(c)    = ln((rows of c + 1) / (N + C))
     log_theta(c, t) = ln((count of t in c + 1) / (terms in c + V))
 
-where V is the vocabulary (distinct training terms) -- or all slots for
-hashed features, which bounds the model at ``classes x slots`` weights.
+The model stays a table with one row per term, holding ``ln(count + 1)`` for the
+labels the term occurs with: the other labels would add ln(1) = 0.  Prediction
+joins term counts to it, in batches or in each micro-batch of a stream.  Spark's driver sees
+one short record per label only.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, fields
 
-from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.text import split_chars, split_words
-from postlens.models import long_form
 from postlens.models.labelled import HASH_SLOTS
-from postlens.models.long_form import LongFormModel
+from postlens.session import work_path
+from postlens.sinks.writers import replace_table
 
 SMOOTHING = 1.0
-# Vocabulary limit handed to CountVectorizer: effectively none, every training
-# term is kept (use the hashed unit for a bounded model).
-UNBOUNDED_VOCABULARY = (1 << 31) - 1
-# Labels are indexed as zero-padded text so that text order is numeric order.
-_LABEL_WIDTH = 10
-# Most distinct labels a classifier accepts; class lists are small by design.
-MAX_CLASSES = 1000
-# Memory allowed for the naive Bayes fit's per-partition partial sums, in bytes.
-PARTIAL_SUM_BUDGET = 256 << 20
-# Most weights (classes x features) a model may have and still be shipped to
-# every task with the plan; larger models stay tables (see ``long_form``).
-MAX_BROADCAST_WEIGHTS = 16 << 20
-
 UNITS = ("word", "char", "hashed")
-
-
-def _label_key(label):
-    return F.lpad(label.cast("string"), _LABEL_WIDTH, "0")
+# Scores closer than this many decimals are ties; sums of logarithms differ in
+# their last digits with the order of summation.
+SCORE_DECIMALS = 9
 
 
 @dataclass
 class TextClassifier:
     """Settings of a naive Bayes text classifier.
 
-    ``unit`` is ``word`` (white-space separated terms, vocabulary of training
-    terms), ``char`` (Unicode code points) or ``hashed`` (words hashed into
-    ``slots`` slots).  ``lowercase`` lower-cases the text before splitting.
+    ``unit`` is ``word`` (white-space separated terms), ``char`` (Unicode code
+    points) or ``hashed`` (words hashed into ``slots`` slots).  ``lowercase``
+    lower-cases the text before splitting.
     """
 
     unit: str = "word"
     lowercase: bool = True
     slots: int = HASH_SLOTS
-    text_col: str = "text"
-    label_col: str = "label"
-    prediction_col: str = "prediction"
-    max_weights: int = MAX_BROADCAST_WEIGHTS
-
-    def _tokenizer(self) -> RegexTokenizer:
-        if self.unit == "char":
-            return RegexTokenizer(inputCol=self.text_col, outputCol="_terms", pattern="(?s).", gaps=False,
-                                  toLowercase=self.lowercase, minTokenLength=1)
-        return RegexTokenizer(inputCol=self.text_col, outputCol="_terms", pattern=r"\s+", gaps=True,
-                              toLowercase=self.lowercase, minTokenLength=1)
-
-    def _vectorizer(self):
-        if self.unit == "hashed":
-            return HashingTF(inputCol="_terms", outputCol="_features", numFeatures=self.slots)
-        return CountVectorizer(inputCol="_terms", outputCol="_features", vocabSize=UNBOUNDED_VOCABULARY,
-                               minDF=1.0, minTF=1.0)
-
-    def fit(self, train: DataFrame):
-        """Fit on ``text_col`` and integer ``label_col``; returns a raw-text model.
-
-        The model is a ``PipelineModel`` when its weights (classes x features)
-        are at most ``max_weights``; the number of features is the slot count
-        for hashed features and is estimated on the cluster (HyperLogLog) for
-        words and characters before anything is collected.  A larger model is
-        returned as a ``long_form.LongFormModel``, whose weights stay tables.
-        """
+
+    def __post_init__(self):
         if self.unit not in UNITS:
             raise ValueError(f"unit must be one of {UNITS}, not {self.unit!r}")
-        examples = train.select(self.text_col, _label_key(F.col(self.label_col)).alias("_label_key"))
-        if examples.limit(1).count() == 0:
+
+    def occurrences(self, rows: DataFrame, key: str, text_col: str) -> DataFrame:
+        """``key, term, tf`` summed over ``rows``; the NULL term counts the rows themselves."""
+        text = F.lower(text_col) if self.lowercase else F.col(text_col)
+        words = split_chars(text) if self.unit == "char" else split_words(text)
+        found = rows.select(key, F.coalesce(words, F.array().cast("array<string>")).alias("_words"))
+        if self.unit == "hashed":
+            hashed = HashingTF(inputCol="_words", outputCol="_v", numFeatures=self.slots).transform(found)
+            # The sparse vector is unpacked without leaving the JVM.
+            v = F.from_json(F.to_json(F.struct("_v")), "_v struct<indices: array<string>, values: array<double>>")["_v"]
+            terms = F.transform(F.arrays_zip(v["indices"].alias("term"), v["values"].alias("tf")),
+                                lambda p: F.struct(p["term"].alias("term"), p["tf"].cast("long").alias("tf")))
+            found = hashed.select(key, terms.alias("_terms"))
+        else:
+            found = found.select(key, F.transform("_words", lambda w: F.struct(
+                w.alias("term"), F.lit(1).cast("long").alias("tf"))).alias("_terms"))
+        itself = F.array(F.struct(F.lit(None).cast("string").alias("term"), F.lit(1).cast("long").alias("tf")))
+        return (found.select(key, F.explode(F.concat(itself, "_terms")).alias("_t"))
+                .groupBy(key, "_t.term").agg(F.sum("_t.tf").alias("tf")))
+
+    def fit(self, train: DataFrame, text_col: str = "text", label_col: str = "label") -> NaiveBayesModel:
+        """Fit on ``text_col`` and the integer ``label_col`` (rows with a NULL label are left out)."""
+        labelled = train.where(F.col(label_col).isNotNull()).select(F.col(label_col).alias("label"), text_col)
+        counts = replace_table(self.occurrences(labelled, "label", text_col),
+                               work_path(train.sparkSession, "naive_bayes/counts", fresh=True))
+        is_term = F.col("term").isNotNull()
+        per_label = counts.groupBy("label").agg(
+            F.sum(F.when(~is_term, F.col("tf"))).alias("n_rows"),
+            F.sum(F.when(is_term, F.col("tf")).otherwise(0)).alias("n_terms")).collect()
+        if not per_label:
             raise ValueError("naive Bayes needs at least one training row; the training set is empty")
-        indexer = StringIndexer(inputCol="_label_key", outputCol="_label_index",
-                                stringOrderType="alphabetAsc").fit(examples)
-        if len(indexer.labels) > MAX_CLASSES:
-            raise ValueError(f"more than {MAX_CLASSES} distinct labels")
-        nb = NaiveBayes(featuresCol="_features", labelCol="_label_index", predictionCol="_prediction_index",
-                        rawPredictionCol="_raw", probabilityCol="_probability",
-                        smoothing=SMOOTHING, modelType="multinomial")
-        tokenizer = self._tokenizer()
-        # The tokens feed the size check, the vocabulary and the fit: keep them.
-        tokens = tokenizer.transform(indexer.transform(examples)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if self.unit != "hashed":
-                # An estimate is enough to compare with the limit, and it needs
-                # no shuffle of the distinct terms.
-                terms = tokens.select(F.explode("_terms").alias("_term"))
-                vocabulary = terms.agg(F.approx_count_distinct("_term", 0.05)).first()[0]
-                if len(indexer.labels) * vocabulary > self.max_weights:
-                    return self._fit_tables(train, [int(k) for k in indexer.labels])
-            vectorizer = self._vectorizer()
-            if isinstance(vectorizer, CountVectorizer):
-                vectorizer = vectorizer.fit(tokens)
-                width = len(vectorizer.vocabulary)
-            else:
-                width = self.slots
-            features = vectorizer.transform(tokens).select("_features", "_label_index")
-            weights = nb.fit(_bounded_partitions(features, len(indexer.labels), width))
-        finally:
-            tokens.unpersist()
-        to_label = IndexToString(inputCol="_prediction_index", outputCol="_predicted_key", labels=indexer.labels)
-        return PipelineModel(stages=[tokenizer, vectorizer, weights, to_label])
-
-
-    def _fit_tables(self, train: DataFrame, classes: list) -> LongFormModel:
-        text = F.col(self.text_col)
-        text = F.lower(text) if self.lowercase else text
-        terms = split_chars(text) if self.unit == "char" else split_words(text)
-        labelled = train.select(F.col(self.label_col).alias("label"), terms.alias("_terms"))
-        counts = (labelled.select("label", F.explode("_terms").alias("term"))
-                  .groupBy("label", "term").agg(F.count(F.lit(1)).alias("tf")))
-        return LongFormModel(class_priors(labelled), term_log_likelihoods(counts, classes), classes,
-                             self.unit, self.lowercase)
-
-
-def _bounded_partitions(features: DataFrame, classes: int, width: int) -> DataFrame:
-    """``features`` merged into few enough partitions for the fit's partial sums.
-
-    Spark's naive Bayes keeps, per input partition, dense per-class sums of
-    ``width`` features (about 16 bytes per class and feature).  Merging the
-    input partitions (without a shuffle) keeps those partials within
-    ``PARTIAL_SUM_BUDGET`` however many partitions the training data has.
-    """
-    per_partition = 16 * classes * max(width, 1)
-    cap = max(1, PARTIAL_SUM_BUDGET // per_partition)
-    if features.rdd.getNumPartitions() > cap:
-        return features.coalesce(cap)
-    return features
+        weights = replace_table(
+            counts.where(is_term).groupBy("term").agg(
+                F.collect_list(F.struct("label", F.log(F.col("tf") + SMOOTHING).alias("weight"))).alias("weights")),
+            work_path(train.sparkSession, "naive_bayes/weights", fresh=True))
+        vocabulary = self.slots if self.unit == "hashed" else weights.count()
+        n_rows = sum(r.n_rows for r in per_label)
+        classes = [ClassWeights(r.label, math.log((r.n_rows + SMOOTHING) / (n_rows + SMOOTHING * len(per_label))),
+                                math.log(max(r.n_terms + SMOOTHING * vocabulary, 1.0)))
+                   for r in sorted(per_label, key=lambda r: r.label)]
+        return NaiveBayesModel(self, classes, weights)
 
 
-def predict(model, rows: DataFrame, prediction_col: str = "prediction", text_col: str = "text") -> DataFrame:
-    """``rows`` with an integer ``prediction_col`` (a label, never a class position).
+@dataclass(frozen=True)
+class ClassWeights:
+    """What a label adds to the score of a text: once, and (taken off) per known term."""
 
-    A ``PipelineModel`` scores batch and streaming DataFrames (it must have been
-    fitted on a text column of the same name); a table model scores batch
-    DataFrames, or each micro-batch of a stream.
-    """
-    if isinstance(model, LongFormModel):
-        return long_form.predict(model, rows, text_col, prediction_col)
-    scored = model.transform(rows)
-    internal = ["_terms", "_features", "_raw", "_probability", "_prediction_index", "_predicted_key"]
-    return scored.withColumn(prediction_col, F.col("_predicted_key").cast("int")).drop(*internal)
+    label: int
+    log_prior: float
+    log_terms: float
 
 
-def save_model(model, path: str, overwrite: bool = False) -> str:
+@dataclass
+class NaiveBayesModel:
+    settings: TextClassifier
+    classes: list[ClassWeights]
+    weights: DataFrame  # term, weights array<struct<label, weight>>
+
+
+def predict(model: NaiveBayesModel, rows: DataFrame, prediction_col: str = "prediction",
+            text_col: str = "text") -> DataFrame:
+    """``rows`` with the best label of ``text_col`` as an integer; ties go to the lowest label.
+
+    Terms unknown to the model are passed over, a text without known terms gets
+    the largest prior, and NULL text a NULL prediction.  Each distinct text is
+    scored once, under its digest: copies collapse before the shuffle, and no
+    text crosses it.
+    """
+    digest = F.md5(text_col)
+    keyed = rows.where(F.col(text_col).isNotNull()).select(digest.alias("_key"), text_col)
+    terms = model.settings.occurrences(keyed, "_key", text_col).join(model.weights, "term", "left")
+    is_term = F.col("term").isNotNull()
+    known = is_term if model.settings.unit == "hashed" else F.col("weights").isNotNull()
+    # One entry without a label carries the numbers of known terms and of copies.
+    entries = F.concat(
+        F.array(F.struct(F.lit(None).cast("int").alias("label"), F.lit(0.0).alias("weight"))),
+        F.coalesce(F.col("weights").cast("array<struct<label: int, weight: double>>"),
+                   F.array().cast("array<struct<label: int, weight: double>>")))
+    per_label = (terms.select("_key", "tf", F.when(known, F.col("tf")).otherwise(0).alias("_known"),
+                              F.when(~is_term, F.col("tf")).otherwise(0).alias("_copies"),
+                              F.explode(entries).alias("_e"))
+                 .groupBy("_key", F.col("_e.label").alias("label"))
+                 .agg(F.sum(F.col("tf") * F.col("_e.weight")).alias("_sum"),
+                      F.sum("_known").alias("_known"), F.sum("_copies").alias("_copies")))
+    no_label = F.col("label").isNull()
+    texts = per_label.groupBy("_key").agg(
+        F.map_from_entries(F.collect_list(F.when(~no_label, F.struct("label", "_sum")))).alias("_sums"),
+        F.sum(F.when(no_label, F.col("_known"))).alias("_known"),
+        F.sum(F.when(no_label, F.col("_copies"))).alias("_copies"))
+    classes = F.array(*[F.struct(F.lit(c.label).alias("label"), F.lit(c.log_prior).alias("log_prior"),
+                                 F.lit(c.log_terms).alias("log_terms")) for c in model.classes])
+
+    def score(c):
+        seen = F.coalesce(F.try_element_at("_sums", c["label"]), F.lit(0.0)) - F.col("_known") * c["log_terms"]
+        return F.struct(F.round(c["log_prior"] + seen / F.col("_copies"), SCORE_DECIMALS).alias("score"),
+                        (-c["label"]).alias("minus_label"))
+
+    best = F.array_max(F.transform(classes, score))
+    picked = texts.select("_key", (-best["minus_label"]).cast("int").alias(prediction_col))
+    return rows.withColumn("_key", digest).join(picked, "_key", "left").drop("_key")
+
+
+def save_model(model: NaiveBayesModel, path: str, overwrite: bool = False) -> str:
     """Save to ``path``; an existing model there is an error unless ``overwrite``."""
-    if isinstance(model, LongFormModel):
-        return model.save(path, overwrite)
-    writer = model.write()
-    if overwrite:
-        writer = writer.overwrite()
-    writer.save(path)
+    spark, mode = model.weights.sparkSession, "overwrite" if overwrite else "error"
+    model.weights.write.mode(mode).parquet(f"{path}/weights")
+    s = model.settings
+    spark.createDataFrame(
+        [(s.unit, s.lowercase, s.slots, c.label, c.log_prior, c.log_terms) for c in model.classes],
+        "unit string, lowercase boolean, slots int, label int, log_prior double, log_terms double",
+    ).coalesce(1).write.mode(mode).parquet(f"{path}/classes")
     return path
 
 
-def load_model(path: str, spark=None):
-    """Load a saved model (either kind), optionally through a given session."""
-    session = spark or SparkSession.active()
-    if long_form.is_long_form(session, path):
-        return long_form.load(session, path)
-    reader = PipelineModel.read()
-    if spark is not None:
-        reader = reader.session(spark)
-    return reader.load(path)
+def load_model(path: str, spark: SparkSession | None = None) -> NaiveBayesModel:
+    """Load a saved model, optionally through a given session."""
+    spark = spark or SparkSession.active()
+    rows = spark.read.parquet(f"{path}/classes").orderBy("label").collect()
+    settings = TextClassifier(*[rows[0][f.name] for f in fields(TextClassifier)])
+    classes = [ClassWeights(*[r[f.name] for f in fields(ClassWeights)]) for r in rows]
+    return NaiveBayesModel(settings, classes, spark.read.parquet(f"{path}/weights"))
 
 
 def accuracy_report(predictions: DataFrame, train: DataFrame, label_col: str = "label",
@@ -247,23 +229,21 @@ def term_log_likelihoods(train_terms: DataFrame, classes: list, label_col: str =
 
     ``train_terms`` holds long-form counts of the training rows; ``classes`` are
     the labels present among the training rows (a class whose rows have no
-    terms still gets a row per term).  Counts are pivoted into one row per term
-    with one column per class (classes are few), then unpivoted, so every
-    (class, term) pair -- zero counts included -- comes out without a cross join.
+    terms still gets a row per term).  The counts of a term are gathered in one
+    row and looked up for every class, so every (class, term) pair -- zero
+    counts included -- comes out without a cross join.
     """
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} distinct labels")
-    classes = sorted(classes)
     label_type = train_terms.schema[label_col].dataType
-    per_term = train_terms.groupBy(F.col(term_col).alias("term")).agg(
-        *[F.sum(F.when(F.col(label_col) == c, F.col(tf_col)).otherwise(0)).alias(f"_n{i}")
-          for i, c in enumerate(classes)])
-    long_form = per_term.select("term", F.explode(F.array(*[
-        F.struct(F.lit(c).cast(label_type).alias("label"), F.col(f"_n{i}").cast("long").alias("n"))
-        for i, c in enumerate(classes)])).alias("_p")).select("_p.label", "term", "_p.n")
-    # One row per class: bounded by the class count, so it is broadcast.
+    counts = train_terms.groupBy(F.col(label_col).alias("label"), F.col(term_col).alias("term")).agg(
+        F.sum(tf_col).alias("n"))
+    per_term = counts.groupBy("term").agg(F.map_from_entries(F.collect_list(F.struct("label", "n"))).alias("_n"))
+    every_class = F.array(*[F.lit(c).cast(label_type) for c in sorted(classes)])
+    pairs = per_term.select("term", F.explode(F.transform(every_class, lambda c: F.struct(
+        c.alias("label"), F.coalesce(F.try_element_at("_n", c), F.lit(0)).cast("long").alias("n")))).alias("_p"))
+    long_form = pairs.select("_p.label", "term", "_p.n")
+    # One row per class.
     totals = long_form.groupBy("label").agg(F.sum("n").alias("_total"), F.count(F.lit(1)).alias("_v"))
-    with_totals = long_form.join(F.broadcast(totals), "label")
+    with_totals = long_form.join(totals, "label")
     return with_totals.select(
         "label", "term", "n",
         F.log((F.col("n") + SMOOTHING) / (F.col("_total") + SMOOTHING * F.col("_v"))).alias("log_theta"))

@@ -59,7 +59,7 @@ def nb_priors(spark: SparkSession, root: str) -> DataFrame:
 def nb_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """``label, term, n, log_theta`` for every training class and vocabulary term."""
     train = _examples(spark, root).where(F.col("split") == "train")
-    classes = [r.label for r in train.select("label").distinct().limit(NB.MAX_CLASSES + 1).collect()]
+    classes = [r.label for r in train.select("label").distinct().collect()]
     terms = train.select("label", F.explode(split_words(F.col("text"))).alias("term"))
     counts = terms.groupBy("label", "term").agg(F.count(F.lit(1)).alias("tf"))
     return NB.term_log_likelihoods(counts, classes)
@@ -142,12 +142,8 @@ def label_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def tag_intents(model, posts: DataFrame, text_col: str = "text") -> DataFrame:
     """``posts`` with ``intent``: the model's intent name; NULL text gives NULL."""
-    safe = posts.withColumn("_has_text", F.col(text_col).isNotNull()).withColumn(
-        text_col, F.coalesce(F.col(text_col), F.lit("")))
-    tagged = NB.predict(model, safe, "_code")
-    intent = F.when(F.col("_has_text"), L.intent_name(F.col("_code")))
-    return tagged.withColumn("intent", intent).withColumn(
-        text_col, F.when(F.col("_has_text"), F.col(text_col))).drop("_code", "_has_text")
+    tagged = NB.predict(model, posts, "_code", text_col)
+    return tagged.withColumn("intent", L.intent_name(F.col("_code"))).drop("_code")
 
 
 def daily_intents(spark: SparkSession, root: str) -> DataFrame:

@@ -119,34 +119,48 @@ def test_hashed_frequencies_sum_to_term_count(spark):
     assert per_line == {1: 4, 3: 1}
 
 
-def test_table_model_predicts_like_the_pipeline(spark, medium, scratch_dir):
-    from postlens.models.long_form import LongFormModel
+@pytest.mark.parametrize("unit", ["word", "char", "hashed"])
+def test_predictions_equal_the_library_classifier(spark, medium, scratch_dir, unit):
+    from pyspark.ml.classification import NaiveBayes
+    from pyspark.ml.feature import CountVectorizer, HashingTF, RegexTokenizer
+
     from postlens.plans.intents import _examples
 
     examples = _examples(spark, medium)
     train = examples.where(F.col("split") == "train")
     test = examples.where(F.col("split") == "test")
-    for unit in ("word", "char"):
-        broadcastable = NB.TextClassifier(unit=unit).fit(train)
-        tables = NB.TextClassifier(unit=unit, max_weights=0).fit(train)
-        assert isinstance(tables, LongFormModel) and not isinstance(broadcastable, LongFormModel)
-        a = {r.line_id: r.prediction for r in NB.predict(broadcastable, test).collect()}
-        b = {r.line_id: r.prediction for r in NB.predict(tables, test).collect()}
-        assert a == b
-    path = os.path.join(scratch_dir, "tables")
-    NB.save_model(tables, path)
-    with pytest.raises(Exception, match="(?i)exist"):
-        NB.save_model(tables, path)
+    model = NB.TextClassifier(unit=unit).fit(train)
+    got = {r.line_id: r.prediction for r in NB.predict(model, test).collect()}
+
+    pattern = {"pattern": "(?s).", "gaps": False} if unit == "char" else {"pattern": r"\s+"}
+    tokens = RegexTokenizer(inputCol="text", outputCol="terms", **pattern)
+    if unit == "hashed":
+        vectors = HashingTF(inputCol="terms", outputCol="features", numFeatures=L.HASH_SLOTS)
+    else:
+        vectors = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=1 << 20).fit(tokens.transform(train))
+    weights = NaiveBayes().fit(vectors.transform(tokens.transform(train)).coalesce(1))
+    expected = weights.transform(vectors.transform(tokens.transform(test)))
+    assert got == {r.line_id: int(r.prediction) for r in expected.select("line_id", "prediction").collect()}
+
+    path = NB.save_model(model, os.path.join(scratch_dir, "model"))
     loaded = NB.load_model(path, spark)
-    c = {r.line_id: r.prediction for r in NB.predict(loaded, test).collect()}
-    assert c == b
+    assert {r.line_id: r.prediction for r in NB.predict(loaded, test).collect()} == got
 
 
-def test_table_model_worked_example(spark):
+def test_texts_without_known_terms_and_repeated_texts(spark):
     train = _worked_example(spark, (1, 4))
-    model = NB.TextClassifier(max_weights=0).fit(train)
-    rows = spark.createDataFrame([("x x y",), ("x",), ("y z z",), ("",), (None,)], "text string")
-    assert [r.prediction for r in NB.predict(model, rows.fillna("")).collect()] == [1, 1, 4, 1, 1]
+    model = NB.TextClassifier().fit(train)
+    rows = spark.createDataFrame([("x x y",), ("y z z",), ("y z z",), ("y z z",), ("",), (None,)], "text string")
+    got = sorted(("NULL" if r.text is None else r.text, r.prediction) for r in NB.predict(model, rows).collect())
+    assert got == [
+        ("", 1), ("NULL", None), ("x x y", 1), ("y z z", 4), ("y z z", 4), ("y z z", 4)]
+
+
+def test_training_rows_without_terms_predict_by_prior(spark):
+    train = spark.createDataFrame([("", 2), (" ", 2), (None, 1)], "text string, label int")
+    model = NB.TextClassifier().fit(train)
+    rows = spark.createDataFrame([("any words",), ("",)], "text string")
+    assert [r.prediction for r in NB.predict(model, rows).collect()] == [2, 2]
 
 
 def test_labelled_text_file(spark, scratch_dir):
@@ -156,7 +170,7 @@ def test_labelled_text_file(spark, scratch_dir):
     with open(path, "w", encoding="utf-8") as f:
         # Made-up training lines.
         f.write("ADVICE my kettle  leaks again\nchat snow on the roof!\n\n  \nHelp\n")
-    parsed = L.parse_lines(read_labelled_text(spark, path)).orderBy("line_id").collect()
+    parsed = L.parse_lines(read_labelled_text(spark, path)).orderBy("label_name").collect()
     assert [(r.label_name, r.text, r.label) for r in parsed] == [
         ("advice", "my kettle leaks again", 3), ("chat", "snow on the roof!", 0), ("help", "", 4)]
     assert len({r.line_id for r in parsed}) == 3
