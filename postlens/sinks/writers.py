@@ -6,8 +6,15 @@ files, so a job retried after a lost executor or a failed attempt is safe.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import defaultdict
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from postlens.session import work_path
 
 
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet",
@@ -41,13 +48,12 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, target_path: str, key
     greatest row as a whole (a deterministic choice for equal-content copies).
     Merging the same input again gives the same table.
 
-    With ``partition_col`` the target is partitioned by that column and a
-    merge rewrites only the partitions it touches -- those of the updates and
-    those already holding an updated key -- by dynamic partition overwrite;
-    read it with ``spark.read.schema(...).parquet``.  Without it, the merged table is
-    written to a new version folder and then recorded by appending to the
-    ``_versions`` log, so a failure leaves the previous version readable; read
-    it with ``read_upserted``.
+    Every merge writes a new version folder and then records it by appending to
+    the ``_versions`` log, so a failure leaves the previous version readable.
+    Without ``partition_col`` a version is the whole table; read it with
+    ``read_upserted``.  With it, a version holds only the partitions that the merge touches
+    -- those of the updates and those that held an updated key -- and the log
+    names each partition's newest version; read it with ``read_upserted_partitions``.
     """
     cols = updates.columns
     rank = F.struct(*([order_col] if order_col else []), *cols)
@@ -71,26 +77,40 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, target_path: str, key
 
 def _upsert_partitions(spark: SparkSession, latest: DataFrame, target_path: str, key: str,
                        partition_col: str) -> DataFrame:
-    def write(df: DataFrame) -> None:
-        (df.repartition(partition_col, key).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(target_path))
-
-    # Read with the updates' schema, so partition values keep their type.
-    if not _path_exists(spark, target_path):
-        write(latest)
-        return spark.read.schema(latest.schema).parquet(target_path)
-    target = spark.read.schema(latest.schema).parquet(target_path)
-    # Partitions to rewrite: where the updates go, and where an updated key now is.
-    holding = target.select(key, partition_col).join(latest.select(key), key, "left_semi").select(partition_col)
-    touched = [r[0] for r in latest.select(partition_col).union(holding).distinct().collect()]
-    part = F.col(partition_col)
-    in_touched = part.isin([v for v in touched if v is not None])
-    if None in touched:
-        in_touched = in_touched | part.isNull()
-    current = target.where(in_touched)
-    merged = current.join(latest.select(key), key, "left_anti").unionByName(latest)
-    write(merged.select(*target.columns))
-    return spark.read.schema(latest.schema).parquet(target_path)
+    # The updates are read several times below: compute them once.
+    latest = replace_table(latest, work_path(spark, "upsert_updates", fresh=True))
+    current = read_upserted_partitions(spark, target_path, latest.schema, partition_col)
+    holding = current.join(latest.select(key), key, "left_semi")
+    touched = [r[0] for r in latest.select(partition_col).union(holding.select(partition_col)).distinct().collect()]
+    if touched:
+        version = (current_version(spark, target_path) or 0) + 1
+        kept = current.where(_among(F.col(partition_col), touched)).join(latest.select(key), key, "left_anti")
+        (kept.unionByName(latest).hint("rebalance", partition_col).write.mode("overwrite")
+         .partitionBy(partition_col).parquet(f"{target_path}/_version={version}"))
+        log = StructType([latest.schema[partition_col]]).add("version", "long")
+        spark.createDataFrame([(value, version) for value in touched], log).coalesce(1).write.mode("append").parquet(
+            f"{target_path}/_versions")
+    return read_upserted_partitions(spark, target_path, latest.schema, partition_col)
+
+
+def _among(col: Column, values: list) -> Column:
+    """True where ``col`` is one of ``values``, which may hold None."""
+    found = F.coalesce(col.isin([v for v in values if v is not None]), F.lit(False))
+    return found | col.isNull() if None in values else found
+
+
+def read_upserted_partitions(spark: SparkSession, target_path: str, schema: StructType,
+                             partition_col: str) -> DataFrame:
+    """The current rows of a table upserted with ``partition_col``; none before the first merge."""
+    if not _path_exists(spark, f"{target_path}/_versions"):
+        return spark.createDataFrame([], schema)
+    newest = defaultdict(list)
+    for value, version in (spark.read.parquet(f"{target_path}/_versions")
+                           .groupBy(partition_col).agg(F.max("version")).collect()):
+        newest[version].append(value)
+    current = reduce(or_, [(F.col("_version") == version) & _among(F.col(partition_col), values)
+                           for version, values in newest.items()])
+    return spark.read.schema(schema).parquet(target_path).where(current).select(*schema.names)
 
 
 def current_version(spark: SparkSession, target_path: str) -> int | None:

@@ -41,13 +41,21 @@ def test_partitioned_merge_rewrites_touched_partitions_only(spark, scratch_dir):
     target = os.path.join(scratch_dir, "parts")
     upsert_by_key(spark, spark.createDataFrame([(1, "a", "d1"), (2, "b", "d2"), (3, "c", None)], schema),
                   target, "post_id", partition_col="day")
-    untouched = sorted(glob.glob(os.path.join(target, "day=d2", "*.parquet")))
+    untouched = sorted(glob.glob(os.path.join(target, "*", "day=d2", "*.parquet")))
     # Key 1 moves from d1 to d3; key 4 is new in d1; the NULL partition is not touched.
     out = upsert_by_key(spark, spark.createDataFrame([(1, "a2", "d3"), (4, "d", "d1")], schema),
                         target, "post_id", partition_col="day")
     merged = _rows(out)
     assert merged == Counter([(1, "a2", "d3"), (2, "b", "d2"), (3, "c", None), (4, "d", "d1")])
-    assert sorted(glob.glob(os.path.join(target, "day=d2", "*.parquet"))) == untouched
+    assert sorted(glob.glob(os.path.join(target, "*", "day=d2", "*.parquet"))) == untouched
     again = upsert_by_key(spark, spark.createDataFrame([(1, "a2", "d3"), (4, "d", "d1")], schema),
                           target, "post_id", partition_col="day")
     assert _rows(again) == merged
+
+
+def test_key_that_empties_its_partition_moves(spark, scratch_dir):
+    schema = "post_id long, v string, day string"
+    target = os.path.join(scratch_dir, "moved")
+    for rows in ([(1, "a", "d1"), (2, "b", "d2")], [(1, "a2", "d3")], []):
+        out = upsert_by_key(spark, spark.createDataFrame(rows, schema), target, "post_id", partition_col="day")
+    assert _rows(out) == Counter([(1, "a2", "d3"), (2, "b", "d2")])
