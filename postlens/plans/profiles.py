@@ -92,39 +92,43 @@ def arrival_lateness(spark: SparkSession, root: str) -> DataFrame:
         _count_if(rows.received_at > rows.first_received).alias("n_redelivered")))
 
 
+def _flagged_posts(statuses: DataFrame, flags: dict[str, Column]) -> DataFrame:
+    """Per language: distinct posts, and how many have each flag.
+
+    The flags are computed in the scan, so only they and not the texts are shuffled.
+    Of copies that arrived together, one without text counts.
+    """
+    flagged = statuses.withColumns(flags | {"has_text": F.col("text").isNotNull()})
+    posts = distinct_posts(flagged, ("lang", "has_text", *flags))
+    return posts.groupBy("lang").agg(F.count(F.lit(1)).alias("n_posts"), *[_count_if(F.col(f)).alias(f) for f in flags])
+
+
 def post_length_by_language(spark: SparkSession, root: str) -> DataFrame:
     """Per language: posts with text, mean and largest token count, longest text."""
-    p = distinct_posts(read_statuses(spark, root).where(F.col("text").isNotNull()), ("lang", "text"))
-    tokens = F.size(split_words(clean_text(p.text)))
-    return p.groupBy("lang").agg(
+    s = read_statuses(spark, root).where(F.col("text").isNotNull())
+    s = s.withColumn("tokens", F.size(split_words(clean_text(s.text)))).withColumn("chars", F.length("text"))
+    return distinct_posts(s, ("lang", "tokens", "chars")).groupBy("lang").agg(
         F.count(F.lit(1)).alias("n_posts"),
-        F.avg(tokens).alias("avg_tokens"),
-        F.max(tokens).cast("int").alias("max_tokens"),
-        F.max(F.length(p.text)).cast("int").alias("n_chars_max"))
+        F.avg("tokens").alias("avg_tokens"),
+        F.max("tokens").cast("int").alias("max_tokens"),
+        F.max("chars").cast("int").alias("n_chars_max"))
 
 
 def empty_after_cleaning(spark: SparkSession, root: str) -> DataFrame:
     """Per language: posts whose text empties on cleaning or on stop-word removal."""
-    p = distinct_posts(read_statuses(spark, root), ("lang", "text")).withColumn("clean", clean_text(F.col("text")))
-    p = with_stop_words_removed(p, "clean", read_stop_list(spark, root), "rest")
-    return p.groupBy("lang").agg(
-        F.count(F.lit(1)).alias("n_posts"),
-        _count_if(p.text.isNull()).alias("n_null_text"),
-        _count_if(p.clean == "").alias("n_empty_clean"),
-        _count_if(p.rest == "").alias("n_empty_after_stop"))
+    s = read_statuses(spark, root).withColumn("clean", clean_text(F.col("text")))
+    s = with_stop_words_removed(s, "clean", read_stop_list(spark, root), "rest")
+    flags = {"n_null_text": s.text.isNull(), "n_empty_clean": s.clean == "", "n_empty_after_stop": s.rest == ""}
+    return _flagged_posts(s, flags)
 
 
 def link_cut_loss(spark: SparkSession, root: str) -> DataFrame:
     """Per language: posts cut at ``https`` and posts losing words after the link."""
-    p = distinct_posts(read_statuses(spark, root).where(F.col("text").isNotNull()), ("lang", "text"))
-    at = F.instr(p.text, "https")
-    tail = F.substr(p.text, at + 5)
+    s = read_statuses(spark, root).where(F.col("text").isNotNull())
+    at = F.instr(s.text, "https")
+    tail = F.substr(s.text, at + 5)
     lost = (at > 0) & tail.rlike(r"(?s)^\S*\s.*[A-Za-z]")
-    return p.groupBy("lang").agg(
-        F.count(F.lit(1)).alias("n_posts"),
-        _count_if(at > 0).alias("n_cut"),
-        _count_if(lost).alias("n_lost"),
-        _count_if(p.text.contains("HTTPS") & (at == 0)).alias("n_upper_only"))
+    return _flagged_posts(s, {"n_cut": at > 0, "n_lost": lost, "n_upper_only": s.text.contains("HTTPS") & (at == 0)})
 
 
 def repeated_texts(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
@@ -138,10 +142,12 @@ def repeated_texts(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
 
 def _english_scored(spark: SparkSession, root: str, columns: tuple[str, ...],
                     with_text_only: bool = False) -> DataFrame:
+    """One row per English post: ``columns``, ``score``, ``sentiment`` and ``has_text``, scored before the shuffle."""
     s = read_statuses(spark, root).where(F.col("lang") == "en")
     if with_text_only:
         s = s.where(F.col("text").isNotNull())
-    return scored(distinct_posts(s, columns + ("text",)), read_lexicon(spark, root))
+    s = scored(s, read_lexicon(spark, root)).withColumn("has_text", F.col("text").isNotNull())
+    return distinct_posts(s, columns + ("has_text", "score", "sentiment"))
 
 
 def _sentiment_counts(df: DataFrame) -> list[Column]:
@@ -154,7 +160,7 @@ def sentiment_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Lexicon sentiment of English posts per place country."""
     p = _english_scored(spark, root, ("country",))
     return p.groupBy("country").agg(F.count(F.lit(1)).alias("n_posts"), *_sentiment_counts(p),
-                                    _count_if(p.text.isNull()).alias("n_null_text"))
+                                    _count_if(~p.has_text).alias("n_null_text"))
 
 
 def daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
@@ -162,7 +168,7 @@ def daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
     p = _english_scored(spark, root, ("created_at",))
     return p.groupBy(utc_date(p.created_at).alias("day")).agg(
         F.count(F.lit(1)).alias("n_posts"), *_sentiment_counts(p),
-        _count_if(p.text.isNull()).alias("n_null_text"),
+        _count_if(~p.has_text).alias("n_null_text"),
         F.avg("score").alias("mean_score"))
 
 

@@ -54,7 +54,7 @@ def stop_list_coverage(spark: SparkSession, root: str) -> DataFrame:
     """How many cleaned tokens each stop entry removes, entries that never fire included: ``word, n_removed``."""
     text = F.col("text")
     used = W.count_words(read_statuses(spark, root).select(F.explode(split_words(clean_text(text))).alias("word")))
-    entries = read_table(spark, root, "stop_words", spread_out=False).select("word").distinct()
+    entries = read_table(spark, root, "stop_words").select("word").distinct()
     return entries.join(used, "word", "left").select("word", F.coalesce("n", F.lit(0)).cast("long").alias("n_removed"))
 
 
@@ -100,8 +100,8 @@ def approx_distinct_users_per_day(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_post_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of cleaned-token counts per language."""
-    posts = distinct_posts(read_statuses(spark, root).where(F.col("text").isNotNull()), ("lang", "text"))
-    tokens = posts.select("lang", F.size(split_words(clean_text(F.col("text")))).alias("tokens"))
+    s = read_statuses(spark, root).where(F.col("text").isNotNull())
+    tokens = distinct_posts(s.withColumn("tokens", F.size(split_words(clean_text(s.text)))), ("lang", "tokens"))
     q = F.percentile_approx("tokens", [0.5, 0.9], QUANTILE_ACCURACY)
     return (tokens.groupBy("lang").agg(q.alias("q"))
             .select("lang", F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90")))
