@@ -13,27 +13,9 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, spread_out: bool = True) -> DataFrame:
-    """Read table ``name`` from ``root`` with its declared schema.
-
-    A table stored as fewer splits than the cluster has task slots (one large
-    row group, say) is spread round-robin over all slots, so the per-row text
-    work that follows runs in parallel.  Filters and column pruning still
-    reach the scan, since both pass through a round-robin repartition; a
-    table with enough splits is read as it is, and so is any table with
-    ``spread_out=False`` (small lookup tables).
-    """
-    schema = schemas.TABLES[name]
-    df = spark.read.schema(schema).parquet(table_path(root, name))
-    return spread(df) if spread_out else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` repartitioned round-robin to the default parallelism when it has fewer partitions."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read table ``name`` from ``root`` with its declared schema."""
+    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
 def read_statuses(spark: SparkSession, root: str) -> DataFrame:
@@ -51,11 +33,10 @@ def read_labelled_lines(spark: SparkSession, root: str) -> DataFrame:
 def read_labelled_text(spark: SparkSession, path: str) -> DataFrame:
     """Labelled lines from plain text files, one example per line: ``line_id, value``.
 
-    Line ids grow with the position in the input (split by split); a text
-    scan splits the same files the same way every time, so a recomputed task
-    numbers its lines the same.
+    The id is a hash of the line, so a line keeps its side of a train/test split
+    however the files are cut up; repeated lines share one id.
     """
-    return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_id"), "value")
+    return spark.read.text(path).select(F.xxhash64("value").alias("line_id"), "value")
 
 
 def read_scorer_responses(spark: SparkSession, root: str) -> DataFrame:

@@ -63,9 +63,9 @@ def stop_list_from(df: DataFrame, inline_limit: int = INLINE_LIMIT) -> StopList:
 
 
 def lexicon_from(df: DataFrame, inline_limit: int = INLINE_LIMIT) -> Lexicon:
-    """Lexicon from a DataFrame with ``word`` and ``weight`` columns (word unique)."""
-    table = (df.select("word", F.col("weight").cast("int").alias("weight"))
-             .where(F.col("word").isNotNull() & F.col("weight").isNotNull()))
+    """Lexicon from a DataFrame with ``word`` and ``weight`` columns; of a repeated word the largest weight counts."""
+    table = (df.where(F.col("word").isNotNull() & F.col("weight").isNotNull())
+             .groupBy("word").agg(F.max(F.col("weight").cast("int")).alias("weight")))
     probe = table.limit(inline_limit + 1).collect()
     if len(probe) <= inline_limit:
         return Lexicon(table, {r.word: r.weight for r in probe})
@@ -73,11 +73,11 @@ def lexicon_from(df: DataFrame, inline_limit: int = INLINE_LIMIT) -> Lexicon:
 
 
 def read_stop_list(spark: SparkSession, root: str, inline_limit: int = INLINE_LIMIT) -> StopList:
-    return stop_list_from(read_table(spark, root, "stop_words", spread_out=False), inline_limit)
+    return stop_list_from(read_table(spark, root, "stop_words"), inline_limit)
 
 
 def read_lexicon(spark: SparkSession, root: str, inline_limit: int = INLINE_LIMIT) -> Lexicon:
-    return lexicon_from(read_table(spark, root, "lexicon", spread_out=False), inline_limit)
+    return lexicon_from(read_table(spark, root, "lexicon"), inline_limit)
 
 
 def read_stop_file(spark: SparkSession, path: str, inline_limit: int = INLINE_LIMIT) -> StopList:

@@ -7,6 +7,9 @@ the last committed micro-batch, so no batch is lost or repeated.  Sinks that
 ``foreachBatch`` writes are keyed by batch id and overwritten on a replay,
 which makes them idempotent.
 
+A job's ``source`` is a folder of landed Parquet files, or any stream with the
+same columns: ``read_landed(..., fmt="json")`` for JSON lines, say.
+
 ``trigger`` is a ``DataStreamWriter.trigger`` keyword dict: the default runs
 5-second micro-batches of arrival time; ``{"availableNow": True}`` processes
 what has landed and stops (backfills, replays, tests).
@@ -49,6 +52,13 @@ def read_landed(spark: SparkSession, source_dir: str, schema: StructType = schem
     return reader.load(source_dir)
 
 
+def _posts(spark: SparkSession, source: str | DataFrame, max_files_per_trigger: int | None) -> DataFrame:
+    """The stream of posts a job reads: a folder's, or ``source`` itself."""
+    if isinstance(source, DataFrame):
+        return source
+    return read_landed(spark, source, max_files_per_trigger=max_files_per_trigger)
+
+
 def _writer(df: DataFrame, checkpoint_dir: str, trigger: dict | None, mode: str = "append"):
     return (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_dir)
             .trigger(**(trigger or LIVE_TRIGGER)))
@@ -73,27 +83,36 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
-def enrich_stream(stream: DataFrame, stop: StopList, lexicon: Lexicon) -> DataFrame:
-    """The enriched record of every English post of the stream (stateless)."""
-    return enrich_posts(stream, stop, lexicon)
+def read_batches(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The rows that a per-batch job has written to ``sink_dir``."""
+    return spark.read.parquet(sink_dir).drop("batch_id")
+
+
+def _english(stream: DataFrame) -> DataFrame:
+    """English posts without the columns that enrichment does not read."""
+    return stream.where(F.col("lang") == "en").drop("received_at", "user_id")
 
 
-def start_enrich(spark: SparkSession, source_dir: str, stop: StopList, lexicon: Lexicon, sink_dir: str,
+def start_enrich(spark: SparkSession, source: str | DataFrame, stop: StopList, lexicon: Lexicon, sink_dir: str,
                  checkpoint_dir: str, trigger: dict | None = None,
                  max_files_per_trigger: int | None = None, fmt: str = "parquet") -> StreamingQuery:
-    """Enrich landed statuses continuously into a file sink.
+    """Enrich posts continuously, into one folder per batch (see ``read_batches``).
 
     ``fmt`` is ``parquet`` (default), ``json`` or ``orc`` for the records, or
-    ``text`` for one ``Extract(...)`` line per record.
+    ``text`` for one ``Extract(...)`` line per record.  Each batch is enriched as
+    a table, so word lists of any length can be joined to it.
     """
-    stream = read_landed(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
-    records = enrich_stream(stream, stop, lexicon)
-    if fmt == "text":
-        records = records.select(record_line().alias("value"))
-    return append_to_files(records, sink_dir, checkpoint_dir, trigger, fmt=fmt)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        records = enrich_posts(batch, stop, lexicon)
+        if fmt == "text":
+            records = records.select(record_line().alias("value"))
+        records.write.mode("overwrite").format(fmt).save(batch_folder(sink_dir, batch_id))
+
+    return per_batch(_english(_posts(spark, source, max_files_per_trigger)), write, checkpoint_dir, trigger)
 
 
-def start_fan_out(spark: SparkSession, source_dir: str, stop: StopList, lexicon: Lexicon, records_dir: str,
+def start_fan_out(spark: SparkSession, source: str | DataFrame, stop: StopList, lexicon: Lexicon, records_dir: str,
                   reports_dir: str, checkpoint_dir: str, trigger: dict | None = None,
                   max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Enrich each micro-batch once and write it twice: records and report lines.
@@ -102,10 +121,11 @@ def start_fan_out(spark: SparkSession, source_dir: str, stop: StopList, lexicon:
     sentiment score per row); both are written under the batch id and
     replaced on a replay.
     """
-    stream = read_landed(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
-    enriched = enrich_stream(stream, stop, lexicon)
-    return per_batch(enriched, lambda batch, batch_id: write_fan_out_batch(batch, batch_id, records_dir, reports_dir),
-                     checkpoint_dir, trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_fan_out_batch(enrich_posts(batch, stop, lexicon), batch_id, records_dir, reports_dir)
+
+    return per_batch(_english(_posts(spark, source, max_files_per_trigger)), write, checkpoint_dir, trigger)
 
 
 def write_fan_out_batch(batch: DataFrame, batch_id: int, records_dir: str, reports_dir: str) -> None:
@@ -151,20 +171,20 @@ def count_line() -> "F.Column":
     return F.concat(F.col("word"), F.lit(" : "), F.col("n").cast("string"))
 
 
-def start_word_counts(spark: SparkSession, source_dir: str, stop: StopList, snapshot_dir: str,
+def start_word_counts(spark: SparkSession, source: str | DataFrame, stop: StopList, snapshot_dir: str,
                       checkpoint_dir: str, trigger: dict | None = None, with_lines: bool = False,
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running word counts over landed statuses, a complete snapshot per batch."""
-    stream = read_landed(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
+    stream = _posts(spark, source, max_files_per_trigger)
     return start_snapshots(running_word_counts(stream, stop), snapshot_dir, checkpoint_dir, trigger,
                            line=count_line if with_lines else None)
 
 
-def start_word_count_updates(spark: SparkSession, source_dir: str, stop: StopList, updates_dir: str,
+def start_word_count_updates(spark: SparkSession, source: str | DataFrame, stop: StopList, updates_dir: str,
                              checkpoint_dir: str, trigger: dict | None = None,
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running word counts emitting only changed words per batch."""
-    stream = read_landed(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
+    stream = _posts(spark, source, max_files_per_trigger)
     return start_updates(running_word_counts(stream, stop), updates_dir, checkpoint_dir, trigger)
 
 
@@ -193,22 +213,33 @@ def latest_updates(spark: SparkSession, updates_dir: str, key: str = "word") ->
     return last.select(key, *[F.col(f"_l.{c}").alias(c) for c in value_cols])
 
 
-def start_language_counts(spark: SparkSession, source_dir: str, snapshot_dir: str, checkpoint_dir: str,
+def start_language_counts(spark: SparkSession, source: str | DataFrame, snapshot_dir: str, checkpoint_dir: str,
                           trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running rows per language tag, a complete snapshot per batch."""
-    stream = read_landed(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
+    stream = _posts(spark, source, max_files_per_trigger)
     totals = stream.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
     return start_snapshots(totals, snapshot_dir, checkpoint_dir, trigger)
 
 
-def start_sentiment_counts(spark: SparkSession, source_dir: str, lexicon: Lexicon, snapshot_dir: str,
+def start_sentiment_counts(spark: SparkSession, source: str | DataFrame, lexicon: Lexicon, snapshot_dir: str,
                            checkpoint_dir: str, trigger: dict | None = None,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Running lexicon-sentiment counts of English rows, a complete snapshot per batch."""
-    stream = read_landed(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
-    english = scored(stream.where(F.col("lang") == "en").select("text"), lexicon)
-    totals = english.groupBy("sentiment").agg(F.count(F.lit(1)).alias("n"))
-    return start_snapshots(totals, snapshot_dir, checkpoint_dir, trigger)
+    """Running lexicon-sentiment counts of English rows, a complete snapshot per batch.
+
+    A snapshot adds the batch's counts to the snapshot before it, so a replayed
+    batch gives the same totals again.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        totals = scored(batch, lexicon).groupBy("sentiment").agg(F.count(F.lit(1)).alias("n"))
+        earlier = [b for b in batch_ids(spark, snapshot_dir) if b < batch_id]
+        if earlier:
+            before = batch.sparkSession.read.parquet(batch_folder(snapshot_dir, earlier[-1]))
+            totals = totals.unionByName(before).groupBy("sentiment").agg(F.sum("n").alias("n"))
+        totals.write.mode("overwrite").parquet(batch_folder(snapshot_dir, batch_id))
+
+    english = _posts(spark, source, max_files_per_trigger).where(F.col("lang") == "en").select("text")
+    return per_batch(english, write, checkpoint_dir, trigger)
 
 
 def hourly_word_counts(stream: DataFrame, stop: StopList, lateness: str = "6 hours") -> DataFrame:
@@ -221,18 +252,18 @@ def hourly_word_counts(stream: DataFrame, stop: StopList, lateness: str = "6 hou
     return counts.select(F.col("hour.start").alias("hour_start"), "word", "n")
 
 
-def start_hourly_word_counts(spark: SparkSession, source_dir: str, stop: StopList, sink_dir: str,
+def start_hourly_word_counts(spark: SparkSession, source: str | DataFrame, stop: StopList, sink_dir: str,
                              checkpoint_dir: str, trigger: dict | None = None, lateness: str = "6 hours",
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append closed hourly word counts to a Parquet sink."""
-    stream = read_landed(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
+    stream = _posts(spark, source, max_files_per_trigger)
     return append_to_files(hourly_word_counts(stream, stop, lateness), sink_dir, checkpoint_dir, trigger)
 
 
-def start_dedupe(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
+def start_dedupe(spark: SparkSession, source: str | DataFrame, sink_dir: str, checkpoint_dir: str,
                  trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Pass on each post's first arrival only, into one Parquet folder per batch (see ``read_first_arrivals``)."""
-    stream = read_landed(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
+    """Pass on each post's first arrival only, into one Parquet folder per batch (see ``read_batches``)."""
+    stream = _posts(spark, source, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         new_arrivals(batch, stream.columns).write.mode("overwrite").parquet(batch_folder(sink_dir, batch_id))
@@ -240,19 +271,27 @@ def start_dedupe(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint
     return per_batch(running_first_arrivals(stream), write, checkpoint_dir, trigger, "update")
 
 
-def read_first_arrivals(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The posts a de-duplicating stream has passed on."""
-    return spark.read.parquet(sink_dir).drop("batch_id")
+def read_feed_lines(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of raw feed lines from plain text files, one JSON document per line.
+
+    A line's id is a hash of its text and its arrival the time its file was written.
+    """
+    lines = read_landed(spark, source_dir, StructType().add("value", "string"), "text", max_files_per_trigger)
+    return lines.select(F.xxhash64("value").alias("line_id"),
+                        F.col("_metadata.file_modification_time").alias("received_at"), "value")
 
 
-def start_status_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
+def start_status_ingest(spark: SparkSession, source: str | DataFrame, out_dir: str, checkpoint_dir: str,
                         trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Parse landed raw feed lines per batch into statuses and quarantined lines.
 
-    Each batch writes one folder partitioned by ``kind`` (``status``, ``junk``,
+    ``source`` is a folder of Parquet files with ``line_id, received_at, value``, or
+    a stream such as ``read_feed_lines`` gives for plain text files.  Each batch
+    writes one folder partitioned by ``kind`` (``status``, ``junk``,
     ``notice`` or ``blank``), replaced if the batch is replayed.
     """
-    stream = read_landed(spark, source_dir, schemas.STATUS_JSON, max_files_per_trigger=max_files_per_trigger)
+    stream = source if isinstance(source, DataFrame) else read_landed(
+        spark, source, schemas.STATUS_JSON, max_files_per_trigger=max_files_per_trigger)
     rows = feed.ingest_rows(feed.classify_lines(stream))
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -267,28 +306,22 @@ def read_ingested_stream(spark: SparkSession, out_dir: str, kind: str = "status"
     return rows.select(*(feed.STATUS_COLUMNS if kind == "status" else feed.QUARANTINE_COLUMNS))
 
 
-def start_intents(spark: SparkSession, source_dir: str, model, sink_dir: str,
+def start_intents(spark: SparkSession, source: str | DataFrame, model, sink_dir: str,
                   checkpoint_dir: str, trigger: dict | None = None,
                   max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Tag each English post with the model's intent into a Parquet sink.
 
-    The model is loaded once by the caller.  A ``PipelineModel`` becomes part
-    of the plan (each task receives it once, not per row) and the tagged rows
-    go to a file sink.  A table model too large for that is joined to each
-    micro-batch instead, written under the batch id.
+    The model is loaded once by the caller and joined to each micro-batch, which
+    is written to a folder of its own (see ``read_batches``).
     """
-    from postlens.models.long_form import LongFormModel
     from postlens.plans.intents import tag_intents
 
-    stream = read_landed(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
-    english = stream.where(F.col("lang") == "en").select("post_id", "text")
-    if isinstance(model, LongFormModel):
-        def write(batch: DataFrame, batch_id: int) -> None:
-            (tag_intents(model, batch).select("post_id", "intent")
-             .write.mode("overwrite").parquet(batch_folder(sink_dir, batch_id)))
-        return per_batch(english, write, checkpoint_dir, trigger)
-    tagged = tag_intents(model, english).select("post_id", "intent")
-    return append_to_files(tagged, sink_dir, checkpoint_dir, trigger)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (tag_intents(model, batch).select("post_id", "intent")
+         .write.mode("overwrite").parquet(batch_folder(sink_dir, batch_id)))
+
+    english = _posts(spark, source, max_files_per_trigger).where(F.col("lang") == "en").select("post_id", "text")
+    return per_batch(english, write, checkpoint_dir, trigger)
 
 
 def run_until_idle(query: StreamingQuery) -> StreamingQuery:

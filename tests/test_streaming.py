@@ -84,7 +84,7 @@ def test_first_arrival_stream(spark, scratch_dir):
     _run(jobs.start_dedupe(spark, landing, sink, ckpt, jobs.REPLAY_TRIGGER))
     _land(spark, landing, 1, second)
     _run(jobs.start_dedupe(spark, landing, sink, ckpt, jobs.REPLAY_TRIGGER))
-    rows = jobs.read_first_arrivals(spark, sink).collect()
+    rows = jobs.read_batches(spark, sink).collect()
     assert sorted((r.post_id, r.received_at) for r in rows) == [(1, early), (2, early), (3, late)]
 
 
@@ -112,7 +112,7 @@ def test_stream_enrichment_equals_batch(spark, scratch_dir, stop, medium):
     _run(jobs.start_enrich(spark, landing, stop, lexicon, sink, ckpt, jobs.REPLAY_TRIGGER))
     _land(spark, landing, 1, halves[1].collect())
     _run(jobs.start_enrich(spark, landing, stop, lexicon, sink, ckpt, jobs.REPLAY_TRIGGER))
-    streamed = Counter(tuple(r) for r in spark.read.parquet(sink).collect())
+    streamed = Counter(tuple(r) for r in jobs.read_batches(spark, sink).collect())
     batch = Counter(tuple(r) for r in enrich_posts(statuses, stop, lexicon).collect())
     assert streamed == batch
 
@@ -200,3 +200,47 @@ def test_enrichment_stream_as_text_lines(spark, scratch_dir, stop, small):
     written = Counter(r.value for r in spark.read.text(sink).collect())
     expected = Counter(r.line for r in enrich_posts(statuses, stop, lexicon).select(record_line().alias("line")).collect())
     assert written == expected
+
+
+def test_long_word_lists_give_the_same_streams(spark, scratch_dir, small):
+    from postlens.sources.tables import read_statuses
+    from postlens.sources.wordlists import read_lexicon, read_stop_list
+
+    landing = os.path.join(scratch_dir, "landing")
+    for i, part in enumerate(read_statuses(spark, small).randomSplit([0.5, 0.5], seed=5)):
+        _land(spark, landing, i, part.collect())
+    seen = []
+    for limit in (50_000, 0):  # inlined, joined
+        stop, lexicon = read_stop_list(spark, small, limit), read_lexicon(spark, small, limit)
+        at = {name: os.path.join(scratch_dir, f"{name}-{limit}") for name in (
+            "enriched", "records", "reports", "moods", "words", "c1", "c2", "c3", "c4")}
+        _run(jobs.start_enrich(spark, landing, stop, lexicon, at["enriched"], at["c1"], jobs.REPLAY_TRIGGER, 1))
+        _run(jobs.start_fan_out(spark, landing, stop, lexicon, at["records"], at["reports"], at["c2"],
+                                jobs.REPLAY_TRIGGER, 1))
+        _run(jobs.start_sentiment_counts(spark, landing, lexicon, at["moods"], at["c3"], jobs.REPLAY_TRIGGER, 1))
+        _run(jobs.start_word_counts(spark, landing, stop, at["words"], at["c4"], jobs.REPLAY_TRIGGER))
+        tables = [jobs.read_batches(spark, at[n]) for n in ("enriched", "records", "reports")]
+        tables += [jobs.last_snapshot(spark, at[n]) for n in ("moods", "words")]
+        seen.append([Counter(tuple(r) for r in t.collect()) for t in tables])
+    assert seen[0] == seen[1] and all(seen[0])
+
+
+def test_plain_json_files(spark, scratch_dir):
+    from postlens.streaming.jobs import read_feed_lines, read_landed
+
+    feed_dir, flat_dir = os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "flat")
+    os.makedirs(feed_dir)
+    os.makedirs(flat_dir)
+    with open(os.path.join(feed_dir, "a.json"), "w", encoding="utf-8") as f:
+        # Made-up feed lines: a status and junk.
+        f.write('{"created_at": "Wed Mar 04 10:12:33 +0000 2026", "id": 7, "user": {"id": 1}, "text": "hi", "lang": "en"}\n{"id": \n')
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    _run(jobs.start_status_ingest(spark, read_feed_lines(spark, feed_dir), out, ckpt, jobs.REPLAY_TRIGGER))
+    assert [(r.post_id, r.text) for r in jobs.read_ingested_stream(spark, out).collect()] == [(7, "hi")]
+    assert jobs.read_ingested_stream(spark, out, "junk").count() == 1
+
+    with open(os.path.join(flat_dir, "a.json"), "w", encoding="utf-8") as f:
+        f.write('{"post_id": 1, "lang": "en"}\n{"post_id": 2, "lang": "en"}\n')
+    snaps, ckpt = os.path.join(scratch_dir, "snaps"), os.path.join(scratch_dir, "ckpt2")
+    _run(jobs.start_language_counts(spark, read_landed(spark, flat_dir, fmt="json"), snaps, ckpt, jobs.REPLAY_TRIGGER))
+    assert [tuple(r) for r in jobs.last_snapshot(spark, snaps).collect()] == [("en", 2)]
