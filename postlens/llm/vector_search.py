@@ -7,6 +7,10 @@ too large for its number of columns rules a candidate out with high confidence,
 and most candidates are given up after the first block.  What survives is scored
 exactly on the original vectors.
 
+How many lists a query scans is measured on the table itself: some of the queries
+are answered by brute force, and lists are added until enough of those true
+neighbours are found.
+
 One extra column makes all vectors equally long, which turns the largest inner
 product into the smallest distance.
 """
@@ -24,7 +28,8 @@ from postlens.llm.storage import stored
 SAMPLE = 20_000  # vectors the centroids are fitted on, at most
 LIST_SIZE = 1024  # vectors per list, on average
 MAX_LISTS = 4096
-PROBES = 32  # lists a query scans
+RECALL = 0.9  # share of the true neighbours to find
+TRIALS = 200  # queries answered by brute force, at most, to measure it
 BLOCK = 2048  # vectors, or queries, of one list that a task holds at a time
 COLUMNS = (16, 32, 48)  # columns read before each test
 CONFIDENCE = 2.1  # in the test partial <= share * bound * (1 + CONFIDENCE / sqrt(columns))^2
@@ -65,20 +70,24 @@ def fit_centroids(sample: np.ndarray, lists: int) -> np.ndarray:
     return centres
 
 
-def scan(ids: np.ndarray, vectors: np.ndarray, own: int, query: np.ndarray, rotated: np.ndarray,
-         rotated_query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` best of one block for one query: ids and exact inner products.
+def best(ids: np.ndarray, vectors: np.ndarray, rows: np.ndarray, query: np.ndarray,
+         k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` of ``rows`` with the largest inner products, ties to the smaller id, and these products."""
+    scores = (vectors[rows] * query).sum(1)
+    if len(rows) > k:
+        high = scores >= np.partition(scores, -k)[-k]
+        rows, scores = rows[high], scores[high]
+    order = np.lexsort((ids[rows], -scores))[:k]
+    return rows[order], scores[order]
 
-    ``rotated`` holds the lengthened, rotated vectors by column.
-    """
-    def exact(rows: np.ndarray) -> np.ndarray:
-        return (vectors[rows] * query).sum(1)
 
-    def best(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        scores = exact(rows)
-        order = np.lexsort((ids[rows], -scores))[:k]
-        return rows[order], scores[order]
+def scan(ids: np.ndarray, vectors: np.ndarray, own: int, query: np.ndarray, rotated: np.ndarray,
+         rotated_query: np.ndarray, k: int, confidence: float = CONFIDENCE) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` best of one block for one query: rows and exact inner products.
 
+    ``rotated`` holds the lengthened, rotated vectors by column.  With an infinite
+    ``confidence`` no neighbour is missed.
+    """
     rows = np.flatnonzero(ids != own)
     width, done = len(rotated), 0
     partial = np.zeros(len(ids))
@@ -90,18 +99,33 @@ def scan(ids: np.ndarray, vectors: np.ndarray, own: int, query: np.ndarray, rota
             # The nearest so far set the distance to beat: that of the k-th best exact score.
             seeds = rows[np.argpartition(partial[rows], k - 1)[:k]]
             bound = ((rotated[:, seeds] - rotated_query[:, None])**2).sum(0).max()
-        limit = bound * done / width * (1 + CONFIDENCE / np.sqrt(done))**2 if done < width else bound * (1 + 1e-9)
-        rows = rows[partial[rows] <= limit + 1e-12]
-    return best(rows)
+        # A partial distance above the whole bound rules a candidate out for certain.
+        share = min(1.0, done / width * (1 + confidence / np.sqrt(done))**2) if done < width else 1.0
+        rows = rows[partial[rows] <= bound * share * (1 + 1e-9) + 1e-12]
+    return best(ids, vectors, rows, query, k)
+
+
+def probes_needed(places: np.ndarray, recall: float) -> int | None:
+    """The fewest lists to scan for ``recall``, with two standard errors to spare; None if no number is enough.
+
+    ``places`` has a row per query and a column per true neighbour: how many
+    lists are nearer to the query than the neighbour's, infinite if the scan misses it.
+    """
+    for probes in np.unique(places[np.isfinite(places)]).astype(int) + 1:
+        found = np.nanmean(np.where(np.isnan(places), np.nan, places < probes), axis=1)
+        if found.mean() - 2 * found.std() / np.sqrt(len(found)) >= recall:
+            return int(probes)
+    return None
 
 
 def nearest(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec_id",
-            vector_col: str = "embedding", probes: int = PROBES) -> DataFrame:
+            vector_col: str = "embedding", recall: float = RECALL) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each row that ``queries`` selects.
 
     Returns ``query_id, rank, vec_id, score``, ties to the smaller id; a row is
-    no neighbour of its own.  Rows without an id, unusable vectors (see ``usable``)
-    and vectors of another length than most take no part.
+    no neighbour of its own.  At least ``recall`` of the true neighbours are found,
+    as measured on up to ``TRIALS`` of the queries.  Rows without an id, unusable
+    vectors (see ``usable``) and vectors of another length than most take no part.
     """
     spark = vectors.sparkSession
     rows = vectors.where(F.col(id_col).isNotNull() & usable(F.col(vector_col))).select(
@@ -115,20 +139,80 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec
     rows = rows.where(F.size("vector") == width)
     sample = np.array([r["vector"] for r in rows.orderBy(fixed_order("id")).limit(SAMPLE).select("vector").collect()])
     centres = fit_centroids(lengthened(sample, longest), min(MAX_LISTS, max(1, count // LIST_SIZE)))
-    turn = np.linalg.qr(np.random.default_rng(0).standard_normal((width + 1, width + 1)))[0]
 
     def file(batches):
         for batch in batches:
-            data = np.stack(batch["vector"])
-            home = _distances(lengthened(data, longest), centres).argmin(1)
-            asks = batch["asks"].to_numpy()
-            probed = np.argsort(_distances(lengthened(data[asks], None), centres), axis=1)[:, :probes]
-            wanted = iter(probed.tolist())
-            yield batch.assign(list=home, probed=[next(wanted) if a else [] for a in asks])
-
-    filed = stored(rows.mapInPandas(file, "id long, vector array<double>, asks boolean, list int, probed array<int>"),
-                   "filed")
-    asked = filed.where("asks").select("id", "vector", F.explode("probed").alias("list"))
+            yield batch.assign(list=_distances(lengthened(np.stack(batch["vector"]), longest), centres).argmin(1))
+
+    filed = stored(rows.mapInPandas(file, "id long, vector array<double>, asks boolean, list int"), "filed")
+    probes, confidence = measured_effort(filed, centres, longest, k, recall)
+
+    def ask(batches):
+        for batch in batches:
+            for start in range(0, len(batch), 1024):
+                part = batch.iloc[start:start + 1024]
+                yield part.assign(probed=list(nearest_lists(np.stack(part["vector"]), centres)[:, :probes]))
+
+    asked = (filed.where("asks").select("id", "vector").mapInPandas(ask, "id long, vector array<double>, probed array<int>")
+             .select("id", "vector", F.explode("probed").alias("list")))
+    found = search_lists(filed, asked, longest, k, confidence)
+    return top(found, k).select("query_id", "rank", "vec_id", "score")
+
+
+def nearest_lists(queries: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each query all lists, nearest first."""
+    return np.argsort(_distances(lengthened(queries, None), centres), axis=1, kind="stable")
+
+
+def top(found: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best rows of each query, with their ``rank``."""
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
+def measured_effort(filed: DataFrame, centres: np.ndarray, longest: float, k: int, recall: float) -> tuple[int, float]:
+    """The number of lists to scan, and the confidence to scan them with, that reach ``recall`` on this table.
+
+    Up to ``TRIALS`` queries are compared with all vectors.  The lists that hold
+    their true neighbours are then scanned, to see which of them a search would return.
+    """
+    trials = {r["id"]: np.array(r["vector"])
+              for r in filed.where("asks").orderBy(fixed_order("id", 1)).limit(TRIALS).select("id", "vector").collect()}
+    if not trials:
+        return 1, CONFIDENCE
+
+    def compare(batches):
+        for batch in batches:
+            ids, data, lists = batch["id"].to_numpy(), np.stack(batch["vector"]), batch["list"].to_numpy()
+            for own, query in trials.items():
+                rows, scores = best(ids, data, np.flatnonzero(ids != own), query, k)
+                yield pd.DataFrame({"query_id": own, "vec_id": ids[rows], "score": scores, "list": lists[rows]})
+
+    true = top(filed.select("id", "vector", "list").mapInPandas(
+        compare, "query_id long, vec_id long, score double, list int"), k).collect()
+    if not true:
+        return 1, CONFIDENCE
+    place = {own: np.argsort(order) for own, order in zip(trials, nearest_lists(np.stack(list(trials.values())), centres))}
+    asked = filed.sparkSession.createDataFrame(
+        [(own, trials[own].tolist(), at) for own, at in sorted({(r["query_id"], r["list"]) for r in true})],
+        "id long, vector array<double>, list int")
+    wanted = filed.sparkSession.createDataFrame([(r["query_id"], r["vec_id"]) for r in true], "query_id long, vec_id long")
+    seen = {tuple(r) for r in search_lists(filed, asked, longest, k, CONFIDENCE)
+            .join(F.broadcast(wanted), ["query_id", "vec_id"]).select("query_id", "vec_id").collect()}
+    exact = np.full((len(trials), k), np.nan)
+    scanned = exact.copy()
+    line = {own: i for i, own in enumerate(trials)}
+    for r in true:
+        at = line[r["query_id"]], r["rank"] - 1
+        exact[at] = place[r["query_id"]][r["list"]]
+        scanned[at] = exact[at] if (r["query_id"], r["vec_id"]) in seen else np.inf
+    if probes := probes_needed(scanned, recall):
+        return probes, CONFIDENCE
+    return probes_needed(exact, recall) or len(centres), np.inf
+
+
+def search_lists(filed: DataFrame, asked: DataFrame, longest: float, k: int, confidence: float) -> DataFrame:
+    """The ``k`` best of every block of the lists that ``asked`` (``id, vector, list``) names: ``query_id, vec_id, score``."""
     # Large lists, and lists with many queries, are split into blocks; every pair of blocks is a task's work.
     parts = (filed.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
              .join(asked.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("askers")), "list"))
@@ -143,16 +227,16 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec
         if len(left) and len(right):
             ids, data = left["id"].to_numpy(), np.stack(left["vector"])
             asking = np.stack(right["vector"])
+            width = data.shape[1] + 1
+            turn = np.linalg.qr(np.random.default_rng(0).standard_normal((width, width)))[0]
             by_column = np.ascontiguousarray((lengthened(data, longest) @ turn).T)
             turned = lengthened(asking, None) @ turn
             for own, query, rotated_query in zip(right["id"], asking, turned):
-                near, scores = scan(ids, data, own, query, by_column, rotated_query, k)
+                near, scores = scan(ids, data, own, query, by_column, rotated_query, k, confidence)
                 found.append(pd.DataFrame({"query_id": own, "vec_id": ids[near], "score": scores}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     key = ["list", "blocks", "askers"]
-    found = (dealt(filed, "blocks", "askers").groupBy(*key)
-             .cogroup(dealt(asked, "askers", "blocks").groupBy(*key))
-             .applyInPandas(search, "query_id long, vec_id long, score double"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return (dealt(filed, "blocks", "askers").groupBy(*key)
+            .cogroup(dealt(asked, "askers", "blocks").groupBy(*key))
+            .applyInPandas(search, "query_id long, vec_id long, score double"))

@@ -147,3 +147,14 @@ def test_nearest_vectors_equal_brute_force(spark):
         want += [(q, rank, i) for rank, (_, i) in enumerate(scores, 1)]
     assert rows_of(found, "query_id", "rank", "vec_id") == want
     assert vector_search.nearest(table.where("vec_id >= 90 and vec_id != 93"), F.lit(True)).count() == 0
+
+
+def test_enough_lists_are_scanned_for_the_recall(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "LIST_SIZE", 16)  # 250 lists
+    data = np.random.default_rng(6).normal(size=(4000, 24))
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(data.tolist())], "vec_id long, embedding array<double>")
+    found = set(rows_of(vector_search.nearest(table, F.col("vec_id") % 20 == 0, k=10), "query_id", "vec_id"))
+    scores = data[::20] @ data.T
+    scores[np.arange(200), np.arange(0, 4000, 20)] = -np.inf
+    true = {(20 * q, int(i)) for q, row in enumerate(scores) for i in np.argsort(-row)[:10]}
+    assert len(found & true) >= 0.9 * len(true)
