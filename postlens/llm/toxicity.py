@@ -1,7 +1,9 @@
 """Toxic text by compression distance.
 
 Two zstandard dictionaries are trained, one on ordinary and one on toxic
-documents.  A text is cut into windows and each window is compressed with
+documents.  Each learns all passages that mark its class against the other; what
+both have in common would only add chance matches.  The toxic one holds the ordinary
+passages too, so that these never outweigh toxic wording beside them.  A text is cut into windows and each window is compressed with
 both; toxic wording makes the toxic dictionary's output shorter.  The bytes
 saved per byte of text become a probability through a logistic calibration on
 documents that the dictionaries have not seen.
@@ -10,6 +12,7 @@ documents that the dictionaries have not seen.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,10 +28,9 @@ from postlens.llm.sampling import fixed_order, held_out, sample_texts
 SAMPLE = {1: 1200, 0: 3600}
 WINDOW = 128  # bytes compressed at a time
 OVERLAP = 8
-GRAM = 5  # bytes per dictionary segment
-MAX_SEGMENTS = 64
-# Share of the documents of its class that a segment must occur in.
-LEAST_SHARE = {0: 0.005, 1: 0.02}
+GRAM = 4  # bytes per segment, the shortest match
+DOUBT = 0.05  # chance that any segment is taken for telling by accident
+TIMES = 20  # times as many documents of its own class, in proportion, hold a telling segment
 TOXIC_FROM = 0.3
 # Two bytes of no particular pattern stand for each byte of text, so that even a
 # short match outweighs what zstandard spends on describing it.
@@ -40,63 +42,61 @@ def normal_bytes(text: str | None) -> bytes:
 
 
 def _grams(data: bytes) -> np.ndarray:
-    """The distinct segments of ``data``, each as an integer of ``GRAM`` bytes."""
-    at = np.frombuffer(data, np.uint8).astype(np.uint64)
+    """The segments of ``data`` in order, each as an integer of ``GRAM`` bytes."""
+    at = np.frombuffer(data, np.uint8).astype(np.uint32)
     n = max(0, len(at) - GRAM + 1)
-    return np.unique(sum((at[i:i + n] << np.uint64(8 * (GRAM - 1 - i)) for i in range(GRAM)), np.zeros(n, np.uint64)))
+    return sum((at[i:i + n] << np.uint32(8 * (GRAM - 1 - i)) for i in range(GRAM)), np.zeros(n, np.uint32))
 
 
-def covering_segments(docs: list[np.ndarray], share: float, avoid: list[np.ndarray] = (), limit: int = 0) -> list[bytes]:
-    """Segments that together cover ``docs`` best, leaving out those in over ``limit`` documents of ``avoid``.
+def telling_grams(own: list[bytes], other: list[bytes]) -> np.ndarray:
+    """All segments that mark the texts ``own`` against ``other``, by a likelihood-ratio test over documents."""
+    (grams, with_it), (known, times) = (
+        np.unique(np.concatenate([np.unique(_grams(d)) for d in docs]), return_counts=True) for docs in (own, other))
+    if not len(grams) or not len(known):
+        return grams[:0]
+    at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+    counts = np.array([with_it, np.where(known[at] == grams, times[at], 0)], float)
+    sizes = np.array([[len(own)], [len(other)]], float)
+    share = counts.sum(0) / sizes.sum()
 
-    Each pick halves the weight of the documents that hold it, so later picks
-    go to documents not yet covered.
-    """
-    grams, holder = np.concatenate(docs), np.repeat(np.arange(len(docs)), [len(d) for d in docs])
-    order = np.argsort(grams, kind="stable")
-    holder = holder[order]
-    keys, counts = np.unique(grams, return_counts=True)
-    least = max(5, share * len(docs))
-    fit = counts >= least
-    if len(avoid):
-        known, times = np.unique(np.concatenate(avoid), return_counts=True)
-        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-        fit &= np.where(known[at] == keys, times[at], 0) <= limit
-    holder, keys, counts = holder[np.repeat(fit, counts)], keys[fit], counts[fit]
-    starts = np.cumsum(counts) - counts
-    weight, open_, picked = np.ones(len(docs)), np.ones(len(keys), bool), []
-    while open_.any() and len(picked) < MAX_SEGMENTS:
-        gain = np.add.reduceat(weight[holder], starts) * open_
-        # Of segments about as good take the last in byte order: word starts, which
-        # many ordinary words share, come first.
-        best = int(np.flatnonzero(gain >= 0.97 * gain.max())[-1])
-        if gain[best] < least / 2:
-            break
-        picked.append(int(keys[best]).to_bytes(GRAM, "big"))
-        weight[holder[starts[best]:starts[best] + counts[best]]] /= 2
-        open_[best] = False
-    return picked
-
-
-def _compressor(segments: list[bytes]) -> zstandard.ZstdCompressor:
-    # The fast strategy indexes every third byte of a dictionary.  A filler after each
-    # segment puts all their starts on such a byte; the tail keeps the content long
+    def term(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        return np.where(seen > 0, seen * np.log(np.maximum(seen, 1) / np.maximum(expected, 1e-12)), 0)
+
+    ratio = 2 * (term(counts, sizes * share) + term(sizes - counts, sizes * (1 - share))).sum(0)
+    # As many tests as there are segments: together they may err with a chance of DOUBT.
+    sure = ratio > 2 * np.log(len(grams) / DOUBT)
+    return grams[sure & (counts[0] / sizes[0] >= TIMES * counts[1] / sizes[1])]
+
+
+def telling_passages(own: list[bytes], other: list[bytes]) -> list[bytes]:
+    """Every passage of ``own`` made up of telling segments only, the most frequent last."""
+    marks, found = telling_grams(own, other), Counter()
+    for data in own:
+        edges = np.diff(np.isin(_grams(data), marks).astype(np.int8), prepend=0, append=0)
+        found.update({data[i:j + GRAM - 1] for i, j in zip(np.flatnonzero(edges == 1), np.flatnonzero(edges == -1))})
+    return sorted(found, key=lambda passage: (found[passage], passage))
+
+
+def _compressor(passages: list[bytes]) -> zstandard.ZstdCompressor:
+    # The fast strategy indexes every third byte of a dictionary.  Fillers after each
+    # passage put all their starts on such a byte; the tail keeps the content long
     # enough for zstandard where nothing was learnt.
-    letters = b"".join(s + b"\0" for s in segments) + bytes(range(4)) * 4
+    letters = b"".join(p + b"\0" * (3 - len(p) % 3) for p in passages) + bytes(range(4)) * 4
     content = WIDE[np.frombuffer(letters, np.uint8)].tobytes()
     # Fast strategy with a target length of 1 stores unmatched bytes as they are, so
     # output lengths differ by matches alone; a match needs four characters.
+    reach = max(14, (len(content) + 4 * WINDOW).bit_length())  # the whole dictionary
     params = zstandard.ZstdCompressionParameters(
-        window_log=14, hash_log=14, chain_log=14, search_log=5, min_match=7, target_length=1,
+        window_log=reach, hash_log=reach, chain_log=reach, search_log=5, min_match=7, target_length=1,
         strategy=zstandard.STRATEGY_FAST, write_content_size=False, write_checksum=False, write_dict_id=False)
-    return zstandard.ZstdCompressor(
-        dict_data=zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
-        compression_params=params)
+    dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=params)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=params)
 
 
 @dataclass
 class ToxicityModel:
-    """Dictionary segments and the calibration ``weights`` (bias, saved bytes, largest saving)."""
+    """Dictionary passages and the calibration ``weights`` (bias, saved bytes, largest saving)."""
 
     ordinary: list[bytes]
     toxic: list[bytes]
@@ -104,7 +104,7 @@ class ToxicityModel:
 
     def features(self, texts) -> np.ndarray:
         """For each text: saved bytes per byte and the largest saving of a window, on a log scale."""
-        plain, toxic = _compressor(self.ordinary), _compressor(self.ordinary + self.toxic[::-1])
+        plain, toxic = _compressor(self.ordinary), _compressor(self.ordinary + self.toxic)
         rows = []
         for text in texts:
             data = normal_bytes(text)
@@ -155,9 +155,8 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     learn = {k: v[len(v) // 3:] for k, v in mixed.items()}
     check = {k: v[:len(v) // 3] or v for k, v in mixed.items()}
 
-    plain, toxic = ([_grams(normal_bytes(t)) for t in learn[k]] for k in (0, 1))
-    model = ToxicityModel(covering_segments(plain[:len(toxic)], LEAST_SHARE[0]),
-                          covering_segments(toxic, LEAST_SHARE[1], plain, len(plain) // 1000), np.zeros(3))
+    plain, toxic = ([normal_bytes(t) for t in learn[k]] for k in (0, 1))
+    model = ToxicityModel(telling_passages(plain, toxic), telling_passages(toxic, plain), np.zeros(3))
     x = np.vstack([model.features(check[1]), model.features(check[0])])
     y = np.repeat([1.0, 0.0], [len(check[1]), len(check[0])])
     case = np.where(y == 1, counts[1] / len(check[1]), counts[0] / len(check[0])) * len(y) / total

@@ -140,6 +140,17 @@ def test_toxicity_score_rises_with_learnt_wording():
     assert toxic > plain == pytest.approx(empty)
 
 
+def test_all_toxic_wording_is_learnt():
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(300)]
+    marks = ["".join(rng.choices("qrstuvwxyz", k=6)) for _ in range(100)]  # made-up words that play the toxic ones
+    plain = [" ".join(rng.choices(words, k=40)).encode() for _ in range(1500)]
+    toxic = [" ".join([*rng.choices(words, k=40), *rng.sample(marks, 3)]).encode() for _ in range(600)]
+    learnt = b"\n".join(toxicity.telling_passages(toxic, plain))
+    assert all(mark.encode() in learnt for mark in marks)
+    assert not any(word.encode() in learnt for word in words)
+
+
 def test_scan_finds_the_nearest_of_a_block():
     rng = np.random.default_rng(4)
     data, query = rng.normal(size=(500, 64)), rng.normal(size=64)
