@@ -10,18 +10,18 @@ from __future__ import annotations
 
 import os
 import struct
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm.storage import stored
+from postlens.llm.token_ids import id_lists
 
 SEQUENCE = 2048
 SEPARATOR = 0
@@ -88,26 +88,27 @@ def word_encoder(tokenizer_json: str) -> WordEncoder:
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, size: int = SEQUENCE) -> DataFrame:
-    """``doc_id, piece, start, length, ids_crc32``: each document's ids and a separator, cut only where longer than ``size``."""
+    """``doc_id, piece, start, length, ids``: each document's ids and a separator, cut only where longer than ``size``."""
     end = struct.pack("<I", SEPARATOR)
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_json)
         for batch in batches:
-            texts = batch["text"].fillna("").tolist()
-            for first in range(0, len(texts), 200):
-                rows = []
-                ids_of = encoder.encode(texts[first:first + 200])
-                for doc_id, ids in zip(batch["doc_id"].iloc[first:first + 200], ids_of):
+            for first in range(0, batch.num_rows, 200):
+                some = batch.slice(first, 200)
+                rows, parts = [], []
+                for row, ids in enumerate(encoder.encode([t or "" for t in some.column("text").to_pylist()])):
                     ids += end
                     for piece, at in enumerate(range(0, len(ids), 4 * size)):
-                        part = ids[at:at + 4 * size]
-                        rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-                frame = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-                yield frame.astype({"doc_id": "Int64"})
+                        parts.append(ids[at:at + 4 * size])
+                        rows.append((row, piece, at // 4, len(parts[-1]) // 4))
+                row, piece, start, length = np.array(rows).T
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": some.column("doc_id").take(pa.array(row)), "piece": piece.astype(np.int32),
+                    "start": start, "length": length, "ids": id_lists(parts)})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        cut, "doc_id long, piece int, start long, length long, ids array<int>")
 
 
 class OpenSequences:
@@ -145,16 +146,17 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
 
     Pieces are dealt out at random and packed longest first within a task.
     """
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences, base = OpenSequences(size), TaskContext.get().partitionId() << 36
         for batch in batches:
-            places = [sequences.place(n) for n in batch["length"]]
-            yield batch.assign(sequence_id=[base + s for s, _ in places], offset=[o for _, o in places])
+            places = [sequences.place(n) for n in batch.column("length").to_pylist()]
+            yield (batch.append_column("sequence_id", pa.array([base + s for s, _ in places], pa.int64()))
+                   .append_column("offset", pa.array([o for _, o in places], pa.int64())))
 
     tasks = max(1, round(pieces.count() / PIECES_PER_TASK))
     return (pieces.repartition(tasks, F.xxhash64("doc_id", "piece"))
             .sortWithinPartitions(F.desc("length"), "doc_id", "piece")
-            .mapInPandas(pack, pieces.schema.simpleString()[len("struct<"):-1] + ",sequence_id:long,offset:long"))
+            .mapInArrow(pack, pieces.schema.simpleString()[len("struct<"):-1] + ",sequence_id:long,offset:long"))
 
 
 def read_tokenizer(path: str) -> str:
@@ -163,7 +165,7 @@ def read_tokenizer(path: str) -> str:
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str, size: int = SEQUENCE) -> DataFrame:
-    """Tokenise and pack every document: one row per piece with its place.
+    """Tokenise and pack every document: one row per piece with its ``ids`` and its place.
 
     NULL and empty texts are a lone separator.  Rows that repeat an identifier are packed like any other.
     """

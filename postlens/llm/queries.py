@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import zlib
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm import (
@@ -18,6 +20,7 @@ from postlens.llm import (
     vector_search,
     warc,
 )
+from postlens.llm.token_ids import id_bytes
 from postlens.session import work_path
 
 
@@ -30,6 +33,15 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def ids_crc32(ids: str) -> Column:
+    """The CRC-32 of each list in the column ``ids``, taken as little-endian 32-bit integers."""
+    @F.arrow_udf("long")
+    def checksum(lists: pa.Array) -> pa.Array:
+        return pa.array([zlib.crc32(data) for data in id_bytes(lists)], pa.int64())
+
+    return checksum(ids).alias("ids_crc32")
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all documents, by SimHash over 4-word shingles within 4 bits."""
     return simhash.near_duplicates(read(spark, root, "documents"), shingle=4, radius=4)
@@ -54,9 +66,10 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, root: str, tokenizer_folder: str | None = None) -> DataFrame:
-    """All documents as tokens in training sequences of 2048, one row per piece."""
+    """All documents as tokens in training sequences of 2048: every piece's place and a checksum of its ids."""
     tokenizer = packing.read_tokenizer(tokenizer_path("word_bpe_49k.json", tokenizer_folder))
-    return packing.pack_documents(read(spark, root, "documents"), tokenizer)
+    return packing.pack_documents(read(spark, root, "documents"), tokenizer).select(
+        "doc_id", "piece", "start", "length", ids_crc32("ids"), "sequence_id", "offset")
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -133,6 +133,16 @@ def test_python_operators_take_odd_and_empty_tables(spark, docs, nothing):
         assert empty.count() == 0
 
 
+def test_sequences_can_be_built_from_the_packed_table(docs):
+    words = packing.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokenizer = packing.WordEncoder(words).tokenizer
+    found = {}
+    for r in packing.pack_documents(docs, words).orderBy("doc_id", "piece").collect():
+        assert len(r["ids"]) == r["length"]
+        found.setdefault(r["doc_id"], []).extend(r["ids"])
+    assert found == {r[0]: [*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, packing.SEPARATOR] for r in ROWS}
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     data = [(i, [float(x) for x in rng.normal(size=8)]) for i in range(60)]
