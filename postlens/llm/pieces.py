@@ -12,13 +12,15 @@ from __future__ import annotations
 
 import re
 import struct
-import zlib
 from collections.abc import Iterator
 from functools import cache
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from postlens.llm.token_ids import id_bytes, id_lists
 
 SPACE = "▁"
 CHUNKS = re.compile(f"{SPACE}+[^{SPACE}]*")
@@ -128,21 +130,29 @@ def read_pieces(path: str) -> tuple[tuple[tuple[str, float], ...], frozenset[int
 
 
 def encode_documents(docs: DataFrame, pieces: tuple[tuple[str, float], ...], control: frozenset[int]) -> DataFrame:
-    """Encode every text and decode it again: ``doc_id, n_tokens, ids_crc32, restored``.
+    """Encode every text: ``doc_id, text, ids``.  NULL and empty texts have no ids."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = codec_of(pieces, control)
+        for some in slices(batches):
+            yield some.append_column("ids", id_lists([codec.encode(t or "") for t in some.column("text").to_pylist()]))
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, text string, ids array<int>")
+
 
-    ``ids_crc32`` is taken over the ids as little-endian 32-bit integers.
-    ``restored`` tells whether decoding gives the text back; it fails only where a text
-    holds U+2581, which the model cannot tell from a space.  NULL and empty texts have no tokens.
+def decode_documents(encoded: DataFrame, pieces: tuple[tuple[str, float], ...], control: frozenset[int]) -> DataFrame:
+    """Add the text that the column ``ids`` stands for, as ``decoded``.
+
+    It is the text that was encoded, but for U+2581, which the model cannot tell from a space.
     """
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_of(pieces, control)
-        for batch in batches:
-            rows = []
-            for text in batch.pop("text").fillna(""):
-                ids = codec.encode(text)
-                rows.append((len(ids) // 4, zlib.crc32(ids), codec.decode(ids) == text))
-            yield pd.concat([batch.reset_index(drop=True),
-                             pd.DataFrame(rows, columns=["n_tokens", "ids_crc32", "restored"])], axis=1)
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        encode, "doc_id long, n_tokens long, ids_crc32 long, restored boolean")
+        for some in slices(batches):
+            yield some.append_column("decoded", pa.array(map(codec.decode, id_bytes(some.column("ids"))), pa.string()))
+
+    schema = StructType([*encoded.schema.fields, StructField("decoded", StringType())])
+    return encoded.withColumn("ids", F.col("ids").cast("array<int>")).mapInArrow(decode, schema)
+
+
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """``batches`` in smaller parts, to hold few texts at a time."""
+    return (batch.slice(start, rows) for batch in batches for start in range(0, batch.num_rows, rows))

@@ -99,6 +99,12 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def piece_encoded_documents(spark: SparkSession, root: str, tokenizer_folder: str | None = None) -> DataFrame:
-    """Every document encoded with a SentencePiece model and decoded again."""
-    model = tokenizer_path("piece_bpe_32k.model", tokenizer_folder)
-    return pieces.encode_documents(read(spark, root, "documents"), *pieces.read_pieces(model))
+    """Every document encoded with a SentencePiece model and decoded again.
+
+    ``restored`` tells whether decoding gives the text back.
+    """
+    model = pieces.read_pieces(tokenizer_path("piece_bpe_32k.model", tokenizer_folder))
+    encoded = pieces.encode_documents(read(spark, root, "documents"), *model)
+    return pieces.decode_documents(encoded, *model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_crc32("ids"),
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))

@@ -124,7 +124,9 @@ def test_python_operators_take_odd_and_empty_tables(spark, docs, nothing):
     assert (packed["offset"] == packed.groupby("sequence_id")["length"].cumsum() - packed["length"]).all()
 
     model = pieces.read_pieces(os.path.join(folder, "piece_bpe_32k.model"))
-    assert pieces.encode_documents(docs, *model).where("restored").count() == len(ROWS)
+    ids = pieces.encode_documents(docs, *model).select("doc_id", "ids")
+    assert {r["doc_id"]: r["decoded"] for r in pieces.decode_documents(ids, *model).collect()} == {
+        r[0]: r[1] or "" for r in ROWS}
     for empty in (personal_data.personal_data(nothing, personal_data.train_field(nothing)),
                   language_id.identify_languages(nothing, language_id.train(nothing)),
                   toxicity.score_toxicity(nothing, toxicity.train(nothing, labels)),
@@ -143,6 +145,15 @@ def test_sequences_can_be_built_from_the_packed_table(docs):
     assert found == {r[0]: [*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, packing.SEPARATOR] for r in ROWS}
 
 
+def test_encoded_table_holds_the_piece_ids(docs):
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    found = {r["doc_id"]: r["ids"] for r in pieces.encode_documents(docs, *pieces.read_pieces(path)).collect()}
+    assert found == {r[0]: model.encode(r[1] or "") for r in ROWS}
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     data = [(i, [float(x) for x in rng.normal(size=8)]) for i in range(60)]
