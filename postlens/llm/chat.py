@@ -50,13 +50,16 @@ def _ancestors(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
                                 .select("tree", "node", F.lit(None).cast("long").alias("up"),
                                         F.col("score").alias("total"))), "reach")
     jumps = []
-    while reach.where("up is not null").limit(1).count():
+    # A path of n messages ends after log2(n) + 1 rounds; what still has an ancestor then is on or below a cycle.
+    for _ in range(messages.count().bit_length() + 1):
+        if not reach.where("up is not null").limit(1).count():
+            break
         jumps.append(reach.where("up is not null").select("tree", "node", "up"))
         above = reach.select("tree", F.col("node").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"))
         reach = stored(reach.join(above, ["tree", "up"], "left").select(
             "tree", "node", F.col("next").alias("up"),
             (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total")), "reach")
-    return jumps, reach
+    return jumps, reach.where("up is null")
 
 
 def conversation_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -85,7 +88,8 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     Returns ``tree, leaf, formatted`` and ``loss``: for each turn the start and
     length, within that turn, of the text to learn from (length -1: none).  NULL
     roles and texts are written empty and a NULL score counts as zero.  A message whose parent is
-    missing starts a tree of its own; rows without a tree are left out, and
+    missing starts a tree of its own.  Left out are messages that reply to each other in a circle, replies
+    to those, and rows without a tree;
     ``node`` must be unique in its tree.
     """
     messages = stored(messages.where("tree is not null and node is not null").select(

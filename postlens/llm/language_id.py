@@ -10,7 +10,6 @@ after training, so a byte's cost depends on its last three neighbours only.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +23,6 @@ from postlens.llm.sampling import fixed_order, held_out
 TRAIN_DOCS = 500  # documents learnt from per language, at most
 UNKNOWN = "und"
 START = b"\n\n\n"  # the context before the first byte
-LETTER = re.compile(r"[^\W\d_]")
 CHUNK = 1 << 20  # bytes scored at a time
 SLOTS = 21  # bits of the hash table from byte sequences to costs
 SPREAD = np.uint32(2654435761)
@@ -115,7 +113,7 @@ class ByteContexts:
         names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
         batch, rows, size = [], [], 0
         for i, text in enumerate(texts):
-            if self.languages and text and LETTER.search(text):
+            if self.languages and text and any(map(str.isalpha, text)):
                 batch.append(text.lower().encode("utf-8", "replace"))
                 rows.append(i)
                 size += len(batch[-1])

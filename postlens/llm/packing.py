@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import struct
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
@@ -27,8 +28,8 @@ SEQUENCE = 2048
 SEPARATOR = 0
 # Pieces packed by one task; each task leaves a few sequences partly filled.
 PIECES_PER_TASK = 50_000
-# Distinct words remembered by a worker before it starts afresh.
-MEMO_WORDS = 600_000
+# Bytes of words and ids remembered by a worker before it starts afresh, with what Python adds to each word.
+MEMO_BYTES, WORD_COST = 96 << 20, 200
 # Letters below this one are lower-cased and composed the same way everywhere.
 LATIN_END = "\u012c"
 # Byte-level tokenizers write the bytes 80-A0 and AD as the letters from U+0122 on.
@@ -48,6 +49,7 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.memo: dict[str, bytes] = {"": b""}
+        self.held = 0
 
     def _encode_stems(self, stems: list[str]) -> None:
         """Remember the ids of ``stems``; plain Latin letters go straight to the merge model."""
@@ -66,17 +68,20 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         words = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.memo) > MEMO_WORDS:
-            self.memo = {"": b""}
+        if self.held > MEMO_BYTES:
+            self.memo, self.held = {"": b""}, 0
         # A full stop or comma after a letter is a token of its own, so words share their stems.
         parts = {}
         for word in set().union(*words).difference(self.memo):
             stem = word[:-1]
-            parts[word] = (stem, word[-1]) if word[-1] in ".," and stem and stem[-1].isalpha() else (word, "")
+            # Lower-casing may end a word in a combining mark, which takes the full stop to itself.
+            split = word[-1] in ".," and stem[-1:].isalpha() and stem[-1].lower()[-1].isalpha()
+            parts[word] = (stem, word[-1]) if split else (word, "")
         self._encode_stems(list({p for pair in parts.values() for p in pair}.difference(self.memo)))
         for word, (stem, mark) in parts.items():
             if mark:
                 self.memo[word] = self.memo[stem] + self.memo[mark]
+            self.held += WORD_COST + len(word) + len(self.memo[word])
         known = self.memo.__getitem__
         return (b"".join(map(known, w)) for w in words)
 
@@ -88,11 +93,15 @@ def word_encoder(tokenizer_json: str) -> WordEncoder:
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, size: int = SEQUENCE) -> DataFrame:
-    """``doc_id, piece, start, length, ids``: each document's ids and a separator, cut only where longer than ``size``."""
+    """Each document's ids and a separator, cut only where longer than ``size``.
+
+    Returns ``key`` (one per piece), ``doc_id, piece, start, length, ids`` and ``ids_crc32``, the
+    CRC-32 of the ids as little-endian 32-bit integers.
+    """
     end = struct.pack("<I", SEPARATOR)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer_json)
+        encoder, key = word_encoder(tokenizer_json), TaskContext.get().partitionId() << 36
         for batch in batches:
             for first in range(0, batch.num_rows, 200):
                 some = batch.slice(first, 200)
@@ -104,11 +113,13 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, size: int = SEQUENCE) ->
                         rows.append((row, piece, at // 4, len(parts[-1]) // 4))
                 row, piece, start, length = np.array(rows).T
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": some.column("doc_id").take(pa.array(row)), "piece": piece.astype(np.int32),
-                    "start": start, "length": length, "ids": id_lists(parts)})
+                    "key": np.arange(key, key + len(parts)), "doc_id": some.column("doc_id").take(pa.array(row)),
+                    "piece": piece.astype(np.int32), "start": start, "length": length, "ids": id_lists(parts),
+                    "ids_crc32": np.array([zlib.crc32(part) for part in parts], np.int64)})
+                key += len(parts)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids array<int>")
+        cut, "key long, doc_id long, piece int, start long, length long, ids array<int>, ids_crc32 long")
 
 
 class OpenSequences:
@@ -142,21 +153,24 @@ class OpenSequences:
 
 
 def pack_pieces(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to ``pieces``; sequences are filled without gaps from 0.
+    """Replace the ``key`` of ``pieces`` by ``sequence_id`` and ``offset``; sequences are filled without gaps from 0.
 
-    Pieces are dealt out at random and packed longest first within a task.
+    Pieces are dealt out at random and packed longest first within a task.  Only keys and
+    lengths take part in that; the places then join the stored pieces.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences, base = OpenSequences(size), TaskContext.get().partitionId() << 36
         for batch in batches:
             places = [sequences.place(n) for n in batch.column("length").to_pylist()]
-            yield (batch.append_column("sequence_id", pa.array([base + s for s, _ in places], pa.int64()))
-                   .append_column("offset", pa.array([o for _, o in places], pa.int64())))
+            yield pa.RecordBatch.from_pydict({
+                "key": batch.column("key"), "sequence_id": pa.array([base + s for s, _ in places], pa.int64()),
+                "offset": pa.array([o for _, o in places], pa.int64())})
 
     tasks = max(1, round(pieces.count() / PIECES_PER_TASK))
-    return (pieces.repartition(tasks, F.xxhash64("doc_id", "piece"))
-            .sortWithinPartitions(F.desc("length"), "doc_id", "piece")
-            .mapInArrow(pack, pieces.schema.simpleString()[len("struct<"):-1] + ",sequence_id:long,offset:long"))
+    places = (pieces.select("key", "length").repartition(tasks, F.xxhash64("key"))
+              .sortWithinPartitions(F.desc("length"), "key")
+              .mapInArrow(pack, "key long, sequence_id long, offset long"))
+    return pieces.join(places, "key").drop("key")
 
 
 def read_tokenizer(path: str) -> str:
@@ -165,7 +179,7 @@ def read_tokenizer(path: str) -> str:
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str, size: int = SEQUENCE) -> DataFrame:
-    """Tokenise and pack every document: one row per piece with its ``ids`` and its place.
+    """Tokenise and pack every document: one row per piece with its ``ids``, their checksum and its place.
 
     NULL and empty texts are a lone separator.  Rows that repeat an identifier are packed like any other.
     """

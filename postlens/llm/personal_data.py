@@ -23,7 +23,7 @@ from postlens.llm.sampling import fixed_order
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, int]  # kind index, start, end (code points, end exclusive)
 
-LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 # Possessive repeats keep every search linear in the text.
 DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
@@ -31,6 +31,9 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 TRAIN_DOCS = 3000  # documents read for training, at most
+EXAMPLES = 12_000  # regions of them learnt from, at most
+REGION = 20  # words of a region taken as one example
+BLOCK = 1000  # words whose candidate spans are held at a time
 MAX_WORDS = 5  # words in a span, at most
 TRIGGER = re.compile(r"[0-9@]|[(\[]at[)\]]")
 WORD = re.compile(r"\S+")
@@ -58,10 +61,11 @@ def pattern_spans(text: str) -> list[Span]:
     """What the fixed patterns find, by kind and then position."""
     spans, end = [], 0
     for m in DOMAIN.finditer(text):
-        before = text[end:m.start()]
-        local = len(before) - len(before.rstrip(LOCAL))
-        if local:
-            spans.append((0, m.start() - local, m.end()))
+        start = m.start()
+        while start > end and text[start - 1] in LOCAL:
+            start -= 1
+        if start < m.start():
+            spans.append((0, start, m.end()))
             end = m.end()
     for m in IP.finditer(text):
         # Leading zeros may make a part long, so compare its significant digits.
@@ -130,25 +134,24 @@ class SpanField:
 
     weights: np.ndarray
 
-    def segments(self, text: str, words: list[tuple[int, int]]):
-        """Candidate spans as word ranges, with their features."""
-        ranges = [(i, j) for j in range(1, len(words) + 1) for i in range(max(0, j - MAX_WORDS), j)]
+    def segments(self, text: str, words: list[tuple[int, int]], first: int = 0, last: int | None = None):
+        """Candidate spans that end after the words ``first`` to ``last``, as word ranges, with their features."""
+        last = len(words) if last is None else last
+        ranges = [(i, j) for j in range(first + 1, last + 1) for i in range(max(0, j - MAX_WORDS), j)]
         return ranges, np.array([span_features(text, words[i][0], words[j - 1][1]) for i, j in ranges])
 
     def best(self, text: str, words: list[tuple[int, int]]) -> list[Span]:
         """The best joint choice of spans and kinds (dynamic programming over word ends)."""
-        ranges, features = self.segments(text, words)
-        scores = features @ self.weights.T
-        top, kinds = scores.max(1), scores.argmax(1)
         value, back = [0.0] * (len(words) + 1), [None] * (len(words) + 1)
-        k = 0
-        for j in range(1, len(words) + 1):
-            value[j] = value[j - 1]
-            while k < len(ranges) and ranges[k][1] == j:
-                i = ranges[k][0]
-                if value[i] + top[k] > value[j]:
-                    value[j], back[j] = value[i] + top[k], (i, int(kinds[k]))
-                k += 1
+        for first in range(0, len(words), BLOCK):
+            ranges, features = self.segments(text, words, first, min(first + BLOCK, len(words)))
+            scores = features @ self.weights.T
+            at = first
+            for (i, j), top, kind in zip(ranges, scores.max(1), scores.argmax(1)):
+                if j > at:  # the first span that ends here: by default its last word lies outside
+                    value[j], at = value[j - 1], j
+                if value[i] + top > value[j]:
+                    value[j], back[j] = value[i] + top, (i, int(kind))
         spans, j = [], len(words)
         while j:
             if back[j]:
@@ -197,21 +200,24 @@ def _examples(text: str) -> Iterator[tuple[str, list[tuple[int, int]], dict]]:
             if 0 < len(words) <= MAX_WORDS:
                 yield form, words, {(0, len(words)): kind}
     for words in regions(text, spans):
-        yield text, words[:20], {}
+        for start in range(0, len(words), REGION):
+            yield text, words[start:start + REGION], {}
 
 
 def train_field(docs: DataFrame, passes: int = 12) -> SpanField:
-    """Fit the field on at most ``TRAIN_DOCS`` documents that hold a digit or ``@``.
+    """Fit the field on at most ``TRAIN_DOCS`` documents that hold a digit or ``@``, and ``EXAMPLES`` regions of them.
 
+    Both are drawn in a fixed pseudo-random order; regions with personal data come before those without.
     Without any example the field finds nothing.
     """
     rows = (docs.where(F.col("text").rlike("[0-9@]")).select("doc_id", fixed_order("doc_id").alias("order"))
             .orderBy("order").limit(TRAIN_DOCS))
     texts = sorted(r["text"] for r in docs.select("doc_id", "text").join(F.broadcast(rows), "doc_id").collect())
-    examples = [x for t in texts for x in _examples(t)][:4 * TRAIN_DOCS]
+    order = np.random.default_rng(0)
+    examples = [x for i in order.permutation(len(texts)) for x in _examples(texts[i])]
+    examples = sorted(examples, key=lambda example: not example[2])[:EXAMPLES]
     field = SpanField(np.zeros((len(KINDS), len(span_features("", 0, 0)))))
     field.weights[:, 0] = -4.0
-    order = np.random.default_rng(0)
     for step in range(passes if examples else 0):
         for i in order.permutation(len(examples)):
             field.weights += 0.3 / (1 + step) * field.gradient(*examples[i])

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import struct
+import zlib
 from collections.abc import Iterator
 from functools import cache
 
@@ -25,7 +26,9 @@ from postlens.llm.token_ids import id_bytes, id_lists
 SPACE = "▁"
 CHUNKS = re.compile(f"{SPACE}+[^{SPACE}]*")
 BYTE = re.compile(r"<0x([0-9A-F]{2})>")
-MEMO = 600_000  # distinct words, and pairs of pieces, remembered by a worker
+# Bytes of words, ids and pairs of pieces remembered by a worker, with what Python adds to each.
+MEMO_BYTES, ENTRY_COST = 64 << 20, 200
+ROWS = 100  # texts encoded at a time
 
 
 class PieceCodec:
@@ -51,6 +54,7 @@ class PieceCodec:
         self.automaton.make_automaton()
         self.words: dict[str, bytes] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
+        self.held = 0
 
     def merges(self, text: str) -> list[str]:
         """``text`` merged character by character, the best-scored neighbours (leftmost if equal) first."""
@@ -67,7 +71,7 @@ class PieceCodec:
         pair = left, right
         known = self.pairs.get(pair)
         if known is None:
-            if len(self.pairs) > MEMO:
+            if len(self.pairs) * ENTRY_COST > MEMO_BYTES:
                 self.pairs.clear()
             known = self.pairs[pair] = self.merges(left + right) == [left, right]
         return known
@@ -99,12 +103,14 @@ class PieceCodec:
         if "" in words or SPACE in text:
             # Runs of spaces belong to the word after them; one space is implied.
             words = [w[1:] for w in CHUNKS.findall(SPACE + text.replace(" ", SPACE))]
-        if len(self.words) > MEMO:
+        if self.held > MEMO_BYTES:
             self.words.clear()
+            self.held = 0
         known = self.words
         for word in set(words).difference(known):
             ids = self.segment(SPACE + word)
             known[word] = struct.pack(f"<{len(ids)}I", *ids)
+            self.held += ENTRY_COST + len(word) + 4 * len(ids)
         return b"".join(map(known.__getitem__, words))
 
     def decode(self, ids: bytes) -> str:
@@ -129,14 +135,26 @@ def read_pieces(path: str) -> tuple[tuple[tuple[str, float], ...], frozenset[int
             frozenset(i for i in ids if model.is_control(i) or model.is_unknown(i) or model.is_unused(i)))
 
 
-def encode_documents(docs: DataFrame, pieces: tuple[tuple[str, float], ...], control: frozenset[int]) -> DataFrame:
-    """Encode every text: ``doc_id, text, ids``.  NULL and empty texts have no ids."""
+def encode_documents(docs: DataFrame, pieces: tuple[tuple[str, float], ...], control: frozenset[int],
+                     verify: bool = False) -> DataFrame:
+    """Encode every text: ``doc_id, ids``.  NULL and empty texts have no ids.
+
+    With ``verify`` the same step decodes the ids again and adds ``ids_crc32``, the CRC-32 of
+    the ids as little-endian 32-bit integers, and ``restored``: whether the text came back.
+    """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_of(pieces, control)
         for some in slices(batches):
-            yield some.append_column("ids", id_lists([codec.encode(t or "") for t in some.column("text").to_pylist()]))
+            texts = [t or "" for t in some.column("text").to_pylist()]
+            found = [codec.encode(t) for t in texts]
+            out = {"doc_id": some.column("doc_id"), "ids": id_lists(found)}
+            if verify:
+                out["ids_crc32"] = pa.array(map(zlib.crc32, found), pa.int64())
+                out["restored"] = pa.array([codec.decode(ids) == t for ids, t in zip(found, texts)])
+            yield pa.RecordBatch.from_pydict(out)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, text string, ids array<int>")
+    schema = "doc_id long, ids array<int>" + (", ids_crc32 long, restored boolean" if verify else "")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, schema)
 
 
 def decode_documents(encoded: DataFrame, pieces: tuple[tuple[str, float], ...], control: frozenset[int]) -> DataFrame:
@@ -153,6 +171,6 @@ def decode_documents(encoded: DataFrame, pieces: tuple[tuple[str, float], ...],
     return encoded.withColumn("ids", F.col("ids").cast("array<int>")).mapInArrow(decode, schema)
 
 
-def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], rows: int = ROWS) -> Iterator[pa.RecordBatch]:
     """``batches`` in smaller parts, to hold few texts at a time."""
     return (batch.slice(start, rows) for batch in batches for start in range(0, batch.num_rows, rows))

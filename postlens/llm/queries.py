@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import os
-import zlib
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm import (
@@ -20,7 +18,6 @@ from postlens.llm import (
     vector_search,
     warc,
 )
-from postlens.llm.token_ids import id_bytes
 from postlens.session import work_path
 
 
@@ -33,15 +30,6 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def ids_crc32(ids: str) -> Column:
-    """The CRC-32 of each list in the column ``ids``, taken as little-endian 32-bit integers."""
-    @F.arrow_udf("long")
-    def checksum(lists: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(data) for data in id_bytes(lists)], pa.int64())
-
-    return checksum(ids).alias("ids_crc32")
-
-
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all documents, by SimHash over 4-word shingles within 4 bits."""
     return simhash.near_duplicates(read(spark, root, "documents"), shingle=4, radius=4)
@@ -69,7 +57,7 @@ def packed_documents(spark: SparkSession, root: str, tokenizer_folder: str | Non
     """All documents as tokens in training sequences of 2048: every piece's place and a checksum of its ids."""
     tokenizer = packing.read_tokenizer(tokenizer_path("word_bpe_49k.json", tokenizer_folder))
     return packing.pack_documents(read(spark, root, "documents"), tokenizer).select(
-        "doc_id", "piece", "start", "length", ids_crc32("ids"), "sequence_id", "offset")
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
@@ -82,8 +70,12 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Write all pages to WARC archives and list the records read back from them."""
     path = work_path(spark, "llm/warc", fresh=True)
     warc.write_warc(read(spark, root, "pages"), path)
-    return warc.read_warc(spark, path, payloads=False).select(
-        warc.page_of(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+    # A response is measured by the payload that comes back; a revisit has its headers only.
+    payload = F.col("payload").cast("binary")
+    return warc.read_warc(spark, path).select(
+        warc.page_of(F.col("record_id")).alias("page_id"),
+        F.coalesce(F.octet_length(payload).cast("long"), "payload_bytes").alias("payload_bytes"),
+        F.coalesce(warc.base32_sha1(payload), "payload_digest").alias("payload_digest"), "record_type",
         warc.page_of(F.col("refers_to")).alias("refers_to"))
 
 
@@ -104,7 +96,5 @@ def piece_encoded_documents(spark: SparkSession, root: str, tokenizer_folder: st
     ``restored`` tells whether decoding gives the text back.
     """
     model = pieces.read_pieces(tokenizer_path("piece_bpe_32k.model", tokenizer_folder))
-    encoded = pieces.encode_documents(read(spark, root, "documents"), *model)
-    return pieces.decode_documents(encoded, *model).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_crc32("ids"),
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+    return pieces.encode_documents(read(spark, root, "documents"), *model, verify=True).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids_crc32", "restored")

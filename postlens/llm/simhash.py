@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from postlens.llm.components import components
-from postlens.llm.storage import stored
+from postlens.llm.storage import keyed_rows, stored
 
 HASH_SEED = 42
 # Fingerprints compared within one task row; larger buckets are split into pairs of blocks.
@@ -102,6 +102,22 @@ def close_links(prints: DataFrame, radius: int) -> DataFrame:
     return pairs.select("a", "b").union(blocks.mapInPandas(compare, "a long, b long"))
 
 
+def grouped_rows(rows: DataFrame, shingle: int, radius: int) -> DataFrame:
+    """For every row of ``rows`` (``row, doc_id, text``) its fingerprint ``fp`` and ``first``, the row its group is named by."""
+    @pandas_udf("long")
+    def simhash(texts: pd.Series) -> pd.Series:
+        return pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
+
+    rows = stored(rows.select("row", "doc_id", simhash("text").alias("fp")), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    prints = rows.groupBy("fp").agg(F.min(order).alias("first"))
+    groups = components(close_links(prints, radius))
+    labelled = prints.join(groups.toDF("fp", "component"), "fp", "left").withColumn(
+        "component", F.coalesce("component", "fp"))
+    smallest = labelled.groupBy("component").agg(F.min("first").alias("first"))
+    return rows.join(labelled.drop("first").join(smallest, "component").select("fp", "first"), "fp")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle: int = 4, radius: int = 4) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``radius`` bits.
@@ -111,22 +127,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     have fingerprint zero and are linked like any other.  Rows without an
     identifier keep their row; a group that has no identifier gets a NULL one.
     """
-    @pandas_udf("long")
-    def simhash(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
-
-    rows = stored(docs.select(F.col(id_col).alias("doc_id"), simhash(F.col(text_col)).alias("fp")), "fingerprints")
-    prints = rows.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    groups = components(close_links(prints, radius))
-    labelled = prints.join(groups.toDF("fp", "component"), "fp", "left").withColumn(
-        "component", F.coalesce("component", "fp"))
-    smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return (rows.join(labelled.join(smallest, "component").select("fp", "component_id"), "fp")
-            .select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
+                       F.col(text_col).alias("text"))
+    return grouped_rows(rows, shingle, radius).select(
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
-    """``docs`` with only the smallest identifier of each near-duplicate group; all columns stay as they are."""
-    gone = (near_duplicates(docs, shingle=shingle, radius=radius).where("doc_id != component_id")
-            .select("doc_id").distinct())
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each near-duplicate group, that with the smallest identifier.
+
+    Rows count, not identifiers: a text stays if only another one under its identifier was a copy.
+    All columns stay as they are, whatever their names.
+    """
+    rows = keyed_rows(docs, "documents")
+    gone = (grouped_rows(rows.select("row", "doc.doc_id", "doc.text"), shingle, radius)
+            .where("row != first.row").select("row"))
+    return rows.join(gone, "row", "left_anti").select("doc.*")

@@ -7,6 +7,9 @@ too large for its number of columns rules a candidate out with high confidence,
 and most candidates are given up after the first block.  What survives is scored
 exactly on the original vectors.
 
+A query's nearest list comes first; each later round of lists gets the score to beat and
+returns nothing below it, so the work of merging stays with the number of queries.
+
 How many lists a query scans is measured on the table itself: some of the queries
 are answered by brute force, and lists are added until enough of those true
 neighbours are found.
@@ -30,6 +33,7 @@ LIST_SIZE = 1024  # vectors per list, on average
 MAX_LISTS = 4096
 RECALL = 0.9  # share of the true neighbours to find
 TRIALS = 200  # queries answered by brute force, at most, to measure it
+ROUND = 4  # each round scans up to this many times the lists scanned before it
 BLOCK = 2048  # vectors, or queries, of one list that a task holds at a time
 COLUMNS = (16, 32, 48)  # columns read before each test
 CONFIDENCE = 2.1  # in the test partial <= share * bound * (1 + CONFIDENCE / sqrt(columns))^2
@@ -82,27 +86,30 @@ def best(ids: np.ndarray, vectors: np.ndarray, rows: np.ndarray, query: np.ndarr
 
 
 def scan(ids: np.ndarray, vectors: np.ndarray, own: int, query: np.ndarray, rotated: np.ndarray,
-         rotated_query: np.ndarray, k: int, confidence: float = CONFIDENCE) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` best of one block for one query: rows and exact inner products.
+         rotated_query: np.ndarray, k: int, confidence: float = CONFIDENCE,
+         least: float = -np.inf, longest: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` best of one block for one query, none below the score ``least``: rows and exact inner products.
 
-    ``rotated`` holds the lengthened, rotated vectors by column.  With an infinite
+    ``longest`` is the common length of the lengthened vectors.  ``rotated`` holds the lengthened, rotated vectors by column.  With an infinite
     ``confidence`` no neighbour is missed.
     """
     rows = np.flatnonzero(ids != own)
     width, done = len(rotated), 0
     partial = np.zeros(len(ids))
-    bound = np.inf
+    # On vectors of one length a score to reach is a distance to keep.
+    bound = (query**2).sum() + longest**2 - 2 * least
     for upto in (*(c for c in COLUMNS if c < width), width):
         partial[rows] += ((rotated[done:upto, rows] - rotated_query[done:upto, None])**2).sum(0)
         done = upto
-        if bound == np.inf and len(rows) > k:
+        if upto == min(COLUMNS[0], width) and len(rows) > k:
             # The nearest so far set the distance to beat: that of the k-th best exact score.
             seeds = rows[np.argpartition(partial[rows], k - 1)[:k]]
-            bound = ((rotated[:, seeds] - rotated_query[:, None])**2).sum(0).max()
+            bound = min(bound, ((rotated[:, seeds] - rotated_query[:, None])**2).sum(0).max())
         # A partial distance above the whole bound rules a candidate out for certain.
         share = min(1.0, done / width * (1 + confidence / np.sqrt(done))**2) if done < width else 1.0
         rows = rows[partial[rows] <= bound * share * (1 + 1e-9) + 1e-12]
-    return best(ids, vectors, rows, query, k)
+    rows, scores = best(ids, vectors, rows, query, k)
+    return rows[scores >= least], scores[scores >= least]
 
 
 def probes_needed(places: np.ndarray, recall: float) -> int | None:
@@ -124,7 +131,8 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec
 
     Returns ``query_id, rank, vec_id, score``, ties to the smaller id; a row is
     no neighbour of its own.  At least ``recall`` of the true neighbours are found,
-    as measured on up to ``TRIALS`` of the queries.  Rows without an id, unusable
+    as measured on up to ``TRIALS`` of the queries.  An id asks once and is found once, however
+    many rows repeat it; of different vectors under one id any may be the one compared.  Rows without an id, unusable
     vectors (see ``usable``) and vectors of another length than most take no part.
     """
     spark = vectors.sparkSession
@@ -153,10 +161,21 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec
                 part = batch.iloc[start:start + 1024]
                 yield part.assign(probed=list(nearest_lists(np.stack(part["vector"]), centres)[:, :probes]))
 
-    asked = (filed.where("asks").select("id", "vector").mapInPandas(ask, "id long, vector array<double>, probed array<int>")
-             .select("id", "vector", F.explode("probed").alias("list")))
-    found = search_lists(filed, asked, longest, k, confidence)
-    return top(found, k).select("query_id", "rank", "vec_id", "score")
+    asked = stored(filed.where("asks").groupBy("id").agg(F.min("vector").alias("vector"))
+                   .mapInPandas(ask, "id long, vector array<double>, probed array<int>"), "asked")
+    found, done = None, 0
+    while done < probes:
+        upto = max(1, ROUND * done)
+        now = asked.select("id", "vector", F.explode(F.slice("probed", done + 1, upto - done)).alias("list"))
+        if found is None:
+            now = now.withColumn("least", F.lit(float("-inf")))
+        else:
+            least = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("least"))
+            now = now.join(least, "id", "left").fillna({"least": float("-inf")})
+        more = search_lists(filed, now, longest, k, confidence)
+        found = stored(top(more if found is None else found.drop("rank").unionByName(more), k), "found")
+        done = upto
+    return found.select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_lists(queries: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -167,6 +186,8 @@ def nearest_lists(queries: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def top(found: DataFrame, k: int) -> DataFrame:
     """The ``k`` best rows of each query, with their ``rank``."""
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    if "list" not in found.columns:
+        found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
@@ -193,9 +214,11 @@ def measured_effort(filed: DataFrame, centres: np.ndarray, longest: float, k: in
     if not true:
         return 1, CONFIDENCE
     place = {own: np.argsort(order) for own, order in zip(trials, nearest_lists(np.stack(list(trials.values())), centres))}
+    # The search ends with the score of the last true neighbour as the one to reach.
+    least = {own: min(r["score"] for r in true if r["query_id"] == own) for own in {r["query_id"] for r in true}}
     asked = filed.sparkSession.createDataFrame(
-        [(own, trials[own].tolist(), at) for own, at in sorted({(r["query_id"], r["list"]) for r in true})],
-        "id long, vector array<double>, list int")
+        [(own, trials[own].tolist(), at, least[own]) for own, at in sorted({(r["query_id"], r["list"]) for r in true})],
+        "id long, vector array<double>, list int, least double")
     wanted = filed.sparkSession.createDataFrame([(r["query_id"], r["vec_id"]) for r in true], "query_id long, vec_id long")
     seen = {tuple(r) for r in search_lists(filed, asked, longest, k, CONFIDENCE)
             .join(F.broadcast(wanted), ["query_id", "vec_id"]).select("query_id", "vec_id").collect()}
@@ -212,31 +235,35 @@ def measured_effort(filed: DataFrame, centres: np.ndarray, longest: float, k: in
 
 
 def search_lists(filed: DataFrame, asked: DataFrame, longest: float, k: int, confidence: float) -> DataFrame:
-    """The ``k`` best of every block of the lists that ``asked`` (``id, vector, list``) names: ``query_id, vec_id, score``."""
+    """The ``k`` best of every block of the lists that ``asked`` (``id, vector, list, least``) names: ``query_id, vec_id, score``.
+
+    Nothing below a query's ``least`` score is returned.
+    """
     # Large lists, and lists with many queries, are split into blocks; every pair of blocks is a task's work.
     parts = (filed.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
              .join(asked.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("askers")), "list"))
 
-    def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
+    def dealt(df: DataFrame, own: str, other: str, *columns: str) -> DataFrame:
         mine = F.pmod(F.xxhash64("id"), F.col(own)).cast("int").alias(own)
         return df.join(F.broadcast(parts), "list").select(
-            *(F.col(c).alias(c) for c in ("id", "vector", "list")), mine, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other))
+            "id", "vector", *columns, "list", mine, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other))
 
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(left) and len(right):
+            left = left.drop_duplicates("id")
             ids, data = left["id"].to_numpy(), np.stack(left["vector"])
             asking = np.stack(right["vector"])
             width = data.shape[1] + 1
             turn = np.linalg.qr(np.random.default_rng(0).standard_normal((width, width)))[0]
             by_column = np.ascontiguousarray((lengthened(data, longest) @ turn).T)
             turned = lengthened(asking, None) @ turn
-            for own, query, rotated_query in zip(right["id"], asking, turned):
-                near, scores = scan(ids, data, own, query, by_column, rotated_query, k, confidence)
+            for own, query, rotated_query, least in zip(right["id"], asking, turned, right["least"]):
+                near, scores = scan(ids, data, own, query, by_column, rotated_query, k, confidence, least, longest)
                 found.append(pd.DataFrame({"query_id": own, "vec_id": ids[near], "score": scores}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     key = ["list", "blocks", "askers"]
     return (dealt(filed, "blocks", "askers").groupBy(*key)
-            .cogroup(dealt(asked, "askers", "blocks").groupBy(*key))
+            .cogroup(dealt(asked, "askers", "blocks", "least").groupBy(*key))
             .applyInPandas(search, "query_id long, vec_id long, score double"))

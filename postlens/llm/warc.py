@@ -45,7 +45,8 @@ def write_warc(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     """Write ``pages`` (``page_id, url, html``) as gzip-compressed WARC files into the folder ``path``.
 
     Of pages with equal payloads of ``least_bytes`` or more, the one with the
-    largest ``page_id`` is the response.  NULL html is an empty payload, a NULL url an
+    largest ``page_id`` is the response.  Where a ``page_id`` repeats, each of its payloads counts on
+    its own, so every distinct payload is written.  NULL html is an empty payload, a NULL url an
     empty one.  Pages without a ``page_id`` are responses that none refers to.
     """
     html = F.coalesce("html", F.lit(""))
@@ -54,7 +55,7 @@ def write_warc(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     first = (keys.where(F.col("size") >= least_bytes).groupBy("digest")
              .agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n"))
     repeats = (keys.where(F.col("size") >= least_bytes).join(first, "digest").where("page_id != original")
-               .select("page_id", "original").distinct())
+               .select("page_id", "digest", "original").distinct())
 
     again = F.col("original").isNotNull()
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}Content-Length: "),
@@ -65,12 +66,13 @@ def write_warc(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
         _line("WARC-Record-ID", _page(F.col("page_id"))),
         _line("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         _line("WARC-Target-URI", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "")),
-        _line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), base32_sha1(body))),
+        _line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
         F.when(again, F.concat(_line("WARC-Refers-To", _page(F.col("original"))), _line("WARC-Profile", F.lit(PROFILE))))
         .otherwise(""),
         _line("Content-Type", F.lit("application/http; msgtype=response")),
         _line("Content-Length", F.octet_length(block).cast("string")), F.lit(CRLF), block)
-    (pages.select("page_id", "url", "html").join(repeats, "page_id", "left").select(record.alias("value"))
+    (pages.select("page_id", "url", "html", base32_sha1(body).alias("digest"))
+     .join(repeats, ["page_id", "digest"], "left").select(record.alias("value"))
      .write.option("lineSep", BREAK).option("compression", "gzip").text(path))
 
 
@@ -85,7 +87,8 @@ class WarcReader(DataSourceReader):
                "target_uri": "WARC-Target-URI", "refers_to": "WARC-Refers-To"}
 
     def __init__(self, options: dict):
-        self.path = options["path"]
+        # Hadoop's name for the scheme; the file library knows it as s3.
+        self.path = options["path"].replace("s3a://", "s3://", 1)
         self.payloads = options.get("payloads", "true").lower() == "true"
         self.wanted: list[tuple[str, frozenset]] = []
 
