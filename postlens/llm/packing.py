@@ -11,12 +11,14 @@ from __future__ import annotations
 import os
 import struct
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +30,8 @@ SEQUENCE = 2048
 SEPARATOR = 0
 # Pieces packed by one task; each task leaves a few sequences partly filled.
 PIECES_PER_TASK = 50_000
-# Bytes of words and ids remembered by a worker before it starts afresh, with what Python adds to each word.
-MEMO_BYTES, WORD_COST = 96 << 20, 200
+# Bytes of words and ids in each of a worker's two memories, the present and the last one, with what Python adds to each word.
+MEMO_BYTES, WORD_COST = 128 << 20, 200
 # Letters below this one are lower-cased and composed the same way everywhere.
 LATIN_END = "\u012c"
 # Byte-level tokenizers write the bytes 80-A0 and AD as the letters from U+0122 on.
@@ -49,30 +51,35 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.memo: dict[str, bytes] = {"": b""}
+        self.last: dict[str, bytes] = {}
         self.held = 0
 
     def _encode_stems(self, stems: list[str]) -> None:
         """Remember the ids of ``stems``; plain Latin letters go straight to the merge model."""
-        merge = self.tokenizer.model.tokenize
+        merge, memo, other = self.tokenizer.model.tokenize, self.memo, []
         for stem in stems:
-            if stem.isalpha() and max(stem) < LATIN_END:
+            if stem.isalpha() and (stem.isascii() or max(stem) < LATIN_END):
                 text = stem.lower()
                 if not text.isascii():
                     text = text.encode().decode("latin-1").translate(BYTE_LETTERS)
-                ids = [t.id for t in merge(text)]
-                self.memo[stem] = struct.pack(f"<{len(ids)}I", *ids)
-        other = [stem for stem in stems if stem not in self.memo]
+                memo[stem] = array("i", [t.id for t in merge(text)]).tobytes()
+            else:
+                other.append(stem)
         for stem, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
-            ids = found.ids
-            self.memo[stem] = struct.pack(f"<{len(ids)}I", *ids)
+            memo[stem] = array("i", found.ids).tobytes()
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        words = [t.replace("\n", " ").split(" ") for t in texts]
+    def ids_of(self, words: list[str]) -> list[bytes]:
+        """The ids of different words."""
         if self.held > MEMO_BYTES:
-            self.memo, self.held = {"": b""}, 0
+            self.memo, self.last, self.held = {"": b""}, self.memo, 0
+        new = set(words).difference(self.memo)
+        # At most an id, of four bytes, for each byte of a word.
+        self.held += WORD_COST * len(new) + 10 * sum(map(len, new))
+        again = new & self.last.keys()
+        self.memo.update(zip(again, map(self.last.__getitem__, again)))
         # A full stop or comma after a letter is a token of its own, so words share their stems.
         parts = {}
-        for word in set().union(*words).difference(self.memo):
+        for word in new - again:
             stem = word[:-1]
             # Lower-casing may end a word in a combining mark, which takes the full stop to itself.
             split = word[-1] in ".," and stem[-1:].isalpha() and stem[-1].lower()[-1].isalpha()
@@ -81,9 +88,15 @@ class WordEncoder:
         for word, (stem, mark) in parts.items():
             if mark:
                 self.memo[word] = self.memo[stem] + self.memo[mark]
-            self.held += WORD_COST + len(word) + len(self.memo[word])
-        known = self.memo.__getitem__
-        return (b"".join(map(known, w)) for w in words)
+        return list(map(self.memo.__getitem__, words))
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text; NULL has none."""
+        words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        coded = words.flatten().dictionary_encode()
+        ids = id_lists(self.ids_of(coded.dictionary.to_numpy(zero_copy_only=False).tolist())).take(coded.indices)
+        data, ends = ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy() - words.offsets[0].as_py()]
+        return (data[start:end].tobytes() for start, end in zip(ends, ends[1:]))
 
 
 @cache
@@ -103,10 +116,10 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, size: int = SEQUENCE) ->
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, key = word_encoder(tokenizer_json), TaskContext.get().partitionId() << 36
         for batch in batches:
-            for first in range(0, batch.num_rows, 200):
-                some = batch.slice(first, 200)
+            for first in range(0, batch.num_rows, 500):
+                some = batch.slice(first, 500)
                 rows, parts = [], []
-                for row, ids in enumerate(encoder.encode([t or "" for t in some.column("text").to_pylist()])):
+                for row, ids in enumerate(encoder.encode(some.column("text"))):
                     ids += end
                     for piece, at in enumerate(range(0, len(ids), 4 * size)):
                         parts.append(ids[at:at + 4 * size])

@@ -8,13 +8,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from postlens.llm import language_id, packing, personal_data, pieces, simhash, toxicity, vector_search
 
 # Texts made up for these tests.
-ODD_TEXTS = ["", " ", "a", "Don't stop. e.g., U.S.A. x..,", "ÀÉî ñandú, İstanbul. ΑΣ, é.", "<|endoftext|>. b", "tab\tnew\n\nline",
+ODD_TEXTS = ["", " ", "a", "Don't stop. e.g., U.S.A. x..,", "ÀÉî ñandú, İstanbul. ΑΣ, é.", "Dİ. SALİ, Aİ", "<|endoftext|>. b", "tab\tnew\n\nline",
              "  two  spaces ", "日本語 \U0001f600 ok", "a" * 300, "1234567 == !!!??? ((", "if (x) {\r\n  return 5;\r\n}"]
 
 
@@ -42,7 +43,7 @@ def test_some_mask_hides_any_few_bits():
 def test_word_encoder_gives_the_tokenizers_ids():
     encoder = packing.WordEncoder(packing.read_tokenizer(tokenizer_file("word_bpe_49k.json")))
     want = encoder.tokenizer.encode_batch(ODD_TEXTS, add_special_tokens=False)
-    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(ODD_TEXTS)] == [w.ids for w in want]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(ODD_TEXTS))] == [w.ids for w in want]
 
 
 def test_packing_fills_sequences_well():
