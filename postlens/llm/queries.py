@@ -13,7 +13,9 @@ from postlens.llm import (
     packing,
     personal_data,
     pieces,
+    sharding,
     simhash,
+    token_alignment,
     toxicity,
     vector_search,
     warc,
@@ -98,3 +100,19 @@ def piece_encoded_documents(spark: SparkSession, root: str, tokenizer_folder: st
     model = pieces.read_pieces(tokenizer_path("piece_bpe_32k.model", tokenizer_folder))
     return pieces.encode_documents(read(spark, root, "documents"), *model, verify=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids_crc32", "restored")
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in 40 shards whose numbers of rows are at most one apart.
+
+    ``grown_shard`` is NULL: where balance is guaranteed, a row's shard depends on the other rows too.
+    """
+    return sharding.shard_documents(read(spark, root, "documents"), shards=40).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def aligned_documents(spark: SparkSession, root: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level tokenizer and of a piece model line up in every document."""
+    words = packing.read_tokenizer(tokenizer_path("byte_bpe_50k.json", tokenizer_folder))
+    with open(tokenizer_path("piece_bpe_32k.model", tokenizer_folder), "rb") as file:
+        return token_alignment.align_tokenizers(read(spark, root, "documents"), words, file.read())[0]

@@ -246,7 +246,7 @@ def search_lists(filed: DataFrame, asked: DataFrame, longest: float, k: int, con
     def dealt(df: DataFrame, own: str, other: str, *columns: str) -> DataFrame:
         mine = F.pmod(F.xxhash64("id"), F.col(own)).cast("int").alias(own)
         return df.join(F.broadcast(parts), "list").select(
-            "id", "vector", *columns, "list", mine, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other))
+            *(F.col(c).alias(c) for c in ("id", "vector", *columns, "list")), mine, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other))
 
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         found = []
