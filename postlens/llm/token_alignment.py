@@ -19,7 +19,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
-from itertools import accumulate, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,18 +29,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm.storage import stored
+from postlens.llm.token_ids import id_lists
 
 BLOCK = 8192  # documents of one bitmap
 FULL = BLOCK // 8  # bytes of a bitmap; smaller sets are lists of 16-bit numbers
 ENTRIES = 4_000_000  # links of a block held at a time; a block of longer documents ends early
 SLICE = 500  # texts aligned at a time
-MEMO_BYTES, WORD_COST = 96 << 20, 500  # words remembered, in each of two generations
+MEMO_BYTES, WORD_COST = 96 << 20, 250  # words remembered, in each of two generations
 SHIFT = 15  # bits of the second id in the number of a pair
 WHITE = "\t-\r \x85\xa0  -     　"
 # A word starts with a space that follows no other white space; the text's own first space was put there.
 INNER = re.compile(f"(?:^|[{WHITE}]) ")
 BORDER = re.compile(f"(?<=[^{WHITE}]) ")
 BYTE = re.compile("<0x([0-9A-F]{2})>")
+BROKEN = 1 << 30  # stands for a word that a tokenizer does not give back as it was
 DOCS = "block long, pos int, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string"
 
 
@@ -63,47 +65,71 @@ class WordAligner:
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         letters = byte_letters()
-        vocabulary = {i: token for token, i in self.a.get_vocab().items()}
-        self.a_bytes = {i: bytes(letters[c] for c in t) if all(c in letters for c in t) else t.encode()
-                        for i, t in vocabulary.items()}
+        vocabulary = sorted((i, token) for token, i in self.a.get_vocab().items())
+        self.a_bytes = [bytes(map(letters.__getitem__, t)) if letters.keys() >= set(t) else t.encode() for _, t in vocabulary]
         pieces = map(self.b.id_to_piece, range(self.b.get_piece_size()))
-        self.b_bytes = [bytes([int(m[1], 16)]) if (m := BYTE.fullmatch(p)) else p.replace("▁", " ").encode()
-                        for p in pieces]
+        self.b_bytes = [bytes([int(m[1], 16)]) if (m := BYTE.fullmatch(p)) else p.replace("▁", " ").encode() for p in pieces]
         self.space = self.b.piece_to_id("▁")
-        # word -> its groups as text, and (tokens a, tokens b, groups, *pairs) as 32-bit integers
-        self.memo: dict[str, tuple[str, bytes]] = {}
-        self.last: dict[str, tuple[str, bytes]] = {}
+        self.of_b = 2 * len(self.a_bytes)
+        # What a token adds to the written form of its group, by code: twice its id (from ``of_b`` on for b), and 1 if it is the last.
+        self.written = pa.array([f"{i}{end}" for ids, last in ((self.a_bytes, "|"), (self.b_bytes, ";"))
+                                 for i in range(len(ids)) for end in (",", last)])
+        # word -> the codes of its tokens by group, then its pairs as -1 - pair, all as 32-bit integers
+        self.memo: dict[str, bytes] = {}
+        self.last: dict[str, bytes] = {}
         self.held = 0
 
-    def align(self, word: str, a: list[int], b: list[int]) -> tuple[str, bytes]:
-        """The groups of one word; a first number below zero marks a word that does not read back."""
-        data = b" " + word.encode()
-        of_a, of_b = list(map(self.a_bytes.__getitem__, a)), list(map(self.b_bytes.__getitem__, b))
-        if b"".join(of_a) != data or b"".join(of_b) != data:
-            return "", np.array([-1, 0, 0], "<i4").tobytes()
-        if len(a) == len(b) == 1:
-            return f"{a[0]}|{b[0]}", np.array([1, 1, 1, a[0] << SHIFT | b[0]], "<i4").tobytes()
-        ends_b = {end: i for i, end in enumerate(accumulate(map(len, of_b)), 1)}
-        groups, pairs, i, j = [], [], 0, 0
-        for k, end in enumerate(accumulate(map(len, of_a)), 1):
-            if (m := ends_b.get(end)) is not None:
-                groups.append(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}")
-                pairs += [x << SHIFT | y for x in a[i:k] for y in b[j:m]]
-                i, j = k, m
-        return ";".join(groups), np.array([len(a), len(b), len(groups), *pairs], "<i4").tobytes()
-
-    def aligned(self, words: list[str]) -> list[tuple[str, bytes]]:
+    def align(self, words: list[str]) -> list[bytes]:
+        """Align new words, all at once: laid end to end, their tokens still end at the same bytes."""
+        a = [e.ids for e in self.a.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
+        # The piece model puts the space there itself, but for an empty word.
+        b = [ids or [self.space] for ids in self.b.encode(words, num_threads=1)]
+        data = [b" " + w.encode() for w in words]
+        good = np.ones(len(words), bool)
+        for tokens, known in ((a, self.a_bytes), (b, self.b_bytes)):
+            if b"".join(map(known.__getitem__, chain.from_iterable(tokens))) != b"".join(data):
+                good &= [b"".join(map(known.__getitem__, ids)) == d for ids, d in zip(tokens, data)]
+        out = np.full(len(words), np.array([BROKEN], "<i4").tobytes(), object)
+        if good.any():
+            out[good] = self._linked([x for x, g in zip(a, good) if g], [x for x, g in zip(b, good) if g])
+        return out.tolist()
+
+    def _linked(self, a: list[list[int]], b: list[list[int]]) -> list[bytes]:
+        ids, ends, sizes = [], [], []
+        for tokens, known in ((a, self.a_bytes), (b, self.b_bytes)):
+            sizes.append(np.fromiter(map(len, tokens), np.int64, len(tokens)))
+            ids.append(np.fromiter(chain.from_iterable(tokens), np.int64, sizes[-1].sum()))
+            ends.append(np.cumsum(np.fromiter(map(len, known), np.int64, len(known))[ids[-1]]))
+        last = [other[np.searchsorted(other, own)] == own for own, other in (ends, ends[::-1])]
+        group = [np.cumsum(x) - x for x in last]
+        count = [np.bincount(g) for g in group]
+        first = [np.cumsum(c) - c for c in count]
+
+        # In the written form the tokens of a come before those of b in each group.
+        start = np.cumsum(count[0] + count[1]) - count[0] - count[1]
+        codes = np.empty(len(ids[0]) + len(ids[1]), "<i4")
+        codes[start[group[0]] + np.arange(len(ids[0])) - first[0][group[0]]] = 2 * ids[0] + last[0]
+        codes[(start + count[0])[group[1]] + np.arange(len(ids[1])) - first[1][group[1]]] = self.of_b + 2 * ids[1] + last[1]
+
+        partners = count[1][group[0]]  # of every token of a
+        ends_at = np.cumsum(partners)
+        partner = np.arange(ends_at[-1]) - np.repeat(ends_at - partners - first[1][group[0]], partners)
+        pairs = (-1 - (np.repeat(ids[0], partners) << SHIFT | ids[1][partner])).astype("<i4")
+
+        token_ends, pair_ends = np.cumsum(sizes[0] + sizes[1]), ends_at[np.cumsum(sizes[0]) - 1]
+        codes, pairs = codes.tobytes(), pairs.tobytes()
+        return [codes[4 * i:4 * j] + pairs[4 * k:4 * m] for i, j, k, m in zip(
+            [0, *token_ends.tolist()], token_ends.tolist(), [0, *pair_ends.tolist()], pair_ends.tolist())]
+
+    def aligned(self, words: list[str]) -> list[bytes]:
         """The alignments of different words."""
         if self.held > MEMO_BYTES:
             self.memo, self.last, self.held = {}, self.memo, 0
         new = set(words).difference(self.memo)
         again = new & self.last.keys()
         self.memo.update(zip(again, map(self.last.__getitem__, again)))
-        fresh = list(new - again)
-        of_a = self.a.encode_batch_fast([" " + w for w in fresh], add_special_tokens=False)
-        of_b = self.b.encode(fresh, num_threads=1)  # puts the space there itself, but for an empty word
-        for word, a, b in zip(fresh, of_a, of_b):
-            self.memo[word] = self.align(word, a.ids, b or [self.space])
+        if fresh := list(new - again):
+            self.memo.update(zip(fresh, self.align(fresh)))
         self.held += WORD_COST * len(new) + 20 * sum(map(len, new))
         return list(map(self.memo.__getitem__, words))
 
@@ -114,39 +140,26 @@ def word_aligner(byte_tokenizer: str, piece_model: bytes) -> WordAligner:
     return WordAligner(byte_tokenizer, piece_model)
 
 
-def int_lists(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """32-bit integers of all ``parts`` in a row, and where each part starts (and the last ends)."""
-    return np.frombuffer(b"".join(parts), "<i4"), np.cumsum([0, *(len(p) // 4 for p in parts)])
-
-
 def align_texts(aligner: WordAligner, texts: list[str | None]) -> tuple[list[tuple], np.ndarray, np.ndarray]:
     """For every text its counts and groups, and for all links the number of the text and of the pair."""
     words = [(BORDER.split(t) if INNER.search(t) else t.split(" ")) if t else [] for t in texts]
-    sizes = np.array([len(w) for w in words])
     coded = pa.array(list(chain.from_iterable(words)), pa.string()).dictionary_encode()
     found = aligner.aligned(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-    index = coded.indices.to_numpy()
-    text_of = np.repeat(np.arange(len(texts)), sizes)
-
-    numbers, starts = int_lists([ints for _, ints in found])
-    heads = numbers[starts[:-1, None] + np.arange(3)] if len(found) else np.zeros((0, 3), int)
-    broken = np.bincount(text_of, heads[index, 0] < 0, len(texts)) > 0
-    sums = [np.where(broken, 0, np.bincount(text_of, heads[index, i], len(texts))).astype(np.int64) for i in range(3)]
-
-    lists = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(numbers)).take(coded.indices)
-    ends = lists.offsets.to_numpy()
-    values = lists.values.to_numpy()
-    is_pair = np.ones(len(values), bool)
-    for i in range(3):
-        is_pair[ends[:-1] + i] = False
-    is_pair &= ~np.repeat(broken[text_of], np.diff(ends))
-    linked, pairs = np.repeat(text_of, np.diff(ends))[is_pair], values[is_pair]
-
-    strings = pa.array([groups for groups, _ in found], pa.string()).take(coded.indices)
-    groups = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]).astype(np.int32)), strings), ";")
-    rows = list(zip(*(s.tolist() for s in sums), np.bincount(linked, minlength=len(texts)).tolist(),
-                    ["" if bad else g for bad, g in zip(broken, groups.to_pylist())]))
-    return rows, linked, pairs
+    lists = id_lists(found).take(coded.indices)
+    numbers = lists.values.to_numpy()
+    ends = lists.offsets.to_numpy()[np.cumsum([0, *map(len, words)])]  # of each text's numbers
+    text_of = np.repeat(np.arange(len(texts)), np.diff(ends))
+    fine = ~(np.bincount(text_of[numbers == BROKEN], minlength=len(texts)) > 0)[text_of]
+    is_token, is_pair = fine & (numbers >= 0), fine & (numbers < 0)
+
+    codes, token_text = numbers[is_token], text_of[is_token]
+    of_b = codes >= aligner.of_b
+    linked, pairs = text_of[is_pair], -1 - numbers[is_pair]
+    counts = [np.bincount(t, minlength=len(texts)).tolist()
+              for t in (token_text[~of_b], token_text[of_b], token_text[of_b & (codes % 2 == 1)], linked)]
+    starts = np.cumsum([0, *np.bincount(token_text, minlength=len(texts))]).astype(np.int32)
+    groups = pc.binary_join(pa.ListArray.from_arrays(pa.array(starts), aligner.written.take(pa.array(codes))), "")
+    return list(zip(*counts, pc.utf8_rtrim(groups, ";").to_pylist())), linked, pairs
 
 
 def document_sets(pairs: np.ndarray, positions: np.ndarray) -> Iterator[tuple[np.ndarray, pa.Array]]:
