@@ -38,11 +38,11 @@ def scored(posts: DataFrame, lexicon: Lexicon, text_col: str = "text") -> DataFr
 
 
 def enrich_posts(posts: DataFrame, stop: StopList, lexicon: Lexicon, lang: str | None = "en",
-                 intents: Column | None = None) -> DataFrame:
+                 intents: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """The enriched record of every post whose ``lang`` equals ``lang`` exactly.
 
     ``intents`` defaults to the constant ``UnKnown``; pass a column (from a
-    model's prediction) to tag real intents.
+    model's prediction) to tag real intents.  ``keep`` names further columns to pass on.
     """
     if lang is not None:
         posts = posts.where(F.col("lang") == lang)
@@ -52,11 +52,12 @@ def enrich_posts(posts: DataFrame, stop: StopList, lexicon: Lexicon, lang: str |
         geo_info(F.col("place_name"), F.col("country"), F.col("latitude"), F.col("longitude")).alias("geo_info"),
         clean_text(F.col("text")).alias("text"),
         (intents if intents is not None else F.lit(UNKNOWN_INTENT)).alias("intents"),
+        *keep,
     )
     df = with_stop_words_removed(df, "text", stop)
     df = with_lexicon_score(df, "text", lexicon, "_score")
     df = df.withColumn("sentiment", polarity_name(polarity(F.col("_score"))))
-    return df.select(*ENRICHED_COLUMNS)
+    return df.select(*ENRICHED_COLUMNS, *keep)
 
 
 def record_line() -> Column:

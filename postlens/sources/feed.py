@@ -72,7 +72,7 @@ def flat_statuses(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("kind") == "status").select("line_id", "received_at", *_flat_fields())
 
 
-def ingest_rows(classified: DataFrame) -> DataFrame:
+def ingest_rows(classified: DataFrame, *more: str) -> DataFrame:
     """Every line in one layout: flat status fields, the raw ``value`` (kept for
     junk and notices) and ``kind``.
 
@@ -81,7 +81,13 @@ def ingest_rows(classified: DataFrame) -> DataFrame:
     pushed below the parse and repeat it).
     """
     raw = F.when(F.col("kind").isin("junk", "notice"), F.col("value"))
-    return classified.select("line_id", "received_at", *_flat_fields(), raw.alias("value"), "kind")
+    return classified.select("line_id", "received_at", *_flat_fields(), raw.alias("value"), "kind", *more)
+
+
+def change_rows(classified: DataFrame) -> DataFrame:
+    """``ingest_rows`` with ``deleted_id``: the post that a delete notice names."""
+    deleted = F.when(F.col("kind") == "notice", F.col("doc.delete.status.id"))
+    return ingest_rows(classified.withColumn("deleted_id", deleted), "deleted_id")
 
 
 def junk_lines(classified: DataFrame) -> DataFrame:

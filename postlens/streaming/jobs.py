@@ -21,7 +21,9 @@ them off the JVM heap at scale.
 
 from __future__ import annotations
 
-from typing import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +34,11 @@ from postlens import schemas
 from postlens.operators.enrich import enrich_posts, record_line, report_line, scored
 from postlens.operators.words import count_words, word_occurrences
 from postlens.plans import _duckdb as D
+from postlens.sinks.batches import TARGET_BYTES, BatchTable, batch_folder, file_system, read_batches
 from postlens.sources import feed
 from postlens.sources.wordlists import Lexicon, StopList
 from postlens.streaming.dedupe import new_arrivals, running_first_arrivals
+from postlens.streaming.rescale import carried, not_counted
 
 LIVE_TRIGGER = {"processingTime": "5 seconds"}
 REPLAY_TRIGGER = {"availableNow": True}
@@ -79,15 +83,6 @@ def per_batch(df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint
     return _writer(df, checkpoint_dir, trigger, mode).foreachBatch(write).start()
 
 
-def batch_folder(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch_id={batch_id}"
-
-
-def read_batches(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The rows that a per-batch job has written to ``sink_dir``."""
-    return spark.read.parquet(sink_dir).drop("batch_id")
-
-
 def _english(stream: DataFrame) -> DataFrame:
     """English posts without the columns that enrichment does not read."""
     return stream.where(F.col("lang") == "en").drop("received_at", "user_id")
@@ -95,19 +90,23 @@ def _english(stream: DataFrame) -> DataFrame:
 
 def start_enrich(spark: SparkSession, source: str | DataFrame, stop: StopList, lexicon: Lexicon, sink_dir: str,
                  checkpoint_dir: str, trigger: dict | None = None,
-                 max_files_per_trigger: int | None = None, fmt: str = "parquet") -> StreamingQuery:
+                 max_files_per_trigger: int | None = None, fmt: str = "parquet", merge_every: int | None = None,
+                 target_bytes: int = TARGET_BYTES) -> StreamingQuery:
     """Enrich posts continuously, into one folder per batch (see ``read_batches``).
 
+    With ``merge_every``, the small files of that many batches are merged into files of about ``target_bytes``
+    each time; ``sinks.batches.merge_batches`` does the same for a stream that has stopped.
+
     ``fmt`` is ``parquet`` (default), ``json`` or ``orc`` for the records, or
     ``text`` for one ``Extract(...)`` line per record.  Each batch is enriched as
     a table, so word lists of any length can be joined to it.
     """
 
+    table = BatchTable(sink_dir, fmt, merge_every, target_bytes)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         records = enrich_posts(batch, stop, lexicon)
-        if fmt == "text":
-            records = records.select(record_line().alias("value"))
-        records.write.mode("overwrite").format(fmt).save(batch_folder(sink_dir, batch_id))
+        table.write(records.select(record_line().alias("value")) if fmt == "text" else records, batch_id)
 
     return per_batch(_english(_posts(spark, source, max_files_per_trigger)), write, checkpoint_dir, trigger)
 
@@ -145,13 +144,26 @@ def running_word_counts(stream: DataFrame, stop: StopList) -> DataFrame:
     return count_words(word_occurrences(stream, stop))
 
 
-def start_snapshots(totals: DataFrame, snapshot_dir: str, checkpoint_dir: str,
-                    trigger: dict | None = None, line: Callable | None = None) -> StreamingQuery:
-    """Write the complete table of running totals after every batch as its own snapshot."""
+def snapshot_folder(root: str, batch_id: int, keep: int | None) -> str:
+    """Where a batch's snapshot goes: a folder of its own or, if only some are kept, the next of ``keep`` + 1 slots."""
+    return batch_folder(root, batch_id) if keep is None else f"{root.rstrip('/')}/slot={batch_id % (keep + 1)}"
+
+
+def start_snapshots(totals: DataFrame, snapshot_dir: str, checkpoint_dir: str, trigger: dict | None = None,
+                    line: Callable | None = None, keep: int | None = None) -> StreamingQuery:
+    """Write the complete table of running totals after every batch as its own snapshot.
+
+    With ``keep`` only the latest snapshots stay (see ``read_snapshots``).  A new one takes the place of the one that
+    expired a batch ago, so storage stays the same, also across restarts, and readers have a batch's time to finish.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = batch.withColumn("line", line()) if line else batch
-        out.write.mode("overwrite").parquet(batch_folder(snapshot_dir, batch_id))
+        if keep is None:
+            out.write.mode("overwrite").parquet(batch_folder(snapshot_dir, batch_id))
+        else:
+            (out.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id")
+             .option("partitionOverwriteMode", "static").parquet(snapshot_folder(snapshot_dir, batch_id, keep)))
 
     return per_batch(totals, write, checkpoint_dir, trigger, mode="complete")
 
@@ -171,13 +183,35 @@ def count_line() -> "F.Column":
     return F.concat(F.col("word"), F.lit(" : "), F.col("n").cast("string"))
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
+    """Streams started inside spread their state over ``n`` partitions (None: as the session says)."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n or before))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def start_word_counts(spark: SparkSession, source: str | DataFrame, stop: StopList, snapshot_dir: str,
                       checkpoint_dir: str, trigger: dict | None = None, with_lines: bool = False,
-                      max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Running word counts over landed statuses, a complete snapshot per batch."""
-    stream = _posts(spark, source, max_files_per_trigger)
-    return start_snapshots(running_word_counts(stream, stop), snapshot_dir, checkpoint_dir, trigger,
-                           line=count_line if with_lines else None)
+                      max_files_per_trigger: int | None = None, keep: int | None = None,
+                      partitions: int | None = None) -> StreamingQuery:
+    """Running word counts over landed statuses, a complete snapshot per batch (the latest ``keep``, or all).
+
+    ``partitions`` is how many the totals are spread over, from the first batch on.  To change it later, carry
+    the totals over to a new checkpoint with ``rescale.carry_word_counts``: a run there adds to them.
+    """
+    stream, before = _posts(spark, source, max_files_per_trigger), carried(spark, checkpoint_dir)
+    if before is None:
+        totals = running_word_counts(stream, stop)
+    else:
+        rest = word_occurrences(stream.where(not_counted(before[1])), stop).withColumn("n", F.lit(1).cast("long"))
+        saved = read_landed(spark, f"{checkpoint_dir}/carried/totals", schemas.WORD_COUNTS)
+        totals = saved.unionByName(rest).groupBy("word").agg(F.sum("n").alias("n"))
+    with state_partitions(spark, partitions):
+        return start_snapshots(totals, snapshot_dir, checkpoint_dir, trigger, count_line if with_lines else None, keep)
 
 
 def start_word_count_updates(spark: SparkSession, source: str | DataFrame, stop: StopList, updates_dir: str,
@@ -188,21 +222,34 @@ def start_word_count_updates(spark: SparkSession, source: str | DataFrame, stop:
     return start_updates(running_word_counts(stream, stop), updates_dir, checkpoint_dir, trigger)
 
 
-def batch_ids(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids of the ``batch_id=N`` folders under ``root`` (a listing, no scan)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    names = [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
+def snapshots(spark: SparkSession, root: str) -> dict[int, str]:
+    """The folder of every finished snapshot under ``root`` by batch id, oldest first (a listing, no scan)."""
+    fs, path = file_system(spark, root)
+    found = {}
+    for folder in fs.listStatus(path) if fs.exists(path) else []:
+        place = folder.getPath()
+        if not folder.isDirectory() or not fs.exists(file_system(spark, f"{place}/_SUCCESS")[1]):
+            continue
+        inside = [f.getPath() for f in fs.listStatus(place)] if place.getName().startswith("slot=") else [place]
+        found |= {int(p.getName()[len("batch_id="):]): str(p) for p in inside if p.getName().startswith("batch_id=")}
+    return dict(sorted(found.items()))
 
 
 def last_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The snapshot of the highest batch id; only that batch's files are read."""
-    last = batch_ids(spark, snapshot_dir)[-1]
-    return spark.read.parquet(batch_folder(snapshot_dir, last))
+    found = snapshots(spark, snapshot_dir)
+    if not found:
+        raise ValueError(f"no batch has written a snapshot to {snapshot_dir} yet")
+    return spark.read.parquet(found[max(found)])
+
+
+def read_snapshots(spark: SparkSession, snapshot_dir: str, keep: int) -> DataFrame:
+    """The latest ``keep`` snapshots, each row with its ``batch_id``."""
+    found = list(snapshots(spark, snapshot_dir).items())[-keep:]
+    if not found:
+        raise ValueError(f"no batch has written a snapshot to {snapshot_dir} yet")
+    return reduce(DataFrame.unionByName, [spark.read.parquet(path).withColumn("batch_id", F.lit(b).cast("long"))
+                                          for b, path in found])
 
 
 def latest_updates(spark: SparkSession, updates_dir: str, key: str = "word") -> DataFrame:
@@ -226,19 +273,25 @@ def start_sentiment_counts(spark: SparkSession, source: str | DataFrame, lexicon
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running lexicon-sentiment counts of English rows, a complete snapshot per batch.
 
-    A snapshot adds the batch's counts to the snapshot before it, so a replayed
-    batch gives the same totals again.
+    The totals are kept in the checkpoint: in the stream's state or, for a lexicon too long to inline, which has to
+    be joined to each batch as a table, in a folder of totals beside it.
     """
+    english = _posts(spark, source, max_files_per_trigger).where(F.col("lang") == "en").select("text")
+    if lexicon.inline:
+        totals = scored(english, lexicon).groupBy("sentiment").agg(F.count(F.lit(1)).alias("n"))
+        return start_snapshots(totals, snapshot_dir, checkpoint_dir, trigger)
+    totals_dir = f"{checkpoint_dir}/totals"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         totals = scored(batch, lexicon).groupBy("sentiment").agg(F.count(F.lit(1)).alias("n"))
-        earlier = [b for b in batch_ids(spark, snapshot_dir) if b < batch_id]
+        earlier = [path for b, path in snapshots(spark, totals_dir).items() if b < batch_id]
         if earlier:
-            before = batch.sparkSession.read.parquet(batch_folder(snapshot_dir, earlier[-1]))
+            before = batch.sparkSession.read.parquet(earlier[-1])
             totals = totals.unionByName(before).groupBy("sentiment").agg(F.sum("n").alias("n"))
-        totals.write.mode("overwrite").parquet(batch_folder(snapshot_dir, batch_id))
+        totals.write.mode("overwrite").parquet(batch_folder(totals_dir, batch_id))
+        batch.sparkSession.read.parquet(batch_folder(totals_dir, batch_id)).write.mode("overwrite").parquet(
+            batch_folder(snapshot_dir, batch_id))
 
-    english = _posts(spark, source, max_files_per_trigger).where(F.col("lang") == "en").select("text")
     return per_batch(english, write, checkpoint_dir, trigger)
 
 
