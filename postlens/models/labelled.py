@@ -94,3 +94,15 @@ def hashed_frequencies(rows: DataFrame, key: str = "line_id", text_col: str = "t
     pairs = unpacked.select(key, F.posexplode("_p.indices").alias("_i", "slot"), "_p")
     tf = F.element_at(F.col("_p.values"), F.col("_i") + 1).cast("long")
     return pairs.select(key, "slot", tf.alias("tf"))
+
+
+def colliding_terms(known: DataFrame, terms: DataFrame, slots: int = HASH_SLOTS) -> DataFrame:
+    """The distinct ``term`` of ``terms`` whose slot a different term of ``known`` fills.
+
+    Each distinct term is hashed once, and a slot needs only its smallest and largest known term to decide.
+    """
+    def placed(df: DataFrame) -> DataFrame:
+        return hashed_frequencies(df.select("term").distinct().withColumn("text", F.col("term")), "term", "text", slots)
+
+    filled = placed(known).groupBy("slot").agg(F.min("term").alias("first"), F.max("term").alias("last"))
+    return placed(terms).join(filled, "slot").where("term != first or term != last").select("term")

@@ -46,6 +46,22 @@ def polarity_name(code: str) -> str:
     return f"CASE {code} WHEN 0 THEN 'negative' WHEN 2 THEN 'neutral' WHEN 4 THEN 'positive' END"
 
 
+def enriched_columns(post: str) -> str:
+    """The columns of the enriched record of a row ``post`` of statuses (needs ``stop`` and ``lex``)."""
+    text = f"{post}.text"
+    return f"""{post}.post_id,
+         strftime(timezone('UTC', {post}.created_at), '%Y-%m-%dT%H:%M:%SZ') AS created_at,
+         'Place: ' || coalesce({post}.place_name, 'PLACE NAME NOT FOUND')
+         || '; Country: ' || coalesce({post}.country, 'COUNTRY NAME NOT FOUND')
+         || '; latlon: ' || CASE WHEN {post}.latitude IS NULL OR {post}.longitude IS NULL THEN 'COORDINATES NOT FOUND'
+                                 ELSE CAST({post}.latitude AS VARCHAR) || ',' || CAST({post}.longitude AS VARCHAR) END AS geo_info,
+         {clean(text)} AS text,
+         CASE WHEN {text} IS NULL THEN NULL
+              ELSE array_to_string({without_stop(tokens(clean(text)))}, ' ') END AS stop_word_removed_text,
+         'UnKnown' AS intents,
+         {polarity_name(polarity(score(text)))} AS sentiment"""
+
+
 def first_arrival(columns: str, where: str = "TRUE") -> str:
     """One row per post: its earliest delivery (ties by the listed columns, NULL first)."""
     order = ", ".join(f"{c.strip()} NULLS FIRST" for c in columns.split(","))

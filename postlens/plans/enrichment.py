@@ -71,17 +71,7 @@ def enriched_upsert(spark: SparkSession, root: str, target_path: str | None = No
 _ENRICHED_ROWS = f"""
 WITH {D.STOP_LIST}, {D.LEXICON_MAP},
 e AS (
-  SELECT s.post_id,
-         strftime(timezone('UTC', s.created_at), '%Y-%m-%dT%H:%M:%SZ') AS created_at,
-         'Place: ' || coalesce(s.place_name, 'PLACE NAME NOT FOUND')
-         || '; Country: ' || coalesce(s.country, 'COUNTRY NAME NOT FOUND')
-         || '; latlon: ' || CASE WHEN s.latitude IS NULL OR s.longitude IS NULL THEN 'COORDINATES NOT FOUND'
-                                 ELSE CAST(s.latitude AS VARCHAR) || ',' || CAST(s.longitude AS VARCHAR) END AS geo_info,
-         {D.clean('s.text')} AS text,
-         CASE WHEN s.text IS NULL THEN NULL
-              ELSE array_to_string({D.without_stop(D.tokens(D.clean('s.text')))}, ' ') END AS stop_word_removed_text,
-         'UnKnown' AS intents,
-         {D.polarity_name(D.polarity(D.score('s.text')))} AS sentiment
+  SELECT {D.enriched_columns('s')}
   FROM statuses s, stop, lex
   WHERE s.lang = 'en')"""
 

@@ -6,11 +6,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.operators.enrich import scored
 from postlens.operators.posts import STATUS_COLUMNS, first_arrivals, quarantine_reasons
+from postlens.plans import _duckdb as D
+from postlens.schemas import TAGGED_STATUS_DOCUMENT
 from postlens.session import output_path
 from postlens.sinks.writers import replace_table
 from postlens.sources import feed
 from postlens.sources.tables import read_status_json, read_statuses
+from postlens.sources.wordlists import read_lexicon
 
 
 def ingest_status_json(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
@@ -40,6 +44,24 @@ def apply_delete_notices(spark: SparkSession, root: str) -> DataFrame:
     return feed.undeleted_first_lines(classified, ("user_id", "created_at", "lang", "text"))
 
 
+def sentiment_by_hashtag(spark: SparkSession, root: str) -> DataFrame:
+    """Lexicon sentiment of English posts per hashtag: ``hashtag, n_posts, n_positive, n_neutral, n_negative``.
+
+    Hashtags are those the feed lists for a post, in lower case.  A post counts once per hashtag, as its line with
+    the smallest ``line_id`` has it.  Lines are scored before they are grouped, so no text is shuffled.
+    """
+    lines = feed.classify_lines(read_status_json(spark, root), TAGGED_STATUS_DOCUMENT).where(F.col("kind") == "status")
+    d = F.col("doc")
+    tags = F.array_distinct(F.filter(F.transform(d["entities"]["hashtags"], lambda h: F.lower(h["text"])), lambda t: t != ""))
+    posts = lines.select("line_id", d["id"].alias("post_id"), d["text"].alias("text"), tags.alias("tags"),
+                         ((d["lang"] == "en") & d["text"].isNotNull()).alias("counts"))
+    line = F.struct("line_id", "counts", "sentiment", F.when(F.col("counts"), F.col("tags")).alias("tags"))
+    first = scored(posts, read_lexicon(spark, root)).groupBy("post_id").agg(F.min(line).alias("line"))
+    tagged = first.where("line.counts").select("line.sentiment", F.explode("line.tags").alias("hashtag"))
+    return tagged.groupBy("hashtag").agg(F.count("*").alias("n_posts"), *[
+        F.count_if(F.col("sentiment") == name).cast("long").alias(f"n_{name}") for name in ("positive", "neutral", "negative")])
+
+
 def dedupe_statuses(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """One row per post, its first arrival, written as a table.  Returns the table."""
     out_path = out_path or output_path(spark, "deduplicated_statuses", root)
@@ -123,3 +145,21 @@ FROM (SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY line_id) AS rn
       WHERE post_id NOT IN (SELECT post_id FROM deleted))
 WHERE rn = 1
 """
+
+SENTIMENT_BY_HASHTAG_SQL = f"""WITH {_CLASSIFIED_LINES}, {D.LEXICON_MAP},
+p AS (SELECT line_id, post_id, lang, text FROM st QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY line_id) = 1),
+t AS (SELECT DISTINCT p.post_id, p.text, lower(json_extract_string(h.tag, '$.text')) AS hashtag
+      FROM p JOIN k USING (line_id), unnest(json_extract(k.v, '$.entities.hashtags[*]')) AS h(tag)
+      WHERE p.lang = 'en' AND p.text IS NOT NULL),
+s AS (SELECT hashtag, {D.polarity(D.score('text'))} AS polarity FROM t, lex WHERE hashtag <> '')
+SELECT hashtag, count(*) AS n_posts, count(*) FILTER (WHERE polarity = 4) AS n_positive,
+       count(*) FILTER (WHERE polarity = 2) AS n_neutral, count(*) FILTER (WHERE polarity = 0) AS n_negative
+FROM s GROUP BY hashtag"""
+
+# The feed table after all lines: English posts by their first English line, without deleted ones.
+FEED_TABLE_SQL = f"""WITH {_CLASSIFIED_LINES}, {D.STOP_LIST}, {D.LEXICON_MAP},
+deleted AS (SELECT DISTINCT json_extract(v, '$.delete.status.id')::BIGINT AS post_id FROM l
+            WHERE json_type(v, '$.delete.status.id') IN ('BIGINT', 'UBIGINT')),
+s AS (SELECT * FROM st WHERE lang = 'en' AND post_id NOT IN (SELECT post_id FROM deleted)
+      QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY line_id) = 1)
+SELECT {D.enriched_columns('s')} FROM s, stop, lex"""

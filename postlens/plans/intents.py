@@ -102,6 +102,22 @@ def predict_intents(spark: SparkSession, root: str) -> DataFrame:
     return NB.predict(model, test).select("line_id", "label", "prediction")
 
 
+def predict_intents_hashed(spark: SparkSession, root: str) -> DataFrame:
+    """The hashed model's prediction next to the word model's, for every test line.
+
+    Returns ``line_id, label, prediction_words, prediction_hashed`` and ``collides``: whether a term of the line
+    shares its slot with a different term of the training lines.
+    """
+    words, train, test = fit_intent_model(spark, root)
+    hashed = NB.TextClassifier(unit="hashed").fit(train)
+    both = NB.predict(hashed, NB.predict(words, test, "prediction_words"), "prediction_hashed")
+    lines = test.select("line_id", F.explode(F.array_distinct(split_words(F.lower("text")))).alias("term"))
+    hit = lines.join(L.colliding_terms(words.weights.select("term"), lines.select("term")), "term", "left_semi")
+    return (both.join(hit.select("line_id").distinct().withColumn("collides", F.lit(True)), "line_id", "left")
+            .select("line_id", "label", "prediction_words", "prediction_hashed",
+                    F.coalesce("collides", F.lit(False)).alias("collides")))
+
+
 def intent_confusion(spark: SparkSession, root: str) -> DataFrame:
     """``label, prediction, n`` over the test lines."""
     return NB.confusion(predict_intents(spark, root))

@@ -14,7 +14,9 @@ from postlens.operators.enrich import scored
 from postlens.operators.posts import distinct_posts
 from postlens.operators.scoring import ServiceFactory, response_polarity, score_with_service
 from postlens.plans import _duckdb as D
+from postlens.schemas import SCORER_ANSWERS
 from postlens.session import work_path
+from postlens.sinks.batches import BatchTable, read_batches, segments
 from postlens.sources.tables import read_scorer_responses, read_statuses
 from postlens.sources.wordlists import read_lexicon
 
@@ -49,6 +51,33 @@ def external_sentiment(spark: SparkSession, root: str, make_service: ServiceFact
     return score_with_service(distinct_posts(posts, ("text",)), make_service)
 
 
+def score_backlog(spark: SparkSession, root: str, make_service: ServiceFactory, answers_dir: str | None = None,
+                  seconds: float = 20.0) -> DataFrame:
+    """The outside scorer's sentiment of every English post: ``post_id, polarity, sentiment, source``.
+
+    A valid recorded answer counts as it is (``source`` is ``recorded``).  Only posts without one are sent to the
+    service, each with at most ``seconds`` to answer, and its answers are added to the table in ``answers_dir``.  A later run
+    with the same table finds them there and asks only about posts whose request failed; those have a NULL polarity.
+    """
+    answers_dir = answers_dir or work_path(spark, "scorer_answers", fresh=True)
+    recorded = scorer_sentiment(spark, root).where(F.col("polarity").isNotNull()).select("post_id", "polarity")
+    english = read_statuses(spark, root).where((F.col("lang") == "en") & F.col("text").isNotNull())
+    stored = read_batches(spark, answers_dir, SCORER_ANSWERS).where(F.col("polarity").isNotNull()).select("post_id", "polarity")
+    # Ids first: the texts of posts that have an answer never leave the scan's stage.
+    open_posts = english.join(recorded.union(stored), "post_id", "left_anti")
+    answers = score_with_service(distinct_posts(open_posts, ("text",)), make_service, seconds=seconds)
+    run = 1 + max((s.last for s in segments(spark, answers_dir)), default=-1)
+    BatchTable(answers_dir).write(answers.select(*SCORER_ANSWERS.names), run)
+
+    # Of a post's answers a valid one counts, whichever run it came from.
+    service = read_batches(spark, answers_dir, SCORER_ANSWERS).groupBy("post_id").agg(F.max("polarity").alias("polarity"))
+    return (english.select("post_id").distinct().join(recorded.withColumn("source", F.lit("recorded")), "post_id", "left")
+            .join(service.withColumnRenamed("polarity", "answer"), "post_id", "left")
+            .select("post_id", F.coalesce("polarity", "answer").alias("polarity"),
+                    polarity_name(F.coalesce("polarity", "answer")).alias("sentiment"),
+                    F.coalesce("source", F.lit("service")).alias("source")))
+
+
 def sentiment_examples(spark: SparkSession, root: str, seed: int = L.DEFAULT_SEED) -> DataFrame:
     """``post_id, text (cleaned), label (polarity), split`` for posts with a recorded polarity."""
     recorded = scorer_sentiment(spark, root).where(F.col("polarity").isNotNull()).select(
@@ -85,6 +114,15 @@ recorded AS (
 SCORER_SENTIMENT_SQL = f"""WITH {_VALID_ANSWERS}
 SELECT post_id, polarity, {D.polarity_name('polarity')} AS sentiment, n_responses, n_invalid FROM recorded"""
 
+# The service of this statement answers a cleaned text by the lexicon, and fails on an empty one.
+SCORE_BACKLOG_SQL = f"""WITH {_VALID_ANSWERS}, {D.LEXICON_MAP},
+p AS (SELECT post_id, text FROM {D.first_arrival('text', "lang = 'en' AND text IS NOT NULL")}),
+whole AS (SELECT p.post_id, r.polarity IS NOT NULL AS known,
+             coalesce(r.polarity, CASE WHEN {D.clean('p.text')} <> '' THEN {D.polarity(D.score('p.text'))} END) AS polarity
+      FROM p CROSS JOIN lex LEFT JOIN recorded r ON r.post_id = p.post_id)
+SELECT post_id, CAST(polarity AS INTEGER) AS polarity, {D.polarity_name('polarity')} AS sentiment,
+       CASE WHEN known THEN 'recorded' ELSE 'service' END AS source FROM whole"""
+
 SCORER_AGREEMENT_SQL = f"""WITH {_VALID_ANSWERS}, {D.LEXICON_MAP},
 lexical AS (SELECT post_id, {D.polarity_name(D.polarity(D.score('text')))} AS s
             FROM {D.first_arrival('text', "lang = 'en'")}, lex)

@@ -49,6 +49,14 @@ SCORER_RESPONSES = StructType([
     StructField("response", StringType()),
 ])
 
+# Answers of the outside scorer that live requests brought.
+SCORER_ANSWERS = StructType([
+    StructField("post_id", LongType()),
+    StructField("response", StringType()),
+    StructField("error", StringType()),
+    StructField("polarity", IntegerType()),
+])
+
 DOCUMENTS = StructType([
     StructField("doc_id", LongType()),
     StructField("text", StringType()),
@@ -105,6 +113,14 @@ STATUS_DOCUMENT = StructType([
     ])),
 ])
 
+# A status with the hashtags that the feed found in its text.
+TAGGED_STATUS_DOCUMENT = StructType([
+    *STATUS_DOCUMENT.fields,
+    StructField("entities", StructType([
+        StructField("hashtags", ArrayType(StructType([StructField("text", StringType())]))),
+    ])),
+])
+
 WORD_COUNTS = StructType([
     StructField("word", StringType()),
     StructField("n", LongType()),

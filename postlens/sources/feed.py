@@ -41,9 +41,9 @@ def parse_created_at(text: Column) -> Column:
     return F.try_to_timestamp(no_weekday, F.lit(CREATED_AT_FORMAT))
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Adds ``doc`` (the parsed status document) and ``kind`` to raw lines."""
-    doc = whole_document(F.col("value"), STATUS_DOCUMENT)
+def classify_lines(lines: DataFrame, schema: StructType = STATUS_DOCUMENT) -> DataFrame:
+    """Adds ``doc`` (the status document, parsed by ``schema``) and ``kind`` to raw lines."""
+    doc = whole_document(F.col("value"), schema)
     return lines.withColumn("doc", doc).withColumn("kind", line_kind(F.col("value"), F.col("doc")))
 
 

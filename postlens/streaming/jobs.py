@@ -409,3 +409,12 @@ SELECT word, count(*) AS n, word || ' : ' || CAST(count(*) AS VARCHAR) AS line F
 INTENT_TAGS_SQL = D.intents_of(
     "(SELECT row_number() OVER () AS id, post_id, text FROM statuses WHERE lang = 'en')"
 ) + "\nSELECT p.post_id, tagged.intent FROM p JOIN tagged USING (id)"
+
+# The latest seven daily snapshots of the running word count, where each batch is one UTC day of arrival.
+DAILY_SNAPSHOTS_SQL = f"""
+WITH {D.STOP_LIST},
+words AS (SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, unnest({D.without_stop(D.tokens(D.clean('s.text')))}) AS word
+          FROM statuses s, stop),
+days AS (SELECT DISTINCT CAST(timezone('UTC', received_at) AS DATE) AS day FROM statuses ORDER BY day DESC LIMIT 7)
+SELECT days.day, word, count(*) AS n FROM days JOIN words ON words.day <= days.day GROUP BY ALL
+"""

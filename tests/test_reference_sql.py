@@ -38,6 +38,7 @@ PAIRS = {
     "enriched_text_export": (enrichment.enriched_text_export, enrichment.ENRICHED_TEXT_EXPORT_SQL),
     "enriched_upsert": (enrichment.enriched_upsert, enrichment.ENRICHED_UPSERT_SQL),
     "enrich_with_intents": (enrichment.enrich_with_intents, enrichment.ENRICH_WITH_INTENTS_SQL),
+    "sentiment_by_hashtag": (feed.sentiment_by_hashtag, feed.SENTIMENT_BY_HASHTAG_SQL),
     "dedupe_statuses": (feed.dedupe_statuses, feed.DEDUPE_STATUSES_SQL),
     "quarantine_statuses": (feed.quarantine_statuses, feed.QUARANTINE_STATUSES_SQL),
     "ingest_status_json": (feed.ingest_status_json, feed.INGEST_STATUS_JSON_SQL),
