@@ -1,9 +1,8 @@
 """Toxic text by compression distance.
 
-Two zstandard dictionaries are trained, one on ordinary and one on toxic
+Two separate zstandard dictionaries are trained, one on ordinary and one on toxic
 documents.  Each learns all passages that mark its class against the other; what
-both have in common would only add chance matches.  The toxic one holds the ordinary
-passages too, so that these never outweigh toxic wording beside them.  A text is cut into windows and each window is compressed with
+both have in common would only add chance matches.  A text is cut into windows and each window is compressed with
 both; toxic wording makes the toxic dictionary's output shorter.  The bytes
 saved per byte of text become a probability through a logistic calibration on
 documents that the dictionaries have not seen.
@@ -28,30 +27,37 @@ from postlens.llm.sampling import fixed_order, held_out, sample_texts
 SAMPLE = {1: 1200, 0: 3600}
 WINDOW = 128  # bytes compressed at a time
 OVERLAP = 8
-GRAM = 4  # bytes per segment, the shortest match
-DOUBT = 0.05  # chance that any segment is taken for telling by accident
-TIMES = 20  # times as many documents of its own class, in proportion, hold a telling segment
+GRAM = 6  # bytes per segment, the shortest match
+DOUBT = 1.0  # segments taken for telling by accident, on average
+TIMES = 10  # times as many documents of its own class, in proportion, hold a telling segment
 TOXIC_FROM = 0.3
-# Two bytes of no particular pattern stand for each byte of text, so that even a
-# short match outweighs what zstandard spends on describing it.
-WIDE = np.random.default_rng(0).integers(0, 256, (256, 2)).astype(np.uint8)
 
 
 def normal_bytes(text: str | None) -> bytes:
-    return b" " + re.sub(rb"\s+", b" ", (text or "").lower().encode("utf-8", "replace")) + b" "
+    """The words of ``text`` in lower case, each between two spaces."""
+    return b" " + re.sub(rb"[^a-z\x80-\xff]+", b" ", (text or "").lower().encode("utf-8", "replace")) + b" "
 
 
-def _grams(data: bytes) -> np.ndarray:
-    """The segments of ``data`` in order, each as an integer of ``GRAM`` bytes."""
-    at = np.frombuffer(data, np.uint8).astype(np.uint32)
-    n = max(0, len(at) - GRAM + 1)
-    return sum((at[i:i + n] << np.uint32(8 * (GRAM - 1 - i)) for i in range(GRAM)), np.zeros(n, np.uint32))
+def _windows(data: bytes, size: int) -> np.ndarray:
+    """All runs of ``size`` bytes of ``data`` in order, each as an integer."""
+    at = np.frombuffer(data, np.uint8).astype(np.uint64)
+    n = max(0, len(at) - size + 1)
+    return sum((at[i:i + n] << np.uint64(8 * i) for i in range(size)), np.zeros(n, np.uint64))
+
+
+def symbols(data: bytes) -> np.ndarray:
+    """``data`` as a row of 32-bit symbols, one for every five neighbouring bytes.
+
+    zstandard's shortest match is then two symbols, or six letters of text, and saves
+    more than describing it costs.
+    """
+    return (_windows(data, 5) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype("<u4")
 
 
 def telling_grams(own: list[bytes], other: list[bytes]) -> np.ndarray:
     """All segments that mark the texts ``own`` against ``other``, by a likelihood-ratio test over documents."""
     (grams, with_it), (known, times) = (
-        np.unique(np.concatenate([np.unique(_grams(d)) for d in docs]), return_counts=True) for docs in (own, other))
+        np.unique(np.concatenate([np.unique(_windows(d, GRAM)) for d in docs]), return_counts=True) for docs in (own, other))
     if not len(grams) or not len(known):
         return grams[:0]
     at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
@@ -63,7 +69,7 @@ def telling_grams(own: list[bytes], other: list[bytes]) -> np.ndarray:
         return np.where(seen > 0, seen * np.log(np.maximum(seen, 1) / np.maximum(expected, 1e-12)), 0)
 
     ratio = 2 * (term(counts, sizes * share) + term(sizes - counts, sizes * (1 - share))).sum(0)
-    # As many tests as there are segments: together they may err with a chance of DOUBT.
+    # As many tests as there are segments: together they may err DOUBT times.
     sure = ratio > 2 * np.log(len(grams) / DOUBT)
     return grams[sure & (counts[0] / sizes[0] >= TIMES * counts[1] / sizes[1])]
 
@@ -72,7 +78,7 @@ def telling_passages(own: list[bytes], other: list[bytes]) -> list[bytes]:
     """Every passage of ``own`` made up of telling segments only, the most frequent last."""
     marks, found = telling_grams(own, other), Counter()
     for data in own:
-        edges = np.diff(np.isin(_grams(data), marks).astype(np.int8), prepend=0, append=0)
+        edges = np.diff(np.isin(_windows(data, GRAM), marks).astype(np.int8), prepend=0, append=0)
         found.update({data[i:j + GRAM - 1] for i, j in zip(np.flatnonzero(edges == 1), np.flatnonzero(edges == -1))})
     return sorted(found, key=lambda passage: (found[passage], passage))
 
@@ -81,13 +87,14 @@ def _compressor(passages: list[bytes]) -> zstandard.ZstdCompressor:
     # The fast strategy indexes every third byte of a dictionary.  Fillers after each
     # passage put all their starts on such a byte; the tail keeps the content long
     # enough for zstandard where nothing was learnt.
-    letters = b"".join(p + b"\0" * (3 - len(p) % 3) for p in passages) + bytes(range(4)) * 4
-    content = WIDE[np.frombuffer(letters, np.uint8)].tobytes()
+    learnt = [np.append(found, np.zeros(3 - len(found) % 3, "<u4")) for found in map(symbols, passages)]
+    content = np.concatenate([*learnt, np.arange(16, dtype="<u4")]).tobytes()
     # Fast strategy with a target length of 1 stores unmatched bytes as they are, so
-    # output lengths differ by matches alone; a match needs four characters.
-    reach = max(14, (len(content) + 4 * WINDOW).bit_length())  # the whole dictionary
+    # output lengths differ by matches alone; a match needs two symbols.
+    reach = max(14, (len(content) + 8 * WINDOW).bit_length())  # the whole dictionary
+    table = min(reach + 4, 24)  # an entry overwrites another with its hash, so there should be few
     params = zstandard.ZstdCompressionParameters(
-        window_log=reach, hash_log=reach, chain_log=reach, search_log=5, min_match=7, target_length=1,
+        window_log=reach, hash_log=table, chain_log=table, search_log=5, min_match=7, target_length=1,
         strategy=zstandard.STRATEGY_FAST, write_content_size=False, write_checksum=False, write_dict_id=False)
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=params)
@@ -104,14 +111,14 @@ class ToxicityModel:
 
     def features(self, texts) -> np.ndarray:
         """For each text: saved bytes per byte and the largest saving of a window, on a log scale."""
-        plain, toxic = _compressor(self.ordinary), _compressor(self.ordinary + self.toxic)
+        plain, toxic = _compressor(self.ordinary), _compressor(self.toxic)
         rows = []
         for text in texts:
             data = normal_bytes(text)
-            wide = WIDE[np.frombuffer(data, np.uint8)].tobytes()
+            found = symbols(data)
             total = most = 0
-            for i in range(0, len(wide), 2 * WINDOW):
-                window = wide[i:i + 2 * (WINDOW + OVERLAP)]
+            for i in range(0, len(found), WINDOW):
+                window = found[i:i + WINDOW + OVERLAP].tobytes()
                 saved = len(plain.compress(window)) - len(toxic.compress(window)) - 1
                 if saved > 0:
                     total, most = total + saved, max(most, saved)

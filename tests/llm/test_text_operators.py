@@ -136,7 +136,7 @@ def test_code_lengths_follow_the_context_counts():
 
 
 def test_toxicity_score_rises_with_learnt_wording():
-    model = toxicity.ToxicityModel([b" the "], [b"gruff"], np.array([-3.0, 1.0, 1.0]))  # "gruff" plays the toxic word
+    model = toxicity.ToxicityModel([b" ordinary "], [b" gruff "], np.array([-3.0, 1.0, 1.0]))  # "gruff" plays the toxic word
     plain, toxic, empty = model.scores(["the sun is out and all is well", "the gruff gruff man is gruff", None])
     assert toxic > plain == pytest.approx(empty)
 
