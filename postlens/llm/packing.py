@@ -31,7 +31,7 @@ SEPARATOR = 0
 # Pieces packed by one task; each task leaves a few sequences partly filled.
 PIECES_PER_TASK = 50_000
 # Bytes of words and ids in each of a worker's two memories, the present and the last one, with what Python adds to each word.
-MEMO_BYTES, WORD_COST = 128 << 20, 200
+MEMO_BYTES, WORD_COST = 64 << 20, 200
 # Letters below this one are lower-cased and composed the same way everywhere.
 LATIN_END = "\u012c"
 # Byte-level tokenizers write the bytes 80-A0 and AD as the letters from U+0122 on.
