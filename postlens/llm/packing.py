@@ -31,7 +31,7 @@ SEPARATOR = 0
 # Pieces packed by one task; each task leaves a few sequences partly filled.
 PIECES_PER_TASK = 50_000
 # Bytes of words and ids in each of a worker's two memories, the present and the last one, with what Python adds to each word.
-MEMO_BYTES, WORD_COST = 64 << 20, 200
+MEMO_BYTES, WORD_COST = 128 << 20, 200
 # Letters below this one are lower-cased and composed the same way everywhere.
 LATIN_END = "\u012c"
 # Byte-level tokenizers write the bytes 80-A0 and AD as the letters from U+0122 on.
@@ -45,14 +45,14 @@ class WordEncoder:
     distinct word is encoded once and remembered.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, memo_bytes: int = MEMO_BYTES):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.memo: dict[str, bytes] = {"": b""}
         self.last: dict[str, bytes] = {}
-        self.held = 0
+        self.memo_bytes, self.held = memo_bytes, 0
 
     def _encode_stems(self, stems: list[str]) -> None:
         """Remember the ids of ``stems``; plain Latin letters go straight to the merge model."""
@@ -70,7 +70,7 @@ class WordEncoder:
 
     def ids_of(self, words: list[str]) -> list[bytes]:
         """The ids of different words."""
-        if self.held > MEMO_BYTES:
+        if self.held > self.memo_bytes:
             self.memo, self.last, self.held = {"": b""}, self.memo, 0
         new = set(words).difference(self.memo)
         # At most an id, of four bytes, for each byte of a word.
@@ -100,12 +100,12 @@ class WordEncoder:
 
 
 @cache
-def word_encoder(tokenizer_json: str) -> WordEncoder:
+def word_encoder(tokenizer_json: str, memo_bytes: int) -> WordEncoder:
     """One encoder per worker process, so that words remembered in one task serve the next."""
-    return WordEncoder(tokenizer_json)
+    return WordEncoder(tokenizer_json, memo_bytes)
 
 
-def token_pieces(docs: DataFrame, tokenizer_json: str, size: int = SEQUENCE) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_json: str, size: int = SEQUENCE, memo_bytes: int = MEMO_BYTES) -> DataFrame:
     """Each document's ids and a separator, cut only where longer than ``size``.
 
     Returns ``key`` (one per piece), ``doc_id, piece, start, length, ids`` and ``ids_crc32``, the
@@ -114,7 +114,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, size: int = SEQUENCE) ->
     end = struct.pack("<I", SEPARATOR)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, key = word_encoder(tokenizer_json), TaskContext.get().partitionId() << 36
+        encoder, key = word_encoder(tokenizer_json, memo_bytes), TaskContext.get().partitionId() << 36
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 some = batch.slice(first, 500)
@@ -191,9 +191,10 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
-def pack_documents(docs: DataFrame, tokenizer_json: str, size: int = SEQUENCE) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_json: str, size: int = SEQUENCE, memo_bytes: int = MEMO_BYTES) -> DataFrame:
     """Tokenise and pack every document: one row per piece with its ``ids``, their checksum and its place.
 
     NULL and empty texts are a lone separator.  Rows that repeat an identifier are packed like any other.
+    ``memo_bytes`` bounds the words that a worker remembers: fewer cost time, never results.
     """
-    return pack_pieces(stored(token_pieces(docs, tokenizer_json, size), "pieces"), size)
+    return pack_pieces(stored(token_pieces(docs, tokenizer_json, size, memo_bytes), "pieces"), size)
