@@ -35,9 +35,12 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the texts and pack them into training sequences."""
+    """Tokenise the texts and pack them into training sequences.
+
+    The Python workers of the steps before still hold memory, so this one remembers fewer words.
+    """
     path = queries.tokenizer_path("word_bpe_49k.json")
-    return packing.pack_documents(docs, packing.read_tokenizer(path))
+    return packing.pack_documents(docs, packing.read_tokenizer(path), memo_bytes=64 << 20)
 
 
 STAGES = [
