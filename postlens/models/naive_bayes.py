@@ -10,8 +10,9 @@ words):
 
 The model stays a table with one row per term, holding ``ln(count + 1)`` for the
 labels the term occurs with: the other labels would add ln(1) = 0.  Prediction
-joins term counts to it, in batches or in each micro-batch of a stream.  Spark's driver sees
-one short record per label only.
+joins term counts to it, in batches or in each micro-batch of a stream.  Common terms are marked
+in the table and broadcast, so that no task has to join all texts that hold one.  Spark's driver
+sees one short record per label only.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ UNITS = ("word", "char", "hashed")
 # Scores closer than this many decimals are ties; sums of logarithms differ in
 # their last digits with the order of summation.
 SCORE_DECIMALS = 9
+# A term is common if it makes up at least this share of all training terms, so at most 10,000 terms are;
+# longer ones are left out to bound what is broadcast.
+COMMON_SHARE, COMMON_LENGTH = 1e-4, 100
 
 
 @dataclass
@@ -82,9 +86,11 @@ class TextClassifier:
             F.sum(F.when(is_term, F.col("tf")).otherwise(0)).alias("n_terms")).collect()
         if not per_label:
             raise ValueError("naive Bayes needs at least one training row; the training set is empty")
+        common = F.sum("tf") >= COMMON_SHARE * sum(r.n_terms for r in per_label)
         weights = replace_table(
             counts.where(is_term).groupBy("term").agg(
-                F.collect_list(F.struct("label", F.log(F.col("tf") + SMOOTHING).alias("weight"))).alias("weights")),
+                F.collect_list(F.struct("label", F.log(F.col("tf") + SMOOTHING).alias("weight"))).alias("weights"),
+                (common & (F.length("term") <= COMMON_LENGTH)).alias("common")),
             work_path(train.sparkSession, "naive_bayes/weights", fresh=True))
         vocabulary = self.slots if self.unit == "hashed" else weights.count()
         n_rows = sum(r.n_rows for r in per_label)
@@ -107,7 +113,22 @@ class ClassWeights:
 class NaiveBayesModel:
     settings: TextClassifier
     classes: list[ClassWeights]
-    weights: DataFrame  # term, weights array<struct<label, weight>>
+    weights: DataFrame  # term, weights array<struct<label, weight>>, common boolean
+
+
+def _with_weights(terms: DataFrame, weights: DataFrame) -> DataFrame:
+    """``terms`` with the ``weights`` of each term, NULL if it has none.
+
+    Common terms meet a broadcast table.  They and the NULL term then take part in the join of the
+    other terms under the key of their text, after a space: no term is written so, and they spread over all tasks.
+    """
+    common = weights.where("common").select("term", F.col("weights").alias("_common"))
+    others = weights.where("NOT common").select(F.col("term").alias("_other"), F.col("weights").alias("_weights"))
+    done = F.col("term").isNull() | F.col("_common").isNotNull()
+    return (terms.join(F.broadcast(common), "term", "left")
+            .withColumn("_other", F.when(done, F.concat(F.lit(" "), "_key")).otherwise(F.col("term")))
+            .join(others, "_other", "left")
+            .withColumn("weights", F.coalesce("_common", "_weights")).drop("_other", "_common", "_weights"))
 
 
 def predict(model: NaiveBayesModel, rows: DataFrame, prediction_col: str = "prediction",
@@ -121,7 +142,7 @@ def predict(model: NaiveBayesModel, rows: DataFrame, prediction_col: str = "pred
     """
     digest = F.md5(text_col)
     keyed = rows.where(F.col(text_col).isNotNull()).select(digest.alias("_key"), text_col)
-    terms = model.settings.occurrences(keyed, "_key", text_col).join(model.weights, "term", "left")
+    terms = _with_weights(model.settings.occurrences(keyed, "_key", text_col), model.weights)
     is_term = F.col("term").isNotNull()
     known = is_term if model.settings.unit == "hashed" else F.col("weights").isNotNull()
     # One entry without a label carries the numbers of known terms and of copies.

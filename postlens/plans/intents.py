@@ -166,9 +166,8 @@ def daily_intents(spark: SparkSession, root: str) -> DataFrame:
     """Predicted intents of English posts per UTC creation day: ``day, intent, n_posts``."""
     model, _, _ = fit_intent_model(spark, root)
     s = read_statuses(spark, root).where((F.col("lang") == "en") & F.col("text").isNotNull())
-    posts = distinct_posts(s, ("created_at", "text"))
-    tagged = tag_intents(model, posts)
-    return tagged.groupBy(utc_date(F.col("created_at")).alias("day"), "intent").agg(
+    posts = distinct_posts(tag_intents(model, s), ("created_at", "intent"))
+    return posts.groupBy(utc_date(F.col("created_at")).alias("day"), "intent").agg(
         F.count(F.lit(1)).alias("n_posts"))
 
 

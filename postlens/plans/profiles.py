@@ -183,12 +183,13 @@ def sentiment_words(spark: SparkSession, root: str) -> DataFrame:
     """How often each lexicon word occurs in English posts, and its score contribution."""
     lexicon = read_lexicon(spark, root)
     s = read_statuses(spark, root).where((F.col("lang") == "en") & F.col("text").isNotNull())
-    p = distinct_posts(s, ("text",))
-    tokens = p.select("post_id", F.explode(split_words(clean_text(p.text))).alias("word"))
-    if lexicon.inline:
-        hits = tokens.where(F.col("word").isin(sorted(lexicon.weights)))
-    else:
-        hits = tokens.join(lexicon.table.select("word"), "word", "left_semi")
+    found = split_words(clean_text(s.text))
+    if lexicon.inline:  # the few words that count are picked in the scan, before posts are shuffled
+        found = F.filter(found, lambda w: w.isin(sorted(lexicon.weights)))
+    p = distinct_posts(s.withColumn("words", found), ("words",))
+    hits = p.select("post_id", F.explode("words").alias("word"))
+    if not lexicon.inline:
+        hits = hits.join(lexicon.table.select("word"), "word", "left_semi")
     per_word = hits.groupBy("word").agg(F.count(F.lit(1)).alias("n_occurrences"),
                                         F.count_distinct("post_id").alias("n_posts"))
     table = F.broadcast(lexicon.table) if lexicon.inline else lexicon.table

@@ -37,8 +37,8 @@ def scorer_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 def scorer_agreement(spark: SparkSession, root: str) -> DataFrame:
     """Counts of (lexicon sentiment, recorded scorer sentiment) over English posts."""
-    posts = distinct_posts(read_statuses(spark, root).where(F.col("lang") == "en"), ("text",))
-    lexicon = scored(posts, read_lexicon(spark, root)).select("post_id", F.col("sentiment").alias("lexicon_sentiment"))
+    posts = scored(read_statuses(spark, root).where(F.col("lang") == "en"), read_lexicon(spark, root))
+    lexicon = distinct_posts(posts.withColumnRenamed("sentiment", "lexicon_sentiment"), ("lexicon_sentiment",))
     recorded = scorer_sentiment(spark, root).select("post_id", F.col("sentiment").alias("scorer_sentiment"))
     both = lexicon.join(recorded, "post_id").where(
         F.col("lexicon_sentiment").isNotNull() & F.col("scorer_sentiment").isNotNull())

@@ -174,3 +174,15 @@ def test_labelled_text_file(spark, scratch_dir):
     assert [(r.label_name, r.text, r.label) for r in parsed] == [
         ("advice", "my kettle leaks again", 3), ("chat", "snow on the roof!", 0), ("help", "", 4)]
     assert len({r.line_id for r in parsed}) == 3
+
+
+@pytest.mark.parametrize("share", [0.0, 0.3, 2.0])
+def test_common_terms_change_no_prediction(spark, monkeypatch, share):
+    """All, some or no terms are broadcast; one text repeats a word that the model does not know."""
+    monkeypatch.setattr(NB, "COMMON_SHARE", share)
+    model = NB.TextClassifier().fit(_worked_example(spark, (0, 1)))
+    assert model.weights.where("common").count() == {0.0: 3, 0.3: 1, 2.0: 0}[share]
+    texts = [("x",), ("z y",), ("z z x",), ("new new new",), ("",), (None,)]
+    got = NB.predict(model, spark.createDataFrame(texts, "text string")).collect()
+    # By hand, with 3 terms: theta is 4/7, 2/7, 1/7 for x, y, z under 0 and 1/6, 2/6, 3/6 under 1; priors 3/5 and 2/5.
+    assert {r.text: r.prediction for r in got} == {"x": 0, "z y": 1, "z z x": 1, "new new new": 0, "": 0, None: None}

@@ -38,9 +38,10 @@ def test_word_counts_shuffle_once_after_partial_aggregation(spark, small):
 
 
 def test_reports_shuffle_no_texts(spark, small):
-    from postlens.plans import profiles
+    from postlens.plans import profiles, scorer
 
-    for report in (profiles.daily_sentiment, profiles.link_cut_loss, profiles.post_length_by_language):
+    for report in (profiles.daily_sentiment, profiles.link_cut_loss, profiles.post_length_by_language,
+                   profiles.sentiment_words, scorer.scorer_agreement):
         aggregates = [line for line in report(spark, small)._jdf.queryExecution().optimizedPlan().toString().split("\n")
                      if "Aggregate [post_id" in line]
         assert aggregates and not any(re.search(r"\btext#", line) for line in aggregates), aggregates
