@@ -57,7 +57,7 @@ class TextClassifier:
             raise ValueError(f"unit must be one of {UNITS}, not {self.unit!r}")
 
     def occurrences(self, rows: DataFrame, key: str, text_col: str) -> DataFrame:
-        """``key, term, tf`` summed over ``rows``; the NULL term counts the rows themselves."""
+        """``key, term, tf``: the terms of every row, and a NULL term for the row itself; not summed."""
         text = F.lower(text_col) if self.lowercase else F.col(text_col)
         words = split_chars(text) if self.unit == "char" else split_words(text)
         found = rows.select(key, F.coalesce(words, F.array().cast("array<string>")).alias("_words"))
@@ -72,14 +72,14 @@ class TextClassifier:
             found = found.select(key, F.transform("_words", lambda w: F.struct(
                 w.alias("term"), F.lit(1).cast("long").alias("tf"))).alias("_terms"))
         itself = F.array(F.struct(F.lit(None).cast("string").alias("term"), F.lit(1).cast("long").alias("tf")))
-        return (found.select(key, F.explode(F.concat(itself, "_terms")).alias("_t"))
-                .groupBy(key, "_t.term").agg(F.sum("_t.tf").alias("tf")))
+        return found.select(key, F.explode(F.concat(itself, "_terms")).alias("_t")).select(key, "_t.term", "_t.tf")
 
     def fit(self, train: DataFrame, text_col: str = "text", label_col: str = "label") -> NaiveBayesModel:
         """Fit on ``text_col`` and the integer ``label_col`` (rows with a NULL label are left out)."""
         labelled = train.where(F.col(label_col).isNotNull()).select(F.col(label_col).alias("label"), text_col)
-        counts = replace_table(self.occurrences(labelled, "label", text_col),
-                               work_path(train.sparkSession, "naive_bayes/counts", fresh=True))
+        counts = replace_table(
+            self.occurrences(labelled, "label", text_col).groupBy("label", "term").agg(F.sum("tf").alias("tf")),
+            work_path(train.sparkSession, "naive_bayes/counts", fresh=True))
         is_term = F.col("term").isNotNull()
         per_label = counts.groupBy("label").agg(
             F.sum(F.when(~is_term, F.col("tf"))).alias("n_rows"),
@@ -116,19 +116,37 @@ class NaiveBayesModel:
     weights: DataFrame  # term, weights array<struct<label, weight>>, common boolean
 
 
-def _with_weights(terms: DataFrame, weights: DataFrame) -> DataFrame:
-    """``terms`` with the ``weights`` of each term, NULL if it has none.
+def _per_class(model: NaiveBayesModel, which: str, names: list[str]) -> DataFrame:
+    """``term`` and its weight for every class, in one column each, for the terms that meet the condition ``which``."""
+    by_label = F.map_from_entries(F.col("weights").cast("array<struct<label: int, weight: double>>"))
+    return model.weights.where(which).select("term", *[
+        F.coalesce(F.try_element_at(by_label, F.lit(c.label)), F.lit(0.0)).alias(name)
+        for c, name in zip(model.classes, names)])
 
-    Common terms meet a broadcast table.  They and the NULL term then take part in the join of the
-    other terms under the key of their text, after a space: no term is written so, and they spread over all tasks.
+
+def _text_sums(model: NaiveBayesModel, keyed: DataFrame, text_col: str, sums: list[str]) -> DataFrame:
+    """Per ``_key`` the summed weights of its terms for every class, ``_known`` terms and ``_copies`` of the text.
+
+    Common terms meet a broadcast table and are summed up before the first shuffle, which a text crosses as one
+    row and one more for each of its other terms.  In the join of those, the row of the text itself takes part under
+    its key, after a space: no term is written so, and such rows spread over all tasks.
     """
-    common = weights.where("common").select("term", F.col("weights").alias("_common"))
-    others = weights.where("NOT common").select(F.col("term").alias("_other"), F.col("weights").alias("_weights"))
-    done = F.col("term").isNull() | F.col("_common").isNotNull()
-    return (terms.join(F.broadcast(common), "term", "left")
-            .withColumn("_other", F.when(done, F.concat(F.lit(" "), "_key")).otherwise(F.col("term")))
-            .join(others, "_other", "left")
-            .withColumn("weights", F.coalesce("_common", "_weights")).drop("_other", "_common", "_weights"))
+    weights = [f"_w{i}" for i in range(len(sums))]
+    every_term = model.settings.unit == "hashed"
+    is_term, found = F.col("term").isNotNull(), F.col(weights[0]).isNotNull()
+    near = (model.settings.occurrences(keyed, "_key", text_col)
+            .join(F.broadcast(_per_class(model, "common", weights)), "term", "left")
+            .groupBy("_key", F.when(is_term & ~found, F.col("term")).alias("_other"))
+            .agg(*[F.sum(F.coalesce(F.col("tf") * F.col(w), F.lit(0.0))).alias(s) for w, s in zip(weights, sums)],
+                 F.sum(F.when(is_term, F.col("tf")).otherwise(0)).alias("_known"),
+                 F.sum(F.when(is_term, 0).otherwise(F.col("tf"))).alias("_copies")))
+    others = _per_class(model, "NOT common", weights).withColumnRenamed("term", "_term")
+    joined = near.join(others, F.coalesce("_other", F.concat(F.lit(" "), "_key")) == F.col("_term"), "left")
+    if not every_term:
+        joined = joined.where(F.col("_other").isNull() | found)
+    return joined.groupBy("_key").agg(
+        *[F.sum(F.col(s) + F.coalesce(F.col("_known") * F.col(w), F.lit(0.0))).alias(s) for w, s in zip(weights, sums)],
+        F.sum("_known").alias("_known"), F.sum("_copies").alias("_copies"))
 
 
 def predict(model: NaiveBayesModel, rows: DataFrame, prediction_col: str = "prediction",
@@ -142,35 +160,12 @@ def predict(model: NaiveBayesModel, rows: DataFrame, prediction_col: str = "pred
     """
     digest = F.md5(text_col)
     keyed = rows.where(F.col(text_col).isNotNull()).select(digest.alias("_key"), text_col)
-    terms = _with_weights(model.settings.occurrences(keyed, "_key", text_col), model.weights)
-    is_term = F.col("term").isNotNull()
-    known = is_term if model.settings.unit == "hashed" else F.col("weights").isNotNull()
-    # One entry without a label carries the numbers of known terms and of copies.
-    entries = F.concat(
-        F.array(F.struct(F.lit(None).cast("int").alias("label"), F.lit(0.0).alias("weight"))),
-        F.coalesce(F.col("weights").cast("array<struct<label: int, weight: double>>"),
-                   F.array().cast("array<struct<label: int, weight: double>>")))
-    per_label = (terms.select("_key", "tf", F.when(known, F.col("tf")).otherwise(0).alias("_known"),
-                              F.when(~is_term, F.col("tf")).otherwise(0).alias("_copies"),
-                              F.explode(entries).alias("_e"))
-                 .groupBy("_key", F.col("_e.label").alias("label"))
-                 .agg(F.sum(F.col("tf") * F.col("_e.weight")).alias("_sum"),
-                      F.sum("_known").alias("_known"), F.sum("_copies").alias("_copies")))
-    no_label = F.col("label").isNull()
-    texts = per_label.groupBy("_key").agg(
-        F.map_from_entries(F.collect_list(F.when(~no_label, F.struct("label", "_sum")))).alias("_sums"),
-        F.sum(F.when(no_label, F.col("_known"))).alias("_known"),
-        F.sum(F.when(no_label, F.col("_copies"))).alias("_copies"))
-    classes = F.array(*[F.struct(F.lit(c.label).alias("label"), F.lit(c.log_prior).alias("log_prior"),
-                                 F.lit(c.log_terms).alias("log_terms")) for c in model.classes])
-
-    def score(c):
-        seen = F.coalesce(F.try_element_at("_sums", c["label"]), F.lit(0.0)) - F.col("_known") * c["log_terms"]
-        return F.struct(F.round(c["log_prior"] + seen / F.col("_copies"), SCORE_DECIMALS).alias("score"),
-                        (-c["label"]).alias("minus_label"))
-
-    best = F.array_max(F.transform(classes, score))
-    picked = texts.select("_key", (-best["minus_label"]).cast("int").alias(prediction_col))
+    sums = [f"_sum{i}" for i in range(len(model.classes))]
+    texts = _text_sums(model, keyed, text_col, sums)
+    scores = [F.struct(F.round(F.lit(c.log_prior) + (F.col(s) - F.col("_known") * c.log_terms) / F.col("_copies"),
+                               SCORE_DECIMALS).alias("score"), F.lit(-c.label).alias("minus_label"))
+              for c, s in zip(model.classes, sums)]
+    picked = texts.select("_key", (-F.array_max(F.array(*scores))["minus_label"]).cast("int").alias(prediction_col))
     return rows.withColumn("_key", digest).join(picked, "_key", "left").drop("_key")
 
 

@@ -186,3 +186,23 @@ def test_common_terms_change_no_prediction(spark, monkeypatch, share):
     got = NB.predict(model, spark.createDataFrame(texts, "text string")).collect()
     # By hand, with 3 terms: theta is 4/7, 2/7, 1/7 for x, y, z under 0 and 1/6, 2/6, 3/6 under 1; priors 3/5 and 2/5.
     assert {r.text: r.prediction for r in got} == {"x": 0, "z y": 1, "z z x": 1, "new new new": 0, "": 0, None: None}
+
+
+def _rows_shuffled(plan) -> int:
+    """Rows that a plan which has run wrote to its shuffles."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _rows_shuffled(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return _rows_shuffled(plan.plan())
+    written = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+    return written + sum(_rows_shuffled(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_common_words_do_not_cross_the_shuffle_one_by_one(spark):
+    """Made-up texts of 30 different common words each: a text is a few rows of the shuffles, not one per word."""
+    texts = [(" ".join(f"w{(i + k) % 60}" for k in range(30)) + f" new{i}", i % 3) for i in range(300)]
+    model = NB.TextClassifier().fit(spark.createDataFrame([(t.rsplit(" ", 1)[0], c) for t, c in texts], "text string, label int"))
+    found = NB.predict(model, spark.createDataFrame(texts, "text string, label int"))
+    assert len(found.collect()) == 300
+    assert 0 < _rows_shuffled(found._jdf.queryExecution().executedPlan()) <= 10 * 300
